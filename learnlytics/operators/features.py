@@ -60,19 +60,24 @@ def high_watch_condition(ratio: float = 0.5) -> Column:
     return F.col("duration_s") > F.lit(ratio) * F.col("length_s")
 
 
-def learner_features(log: DataFrame, video_lengths: DataFrame, population: str = "video",
-                     ratio: float = 0.5, cleaned: bool = False) -> DataFrame:
-    """Nine zero-filled features per learner.
+ACTIVITY_TOTALS = ["video_seconds", "video_views", "high_watch_views", "online_seconds",
+                   "assignment_visits", "assignment_seconds", "discussion_visits", "discussion_seconds"]
 
-    ``population='video'`` keeps learners with a cleaned video visit;
-    ``'all'`` keeps everyone with a cleaned visit.  Pass ``cleaned=True``
-    when ``log`` already holds cleaned visits.
+
+def with_video_lengths(visits: DataFrame, video_lengths: DataFrame) -> DataFrame:
+    """Cleaned visits with the latest known length of their video (NULL if unknown)."""
+    return (visits.select(*LEARNER, "activity_id", "activity_type", "duration_s")
+            .join(latest_video_lengths(video_lengths), "activity_id", "left"))
+
+
+def activity_totals(visits: DataFrame, ratio: float = 0.5) -> DataFrame:
+    """Per (learner, activity): the counts and sums the features are made of.
+
+    ``visits`` carry ``length_s`` (see :func:`with_video_lengths`).  The
+    columns are plain sums and counts, so totals of two batches add up.
     """
-    visits = log if cleaned else clean_visits(log)
-    lengths = latest_video_lengths(video_lengths)
-    visits = visits.select(*LEARNER, "activity_id", "activity_type", "duration_s").join(lengths, "activity_id", "left")
     video = _is(VIDEO)
-    per_activity = visits.groupBy(*LEARNER, "activity_id").agg(
+    return visits.groupBy(*LEARNER, "activity_id").agg(
         _sum_if(video).alias("video_seconds"),
         F.count_if(video).alias("video_views"),
         F.count_if(video & high_watch_condition(ratio)).alias("high_watch_views"),
@@ -82,10 +87,12 @@ def learner_features(log: DataFrame, video_lengths: DataFrame, population: str =
         F.count_if(_is(DISCUSSION)).alias("discussion_visits"),
         _sum_if(_is(DISCUSSION)).alias("discussion_seconds"),
     )
-    summed = ["video_seconds", "video_views", "high_watch_views", "online_seconds",
-              "assignment_visits", "assignment_seconds", "discussion_visits", "discussion_seconds"]
-    per_learner = per_activity.groupBy(*LEARNER).agg(
-        *[F.sum(c).alias(c) for c in summed],
+
+
+def features_from_totals(totals: DataFrame, population: str = "video") -> DataFrame:
+    """Nine zero-filled features per learner from per-activity totals."""
+    per_learner = totals.groupBy(*LEARNER).agg(
+        *[F.sum(c).alias(c) for c in ACTIVITY_TOTALS],
         F.count_if(F.col("video_views") >= 2).alias("rewatched_videos"),
     )
     if population == "video":
@@ -96,6 +103,18 @@ def learner_features(log: DataFrame, video_lengths: DataFrame, population: str =
                                           for c in FEATURE_COLUMNS])
 
 
+def learner_features(log: DataFrame, video_lengths: DataFrame, population: str = "video",
+                     ratio: float = 0.5, cleaned: bool = False) -> DataFrame:
+    """Nine zero-filled features per learner.
+
+    ``population='video'`` keeps learners with a cleaned video visit;
+    ``'all'`` keeps everyone with a cleaned visit.  Pass ``cleaned=True``
+    when ``log`` already holds cleaned visits.
+    """
+    visits = log if cleaned else clean_visits(log)
+    return features_from_totals(activity_totals(with_video_lengths(visits, video_lengths), ratio), population)
+
+
 def learners_of(visits: DataFrame, population: str = "video") -> DataFrame:
     """Distinct learners of cleaned visits: with a video visit, or (``'all'``) with any."""
     if population == "video":
