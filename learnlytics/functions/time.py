@@ -30,6 +30,8 @@ def epoch_ms_of_wall_clock(ntz: Column) -> Column:
 def epoch_ms_to_wall_clock(ms: Column, tz: str = "UTC") -> Column:
     """Wall-clock time (``timestamp_ntz``) in zone ``tz`` at an epoch-ms instant."""
     utc_wall = F.timestamp_add("MILLISECOND", ms, F.expr(EPOCH_NTZ))
+    if tz.upper() in ("UTC", "Z", "ETC/UTC", "GMT"):
+        return utc_wall
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
 
 
@@ -39,7 +41,7 @@ def iso_text(ntz: Column) -> Column:
     A cast to string is used rather than ``date_format``, because the latter
     shifts values that fall in the session zone's daylight-saving gap.
     """
-    return F.regexp_replace(F.substring(ntz.cast("string"), 1, 19), " ", "T")
+    return F.overlay(F.substring(ntz.cast("string"), 1, 19), F.lit("T"), 11, 1)
 
 
 def iso_week(ts: Column) -> Column:

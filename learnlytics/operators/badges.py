@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import BADGE_CATALOG, LEARNER
+from ..session import checkpoint_root
 from .clean import clean_visits
-from .features import learner_features
+from .features import activity_totals, features_from_totals, with_video_lengths
 from .scoring import LEVEL_GAPS, Weights, learner_levels
 
 LEVEL_TIERS = 10     # tiers per level track
@@ -69,8 +70,8 @@ def unit_activities(syllabus: DataFrame) -> DataFrame:
             .select("course_id", "unit", "activity_ids", F.size("activity_ids").cast("long").alias("unit_size")))
 
 
-def units_passed(visits: DataFrame, syllabus: DataFrame, learners: DataFrame | None = None) -> DataFrame:
-    """(learner, unit) for every unit whose activities the learner all visited.
+def unit_progress(visits: DataFrame, syllabus: DataFrame, learners: DataFrame | None = None) -> DataFrame:
+    """Per (learner, unit) the learner touched: distinct unit activities visited and the unit size.
 
     ``visits`` are cleaned visits; ``learners`` optionally restricts the
     result to a population (a semi join on the learner key).
@@ -82,11 +83,26 @@ def units_passed(visits: DataFrame, syllabus: DataFrame, learners: DataFrame | N
         visited = visited.join(learners.select(*LEARNER), LEARNER, "left_semi")
     hits = (visited.join(listed, ["course_id", "activity_id"])
             .groupBy(*LEARNER, "unit").agg(F.count(F.lit(1)).alias("hits")))
-    return (hits.join(sizes, ["course_id", "unit"])
+    return hits.join(sizes, ["course_id", "unit"])
+
+
+def units_passed(visits: DataFrame, syllabus: DataFrame, learners: DataFrame | None = None) -> DataFrame:
+    """(learner, unit) for every unit whose activities the learner all visited."""
+    return (unit_progress(visits, syllabus, learners)
             .filter(F.col("hits") == F.col("unit_size"))
             .select(*LEARNER, "unit"))
 
 
+def unit_pass_rates(visits: DataFrame, syllabus: DataFrame, learners: DataFrame | None = None) -> DataFrame:
+    """Per course and unit: learners who visited any of its activities, those who passed, the rate."""
+    progress = unit_progress(visits, syllabus, learners)
+    rates = progress.groupBy("course_id", "unit").agg(
+        F.max("unit_size").alias("unit_size"),
+        F.count(F.lit(1)).alias("learners_started"),
+        F.count_if(F.col("hits") == F.col("unit_size")).alias("learners_passed"))
+    return rates.withColumn("pass_rate", F.col("learners_passed").cast("double") / F.col("learners_started"))
+
+
 def unit_badges(passed: DataFrame, tiers: int = UNIT_TIERS) -> DataFrame:
     """Passing unit ``u`` (0-based) earns tier ``u + 1`` of the unit track; others earn nothing."""
     return (passed.filter((F.col("unit") >= 0) & (F.col("unit") < tiers))
@@ -98,13 +114,16 @@ def award_badges(log: DataFrame, video_lengths: DataFrame, syllabus: DataFrame,
                  gaps: tuple[float, ...] = LEVEL_GAPS) -> DataFrame:
     """Every earned badge as ``(learner, track, tier)``, for all learners at once.
 
-    Features are computed once; the unit track is restricted to the same
-    learners, read from that one feature plan.
+    The log is scanned once: its per-(learner, activity) totals are written
+    to the session's checkpoint folder (which also cuts the lineage, so a
+    lost executor does not recompute the scan) and feed both the features
+    behind the level tracks and the visited activities behind the units.
     """
-    visits = clean_visits(log)
-    features = learner_features(visits, video_lengths, population=population, cleaned=True)
+    checkpoint_root(log.sparkSession)
+    totals = activity_totals(with_video_lengths(clean_visits(log), video_lengths)).checkpoint()
+    features = features_from_totals(totals, population)
     levels = level_badges(learner_levels(features, weights, gaps), wrap_level_zero)
-    units = unit_badges(units_passed(visits, syllabus, features))
+    units = unit_badges(units_passed(totals, syllabus, features))
     return levels.unionByName(units)
 
 

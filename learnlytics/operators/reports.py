@@ -192,6 +192,12 @@ def active_students(works: DataFrame, users: DataFrame) -> DataFrame:
     return pairs.join(users.select("user_id", "real_name"), "user_id").select("class_id", "user_id", "real_name")
 
 
+def inactive_students(enrollment: DataFrame, works: DataFrame) -> DataFrame:
+    """Enrolled (class, user) pairs with no stored work in that class."""
+    return (enrollment.select("class_id", "user_id")
+            .join(works.select("class_id", "user_id"), ["class_id", "user_id"], "left_anti"))
+
+
 def roster_reconciliation(roster: DataFrame, active: DataFrame) -> DataFrame:
     """Distinct roster (class, name) with ``has_record``: an active student of that class bears the name.
 

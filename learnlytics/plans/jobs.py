@@ -199,6 +199,13 @@ def units_passed(spark, data_dir, population="video"):
     return _badges.units_passed(visits, t.syllabus, _features.learners_of(visits, population))
 
 
+def unit_pass_rates(spark, data_dir, population="video"):
+    """Per course and unit: scored learners who started it, who passed it, and the pass rate."""
+    t = _t(spark, data_dir)
+    visits = _clean.clean_visits(t.access_log)
+    return _badges.unit_pass_rates(visits, t.syllabus, _features.learners_of(visits, population))
+
+
 def unit_badges(spark, data_dir):
     return _badges.unit_badges(units_passed(spark, data_dir))
 
@@ -320,6 +327,12 @@ def active_students(spark, data_dir):
     return _reports.active_students(t.student_works, t.users)
 
 
+def inactive_students(spark, data_dir):
+    """Students enrolled in a class (any visit) without a stored work there."""
+    t = _t(spark, data_dir)
+    return _reports.inactive_students(_names.extract_enrollment(t.access_log), t.student_works)
+
+
 def roster_reconciliation(spark, data_dir):
     t = _t(spark, data_dir)
     return _reports.roster_reconciliation(t.roster, _reports.active_students(t.student_works, t.users))
