@@ -1,27 +1,14 @@
-"""Shared fixtures: one local Spark session, the table folders, a DuckDB connection."""
+"""Shared fixtures: one local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
-import math
 import os
-import sys
 import tempfile
-from datetime import datetime
 
 import pytest
+from oracle import data_root
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from learnlytics.session import build_session  # noqa: E402  (path set just above)
-
-TABLE_NAMES = [
-    "access_log", "works_export", "users_export", "users", "student_works", "solutions", "user_roles",
-    "solution_edits", "self_check_answers", "video_lengths", "syllabus", "roster",
-]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from learnlytics.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -39,41 +26,3 @@ def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
-def duckdb_views(folder: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
-        path = os.path.join(folder, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(value):
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
-    if isinstance(value, float) and math.isnan(value):
-        return None
-    if hasattr(value, "item") and not isinstance(value, (str, bytes, datetime)):
-        return value.item()
-    return value
-
-
-def _sort_key(row):
-    return tuple((v is None, round(v, 6) if isinstance(v, float) else v) for v in row)
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9):
-    """Equal multisets of rows; doubles compared with a relative tolerance."""
-    a = sorted((tuple(_norm(v) for v in r) for r in actual), key=_sort_key)
-    e = sorted((tuple(_norm(v) for v in r) for r in expected), key=_sort_key)
-    assert len(a) == len(e), f"row counts differ: {len(a)} != {len(e)}"
-    for ra, re_ in zip(a, e):
-        assert len(ra) == len(re_), (ra, re_)
-        for va, ve in zip(ra, re_):
-            if isinstance(va, float) or isinstance(ve, float):
-                assert va is not None and ve is not None and math.isclose(va, ve, rel_tol=rel, abs_tol=1e-9), \
-                    (ra, re_)
-            else:
-                assert va == ve, (ra, re_)

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, data_root, duckdb_views
+from oracle import assert_same_rows, data_root, duckdb_views
 from learnlytics.plans import jobs
 from learnlytics.plans.reference_sql import reference_sql
 
