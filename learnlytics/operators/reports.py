@@ -1,34 +1,48 @@
 """Course and class reports over stored tables.
 
 Every report answers for all classes and students at once; the web pages
-that show one student filter the result.  Rankings are windows partitioned
-by class (and activity), so each class is ranked whole before any student
-is picked, and aggregates are taken before joins so that no join fans out.
+that show one student filter the result.  Rankings run over each whole class
+(and activity) before any student is picked, as windows for ordinary groups
+and in parallel pieces for very large ones (:mod:`.ranking`); aggregates are
+taken before joins so that no join fans out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import zero_if_null
-from ..functions.time import iso_week, iso_year
+from ..functions.time import epoch_ms_of_wall_clock, iso_week, iso_year
 from .names import activity_names_by_id
+from .ranking import rank_within
 
 ASSIGNMENT = "assignment"
 ADMIN_ROLE = "Admin"
 
 
-def submission_order():
+SUBMISSION_GROUP = ["class_id", "activity_id"]
+
+
+def submission_order() -> list:
     """Order of submission within a class and activity: time (NULL first), then user."""
-    return (Window.partitionBy("class_id", "activity_id")
-            .orderBy(F.col("submit_time").asc_nulls_first(), F.col("user_id").asc()))
+    return [F.col("submit_time").asc_nulls_first(), F.col("user_id").asc()]
+
+
+def submission_key():
+    """A double that sorts like the submit time, NULL first."""
+    return F.coalesce(epoch_ms_of_wall_clock(F.col("submit_time")).cast("double"), F.lit(-1.0e18))
 
 
-def submission_rank(works: DataFrame) -> DataFrame:
-    """1-based submission position of every work within its class and activity."""
-    return works.select("class_id", "activity_id", "user_id", "submit_time",
-                        F.row_number().over(submission_order()).cast("long").alias("submit_rank"))
+def submission_rank(works: DataFrame, **split) -> DataFrame:
+    """1-based submission position of every work within its class and activity.
+
+    Ranked over the whole class before any student is picked; a very large
+    (class, activity) group is ranked in parallel pieces (see
+    :func:`~learnlytics.operators.ranking.rank_within`).
+    """
+    rows = works.select("class_id", "activity_id", "user_id", "submit_time")
+    return rank_within(rows, SUBMISSION_GROUP, submission_order(), submission_key(), "submit_rank", **split)
 
 
 def activity_completions(works: DataFrame) -> DataFrame:
@@ -67,30 +81,32 @@ def weekly_attendance(works: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("submissions")))
 
 
-def standing_order():
+def standing_order() -> list:
     """Class ranking by completed works, most first, ties by user id."""
-    return Window.partitionBy("class_id").orderBy(F.col("completed").desc(), F.col("user_id").asc())
+    return [F.col("completed").desc(), F.col("user_id").asc()]
+
+
+def _ranked_class(completions: DataFrame, rank: str, size: str | None = None, **split) -> DataFrame:
+    rows = completions.select("class_id", "user_id", "completed")
+    key = -F.col("completed").cast("double")
+    return rank_within(rows, ["class_id"], standing_order(), key, rank, size, **split)
 
 
-def completion_leaderboard(completions: DataFrame, k: int | None = None) -> DataFrame:
+def completion_leaderboard(completions: DataFrame, k: int | None = None, **split) -> DataFrame:
     """Students of each class by completed works with their 1-based position; top ``k`` if given."""
-    ranked = completions.select("class_id", "user_id", "completed",
-                                F.row_number().over(standing_order()).cast("long").alias("position"))
+    ranked = _ranked_class(completions, "position", **split)
     return ranked if k is None else ranked.filter(F.col("position") <= F.lit(k))
 
 
-def class_positions(completions: DataFrame) -> DataFrame:
+def class_positions(completions: DataFrame, **split) -> DataFrame:
     """0-based position, class size and 'top N%' of every student with works.
 
     ``top_percent = round(position / (n + 1) * 100)`` half to even, with ``n``
     the students of the class who have works.
     """
-    order = standing_order()
-    whole_class = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = completions.select(
-        "class_id", "user_id", "completed",
-        (F.row_number().over(order) - 1).cast("long").alias("position"),
-        F.count(F.lit(1)).over(whole_class).alias("students"))
+    ranked = (_ranked_class(completions, "rank", "students", **split)
+              .withColumn("position", (F.col("rank") - 1).cast("long"))
+              .select("class_id", "user_id", "completed", "position", "students"))
     top = F.bround(F.col("position").cast("double") / (F.col("students") + 1).cast("double") * F.lit(100.0), 0)
     return ranked.withColumn("top_percent", top.cast("long"))
 
@@ -213,15 +229,12 @@ def roster_reconciliation(roster: DataFrame, active: DataFrame) -> DataFrame:
 def student_work_report(works: DataFrame, activities: DataFrame, solutions: DataFrame) -> DataFrame:
     """Per work: activity name, times, self-check, class completions, submission rank, solution count.
 
-    One shuffle on (class, activity) feeds both the rank and the completion
-    count, which share the window's partitioning and order.
+    The rank and the completion count share one window (one shuffle on
+    class and activity); hot groups are ranked in parallel pieces.
     """
-    order = submission_order()
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = works.select(
-        "class_id", "user_id", "activity_id", "submit_time", "self_check", "self_check_time",
-        F.count(F.lit(1)).over(whole).alias("person_completed"),
-        F.row_number().over(order).cast("long").alias("submit_rank"))
+    rows = works.select("class_id", "user_id", "activity_id", "submit_time", "self_check", "self_check_time")
+    ranked = rank_within(rows, SUBMISSION_GROUP, submission_order(), submission_key(), "submit_rank",
+                         "person_completed")
     rows = (ranked.join(activity_names_by_id(activities), "activity_id")
             .join(solution_counts(solutions), "activity_id", "left"))
     return rows.select("class_id", "user_id", "activity_id", "activity_name", "submit_time", "self_check",

@@ -231,3 +231,21 @@ def test_units_need_every_activity(spark, one_learner):
     assert [(r.unit,) for r in passed] == [(0,)]
     high = spark.createDataFrame([(1, 1, 12, 1)], schemas.SYLLABUS)
     assert badges.unit_badges(badges.units_passed(clean.clean_visits(log), high)).count() == 0
+
+
+def test_hot_groups_rank_exactly_in_pieces(spark):
+    # One class holds most rows; with a tiny threshold it is ranked in pieces.
+    rows = [(1, u, (u * 7) % 13) for u in range(400)] + [(2, u, u % 3) for u in range(5)]
+    completions = spark.createDataFrame(rows, "class_id long, user_id long, completed long")
+    plain = {(r.class_id, r.user_id): (r.position, r.students)
+             for r in reports.class_positions(completions).collect()}
+    pieced = {(r.class_id, r.user_id): (r.position, r.students)
+              for r in reports.class_positions(completions, hot_rows=10, pieces=8).collect()}
+    assert pieced == plain
+    assert sorted(p for (c, _), (p, _) in plain.items() if c == 1) == list(range(400))
+    works = spark.createDataFrame(
+        [(u, 1, 5, None, None, None if u % 50 == 0 else datetime(2024, 1, 1 + u % 20), None, None)
+         for u in range(300)], schemas.STUDENT_WORKS)
+    expected = {r.user_id: r.submit_rank for r in reports.submission_rank(works).collect()}
+    got = {r.user_id: r.submit_rank for r in reports.submission_rank(works, hot_rows=10, pieces=6).collect()}
+    assert got == expected and sorted(got.values()) == list(range(1, 301))
