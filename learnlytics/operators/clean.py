@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import is_not_value, latest_of
+from ..functions.columns import is_not_value, latest_of, zero_if_null
 from ..functions.time import date_to_epoch_ms
 
 # Placeholder names the platform writes in place of a missing name.
@@ -56,6 +56,23 @@ def export_window(log: DataFrame, start: str | None = None, end: str | None = No
     return log.filter((F.col("enter_ms") >= F.lit(lo)) & (F.col("enter_ms") < F.lit(hi)))
 
 
+def fill_counts(frame: DataFrame, columns: list[str]) -> DataFrame:
+    """Counts left NULL by an outer join become 0 (bigint); other columns unchanged."""
+    return frame.select(*[zero_if_null(c) if c in columns else F.col(c) for c in frame.columns])
+
+
+def lookup_by_key(table: DataFrame, keys, on: str | list[str]) -> DataFrame:
+    """Rows of ``table`` whose key is in ``keys``: a list of values, or a DataFrame of keys.
+
+    A list becomes an ``isin`` filter (pushed into the scan); a DataFrame of
+    keys becomes a semi join, which never duplicates a row.
+    """
+    if isinstance(keys, DataFrame):
+        columns = [on] if isinstance(on, str) else list(on)
+        return table.join(keys.select(*columns).distinct(), columns, "left_semi").select(*table.columns)
+    return table.filter(F.col(on).isin(list(keys)))
+
+
 def normalize_users(raw: DataFrame) -> DataFrame:
     """Users export rows that carry a user name, every value kept as stored text."""
     columns = [c for c in ["source_row", "user_id"] + USER_ATTRIBUTES if c in raw.columns]

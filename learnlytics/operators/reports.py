@@ -55,9 +55,19 @@ def student_completions(works: DataFrame) -> DataFrame:
     return works.groupBy("class_id", "user_id").agg(F.count(F.lit(1)).alias("completed"))
 
 
-def solution_counts(solutions: DataFrame) -> DataFrame:
-    """Reference solutions per activity, empty texts included."""
-    return solutions.groupBy("activity_id").agg(F.count(F.lit(1)).alias("solution_count"))
+def solution_counts(solutions: DataFrame, activities: DataFrame | None = None, by: str = "activity") -> DataFrame:
+    """Reference solutions per activity, or per course (``by='course'``, through ``activities``).
+
+    Empty and NULL texts count.  Per course, the solutions are counted per
+    activity first, so the join with the activities never fans out.
+    """
+    per_activity = solutions.groupBy("activity_id").agg(F.count(F.lit(1)).alias("solution_count"))
+    if by == "activity":
+        return per_activity
+    if by != "course" or activities is None:
+        raise ValueError("by='course' needs the activities table")
+    return (activities.select("course_id", "activity_id").join(per_activity, "activity_id")
+            .groupBy("course_id").agg(F.sum("solution_count").cast("long").alias("solution_count")))
 
 
 def activity_counts(activities: DataFrame) -> DataFrame:
@@ -158,9 +168,7 @@ def course_catalog(courses: DataFrame, activities: DataFrame, solutions: DataFra
     """Every course with its assignments and its solutions over all activity types (0 if none)."""
     assignments = activities.groupBy("course_id").agg(
         F.count_if(F.col("activity_type") == F.lit(ASSIGNMENT)).alias("assignment_count"))
-    per_activity = solution_counts(solutions)
-    solved = (activities.select("course_id", "activity_id").join(per_activity, "activity_id")
-              .groupBy("course_id").agg(F.sum("solution_count").alias("solution_count")))
+    solved = solution_counts(solutions, activities, by="course")
     rows = courses.select("course_id", "course_name").join(assignments, "course_id", "left").join(
         solved, "course_id", "left")
     return rows.select("course_id", "course_name", zero_if_null("assignment_count"), zero_if_null("solution_count"))
