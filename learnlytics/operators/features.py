@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.time import epoch_ms_to_wall_clock, iso_text
+from ..functions.time import epoch_ms_to_wall_clock, iso_text, iso_week, iso_year
 from ..schemas import LEARNER
 from .clean import clean_visits
 
@@ -196,6 +196,34 @@ def duration_quartiles_approx(visits: DataFrame, accuracy: int = 10000) -> DataF
                           F.col("q")[0].alias("q1_s"), F.col("q")[1].alias("median_s"), F.col("q")[2].alias("q3_s"))
 
 
+def weekly_active_learners(visits: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Per class and ISO week (of the visit's date in ``tz``): active learners, visits and seconds.
+
+    Two partial aggregations, by (class, week, user) and then by (class,
+    week), instead of a distinct count, so a hot class never gathers its
+    users in one task.
+    """
+    local = epoch_ms_to_wall_clock(F.col("enter_ms"), tz)
+    per_user = visits.groupBy("class_id", iso_year(local).alias("iso_year"), iso_week(local).alias("iso_week"),
+                              "user_id").agg(F.count(F.lit(1)).alias("v"), F.sum("duration_s").alias("s"))
+    return per_user.groupBy("class_id", "iso_year", "iso_week").agg(
+        F.count(F.lit(1)).alias("active_learners"), F.sum("v").alias("visits"),
+        F.sum("s").cast("long").alias("online_seconds"))
+
+
+def activity_funnel(log: DataFrame, works: DataFrame, min_seconds: int = 5) -> DataFrame:
+    """Per class and activity: learners who opened it, who stayed longer than ``min_seconds``,
+    and stored works for it (0 if none)."""
+    per_user = log.groupBy("class_id", "activity_id", "user_id").agg(
+        F.max(F.coalesce(F.col("duration_s") > F.lit(min_seconds), F.lit(False))).alias("engaged"))
+    funnel = per_user.groupBy("class_id", "activity_id").agg(
+        F.count(F.lit(1)).alias("visited"), F.count_if(F.col("engaged")).alias("engaged"))
+    submitted = works.groupBy("class_id", "activity_id").agg(F.count(F.lit(1)).alias("submitted"))
+    return (funnel.join(submitted, ["class_id", "activity_id"], "left")
+            .select("class_id", "activity_id", "visited", "engaged",
+                    F.coalesce(F.col("submitted"), F.lit(0)).cast("long").alias("submitted")))
+
+
 def visit_times(visits: DataFrame, tz: str = "UTC") -> DataFrame:
     """Enter and leave instants in epoch ms and as ``yyyy-MM-ddTHH:mm:ss`` in ``tz``."""
     leave = F.col("enter_ms") + F.lit(1000) * F.col("duration_s")

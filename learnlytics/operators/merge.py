@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import null_safe_differs
 
-ACTIONS = ["inserted", "updated", "unchanged"]
-
-
 def detect_changes(incoming: DataFrame, existing: DataFrame, columns: list[str]) -> DataFrame:
     """Incoming rows with no equal stored row on ``columns``; NULL equals NULL."""
     condition = None
@@ -66,16 +63,3 @@ def update_rows(store: DataFrame, updates: DataFrame, keys: list[str], columns:
     out = [F.when(matched, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
            for c in store.columns]
     return joined.select(*out, F.when(matched, "updated").otherwise("kept").alias("action"))
-
-
-def action_counts(merged: DataFrame, table_name: str, actions: list[str] = ACTIONS) -> DataFrame:
-    """Row counts of a merge per action, every listed action present (0 if none)."""
-    spark = merged.sparkSession
-    wanted = spark.createDataFrame([(table_name, a) for a in actions], "table_name string, action string")
-    counts = merged.groupBy("action").agg(F.count(F.lit(1)).alias("rows"))
-    return (wanted.join(counts, "action", "left")
-            .select("table_name", "action", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")))
-
-
-def without_action(merged: DataFrame) -> DataFrame:
-    return merged.drop("action")

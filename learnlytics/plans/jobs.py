@@ -155,6 +155,17 @@ def duration_quartiles_approx(spark, data_dir):
     return _features.duration_quartiles_approx(_visits(spark, data_dir))
 
 
+def weekly_active_learners(spark, data_dir, tz="UTC"):
+    """Active learners, visits and online seconds per class and ISO week."""
+    return _features.weekly_active_learners(_visits(spark, data_dir), tz)
+
+
+def activity_funnel(spark, data_dir):
+    """Per class and activity: learners who opened it, who engaged (> 5 s), and works submitted."""
+    t = _t(spark, data_dir)
+    return _features.activity_funnel(t.access_log, t.student_works)
+
+
 # --- scoring and badges -------------------------------------------------------------------
 
 def persistence_points(spark, data_dir):
