@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import null_safe_differs
 
+
 def detect_changes(incoming: DataFrame, existing: DataFrame, columns: list[str]) -> DataFrame:
     """Incoming rows with no equal stored row on ``columns``; NULL equals NULL."""
     condition = None
