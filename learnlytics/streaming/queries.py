@@ -20,7 +20,6 @@ the job again when new files land.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -36,7 +35,7 @@ from ..operators.features import (
 )
 from ..operators.names import extract_enrollment, latest_course_names
 from ..schemas import LEARNER
-from .state import BatchStore
+from .state import BatchStore, append_new
 
 
 def with_column(schema: StructType, name: str, dtype=LongType()) -> StructType:
@@ -109,13 +108,6 @@ def course_names(store: BatchStore) -> DataFrame:
     return store.current("courses").select(*schemas.COURSES.fieldNames())
 
 
-def read_or_empty(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(location)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def keep_enrollment(spark: SparkSession, landing: str, table: str, checkpoint: str,
                     files_per_batch: int = 1) -> None:
     """Append new (class, user) pairs of arriving log files to the enrolment table at ``table``.
@@ -123,10 +115,9 @@ def keep_enrollment(spark: SparkSession, landing: str, table: str, checkpoint: s
     A replayed batch finds its pairs already written and appends nothing.
     """
 
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        stored = read_or_empty(spark, table, schemas.ENROLLMENT)
-        fresh = extract_enrollment(batch).join(stored, ["class_id", "user_id"], "left_anti")
-        fresh.write.mode("append").parquet(table)
+        append_new(spark, table, extract_enrollment(batch), ["class_id", "user_id"], schemas.ENROLLMENT)
 
     run_available(file_stream(spark, landing, schemas.ACCESS_LOG, files_per_batch=files_per_batch),
                   apply, checkpoint)

@@ -18,15 +18,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def read_or_empty(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The table at ``location``, or an empty one before its first write."""
+    try:
+        return spark.read.schema(schema).parquet(location)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def append_new(spark: SparkSession, location: str, rows: DataFrame, keys: list[str],
+               schema: StructType) -> DataFrame:
+    """Append the distinct ``keys`` of ``rows`` that the table at ``location`` lacks; return the table.
+
+    Safe to repeat: rows already written are never appended again.
+    """
+    stored = read_or_empty(spark, location, schema)
+    rows.select(*keys).distinct().join(stored, keys, "left_anti").write.mode("append").parquet(location)
+    return read_or_empty(spark, location, schema)
+
+
 class BatchStore:
-    """Versioned tables below ``root``, committed per micro-batch."""
+    """Versioned tables below ``root``, committed per micro-batch.
+
+    Tables named in ``append_only`` only ever gain rows that are not in
+    them yet (a set union); they are not versioned but appended to in place,
+    so a batch costs the new rows only.  A replayed batch finds its rows
+    already there and appends nothing.
+    """
 
     def __init__(self, spark: SparkSession, root: str, initial: dict[str, DataFrame] | None = None,
-                 table_schemas: dict[str, StructType] | None = None):
+                 table_schemas: dict[str, StructType] | None = None, append_only: set[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.initial = dict(initial or {})
         self.table_schemas = dict(table_schemas or {})
+        self.append_only = set(append_only or ())
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -47,6 +73,8 @@ class BatchStore:
 
     def read(self, name: str, versions: dict[str, int]) -> DataFrame:
         """The table as of ``versions`` (from :meth:`committed`), else its initial content."""
+        if name in self.append_only:
+            return read_or_empty(self.spark, f"{self.root}/{name}", self.table_schemas[name])
         if name in versions:
             reader = self.spark.read
             if name in self.table_schemas:
@@ -60,6 +88,10 @@ class BatchStore:
         """Write ``name`` for ``batch``; a replay of the batch overwrites its own version only."""
         frame.write.mode("overwrite").parquet(f"{self.root}/{name}/v={batch}")
 
+    def add_new(self, name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+        """Append the rows of ``rows`` whose ``keys`` the append-only table lacks; return the table."""
+        return append_new(self.spark, f"{self.root}/{name}", rows, keys, self.table_schemas[name])
+
     def commit(self, batch: int, tables: list[str]) -> None:
         """Mark ``tables`` written by ``batch`` as current."""
         row = self.spark.createDataFrame([(batch, tables)], "batch long, tables array<string>")

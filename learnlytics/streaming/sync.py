@@ -19,8 +19,9 @@ stored state keeps what ordering needs:
   not applied yet (rejected, or new) are validated again in every batch, so
   a work rejected before its class, enrolment or activity arrived is
   accepted once it has;
-* the validation evidence (class-course and course-activity pairs seen in
-  the log) grows with every batch.
+* enrolment and the validation evidence (class-course and course-activity
+  pairs seen in the log) only grow, so each batch appends just the pairs
+  they lack.
 """
 
 from __future__ import annotations
@@ -54,6 +55,10 @@ STATE_SCHEMAS = {
 }
 
 
+# Tables that only gain rows: appended in place rather than rewritten per batch.
+APPEND_ONLY = {"enrollment", "class_courses", "course_activities"}
+
+
 def tagged_exports(spark: SparkSession, landing: dict[str, str], files_per_batch: int = 1) -> DataFrame:
     """One stream of all three exports: every column of each, plus ``export``."""
     columns: dict[str, object] = {}
@@ -96,10 +101,9 @@ def sync_batch(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
     put("classes", merge_latest(store.read("classes", base), latest_class_names(log, with_order=True),
                                 ["class_id"], ["course_id", "class_name"], ["name_ms", "class_name", "course_id"]))
     seen = evidence_from_log(log)
-    enrolled = put("enrollment", store.read("enrollment", base).unionByName(seen.enrolled).distinct())
-    class_courses = put("class_courses", store.read("class_courses", base).unionByName(seen.class_courses).distinct())
-    course_activities = put("course_activities", store.read("course_activities", base)
-                            .unionByName(seen.course_activities).distinct())
+    enrolled = store.add_new("enrollment", seen.enrolled, ["class_id", "user_id"])
+    class_courses = store.add_new("class_courses", seen.class_courses, ["course_id", "class_id"])
+    course_activities = store.add_new("course_activities", seen.course_activities, ["course_id", "activity_id"])
 
     # Latest export row per work key so far; a newer row must be applied again.
     order = ["_has_time", "submit_time", "source_row"]
@@ -123,7 +127,7 @@ def sync_batch(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
                .withColumn("applied", F.col("applied") | (F.col("_reason").isNull() & ~F.col("applied")))
                .withColumn("reason", F.when(F.col("applied"), F.lit(None)).otherwise(F.col("_reason"))))
     put("work_candidates", updated)
-    store.commit(batch_id, list(STATE_SCHEMAS))
+    store.commit(batch_id, [name for name in STATE_SCHEMAS if name not in APPEND_ONLY])
 
 
 def incremental_sync(spark: SparkSession, landing: dict[str, str], store_root: str, checkpoint: str,
@@ -134,7 +138,7 @@ def incremental_sync(spark: SparkSession, landing: dict[str, str], store_root: s
     batch; courses, activities, classes and enrolment start empty.
     """
     initial = {"users": users.withColumn("source_row", F.lit(None).cast("long")), "student_works": student_works}
-    store = BatchStore(spark, store_root, initial=initial, table_schemas=STATE_SCHEMAS)
+    store = BatchStore(spark, store_root, initial=initial, table_schemas=STATE_SCHEMAS, append_only=APPEND_ONLY)
     run_available(tagged_exports(spark, landing, files_per_batch),
                   lambda batch, batch_id: sync_batch(store, batch, batch_id), checkpoint)
     return store
