@@ -94,6 +94,7 @@ def test_batch_store_replay_rewrites_only_its_version(spark, work):
 
 def test_incremental_sync_accepts_a_work_once_its_enrolment_arrives(spark, work):
     t0 = datetime(2024, 3, 1, 9)
+    # Made-up accounts and works for the test.
     users = spark.createDataFrame([(7, "ann", None, None, "Ann", "a@x", None)], schemas.USERS)
     stored_works = spark.createDataFrame([(7, 10, 100, "old.pdf", None, t0, "same", t0)], schemas.STUDENT_WORKS)
     exports = {
