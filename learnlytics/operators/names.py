@@ -1,10 +1,16 @@
 """Dimension rows derived from the visit log.
 
 Each course, activity and class keeps the name of its most recent visit.
-"Most recent" is a partial ``max_by`` aggregate on ``(enter_ms, name...)``,
+"Most recent" is a partial maximum of the struct ``(enter_ms, name...)``,
 so the result does not depend on row order, repeats or late rows, and a hot
 course (a welcome video holding a large share of the log) collapses
 map-side before the shuffle.
+
+:func:`log_digest` computes all of it in one pass: one row per (course,
+class, activity) seen in the log, carrying the latest real course, activity
+and class names of that combination.  The maximum is associative, so the
+dimension tables and the validation evidence follow from the (small) digest
+exactly as from the log.
 """
 
 from __future__ import annotations
@@ -69,6 +75,46 @@ def latest_class_names(log: DataFrame, with_order: bool = False) -> DataFrame:
     return grouped.select(*columns)
 
 
+def log_digest(log: DataFrame) -> DataFrame:
+    """One row per (course, class, activity) of the log with the latest real names of each kind.
+
+    ``course_w``, ``activity_w`` and ``class_w`` are the latest (time, name...)
+    structs among rows with a real name of that kind (NULL when none);
+    ``named_activity`` tells whether some row names the activity with
+    something other than the placeholder (NULL counts as other).
+    """
+    real_course = F.col("course_name").isNotNull() & is_not_value("course_name", COURSE_NAME_PLACEHOLDER)
+    real_activity = F.col("activity_name").isNotNull() & is_not_value("activity_name", ACTIVITY_NAME_PLACEHOLDER)
+    return log.groupBy("course_id", "class_id", "activity_id").agg(
+        F.max(F.when(real_course, F.struct("enter_ms", "course_name"))).alias("course_w"),
+        F.max(F.when(real_activity, F.struct("enter_ms", "activity_name", "activity_type"))).alias("activity_w"),
+        F.max(F.when(F.col("class_name").isNotNull(), F.struct("enter_ms", "class_name", "course_id"))).alias("class_w"),
+        F.max(is_not_value("activity_name", ACTIVITY_NAME_PLACEHOLDER)).alias("named_activity"))
+
+
+def course_names_from_digest(digest: DataFrame, with_order: bool = False) -> DataFrame:
+    """:func:`latest_course_names` from a :func:`log_digest`."""
+    grouped = digest.filter(F.col("course_w").isNotNull()).groupBy("course_id").agg(F.max("course_w").alias("w"))
+    columns = [F.col("course_id"), F.col("w.course_name").alias("course_name")]
+    return grouped.select(*columns, *([F.col("w.enter_ms").alias("name_ms")] if with_order else []))
+
+
+def activity_names_from_digest(digest: DataFrame, with_order: bool = False) -> DataFrame:
+    """:func:`latest_activity_names` from a :func:`log_digest`."""
+    grouped = (digest.filter(F.col("activity_w").isNotNull()).groupBy("course_id", "activity_id")
+               .agg(F.max("activity_w").alias("w")))
+    columns = [F.col("course_id"), F.col("activity_id"), F.col("w.activity_name").alias("activity_name"),
+               F.col("w.activity_type").alias("activity_type")]
+    return grouped.select(*columns, *([F.col("w.enter_ms").alias("name_ms")] if with_order else []))
+
+
+def class_names_from_digest(digest: DataFrame, with_order: bool = False) -> DataFrame:
+    """:func:`latest_class_names` from a :func:`log_digest`."""
+    grouped = digest.filter(F.col("class_w").isNotNull()).groupBy("class_id").agg(F.max("class_w").alias("w"))
+    columns = [F.col("w.course_id").alias("course_id"), F.col("class_id"), F.col("w.class_name").alias("class_name")]
+    return grouped.select(*columns, *([F.col("w.enter_ms").alias("name_ms")] if with_order else []))
+
+
 def extract_classes(log: DataFrame) -> DataFrame:
     """Distinct (course, class, class name) triples; a renamed class appears once per name."""
     return log.select("course_id", "class_id", "class_name").distinct()

@@ -48,6 +48,15 @@ def evidence_from_log(log: DataFrame) -> Evidence:
     )
 
 
+def evidence_from_digest(digest: DataFrame, enrolled: DataFrame) -> Evidence:
+    """Evidence from a log digest (see :func:`~learnlytics.operators.names.log_digest`) and enrolment."""
+    return Evidence(
+        enrolled=enrolled.select("class_id", "user_id"),
+        class_courses=digest.select("course_id", "class_id").distinct(),
+        course_activities=digest.filter(F.col("named_activity")).select("course_id", "activity_id").distinct(),
+    )
+
+
 def check_submissions(works: DataFrame, evidence: Evidence) -> DataFrame:
     """Every works row with ``reason``: NULL when valid, else the first failed check.
 

@@ -32,12 +32,17 @@ from .. import schemas
 from ..operators.clean import USER_ATTRIBUTES, WORK_KEY, latest_user_rows, normalize_users, normalize_works
 from ..operators.merge import upsert_rows
 from ..operators.names import (
+    activity_names_from_digest,
+    class_names_from_digest,
+    course_names_from_digest,
     extract_enrollment,
     latest_activity_names,
     latest_class_names,
     latest_course_names,
+    log_digest,
 )
-from ..operators.validation import Evidence, check_submissions, evidence_from_log
+from ..operators.validation import Evidence, check_submissions, evidence_from_digest
+from ..session import checkpoint_root
 from ..sources.tables import write_new_table
 
 STORED_TABLES = ["users", "courses", "activities", "classes", "enrollment", "student_works"]
@@ -68,21 +73,23 @@ def users_merge(export: DataFrame, users: DataFrame) -> DataFrame:
     return upsert_rows(users.select(*schemas.USERS.fieldNames()), candidates, ["user_id"], USER_ATTRIBUTES)
 
 
-def courses_merge(log: DataFrame, courses: DataFrame) -> DataFrame:
+def courses_merge(log: DataFrame, courses: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
     """New courses table: each course with a real name takes its latest one."""
-    return upsert_rows(courses.select(*schemas.COURSES.fieldNames()), latest_course_names(log),
-                       ["course_id"], ["course_name"])
+    candidates = latest_course_names(log) if candidates is None else candidates
+    return upsert_rows(courses.select(*schemas.COURSES.fieldNames()), candidates, ["course_id"], ["course_name"])
 
 
-def activities_merge(log: DataFrame, activities: DataFrame) -> DataFrame:
+def activities_merge(log: DataFrame, activities: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
     """New activities table: latest real name and type per (course, activity)."""
-    return upsert_rows(activities.select(*schemas.ACTIVITIES.fieldNames()), latest_activity_names(log),
+    candidates = latest_activity_names(log) if candidates is None else candidates
+    return upsert_rows(activities.select(*schemas.ACTIVITIES.fieldNames()), candidates,
                        ["course_id", "activity_id"], ["activity_name", "activity_type"])
 
 
-def classes_merge(log: DataFrame, classes: DataFrame) -> DataFrame:
+def classes_merge(log: DataFrame, classes: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
     """New classes table: latest course and name per class."""
-    return upsert_rows(classes.select(*schemas.CLASSES.fieldNames()), latest_class_names(log),
+    candidates = latest_class_names(log) if candidates is None else candidates
+    return upsert_rows(classes.select(*schemas.CLASSES.fieldNames()), candidates,
                        ["class_id"], ["course_id", "class_name"])
 
 
@@ -123,16 +130,19 @@ def sync_users(export: DataFrame, users: DataFrame, location: str) -> SyncResult
     return write_merge(users_merge(export, users), location, "users")
 
 
-def sync_courses(log: DataFrame, courses: DataFrame, location: str) -> SyncResult:
-    return write_merge(courses_merge(log, courses), location, "courses")
+def sync_courses(log: DataFrame, courses: DataFrame, location: str,
+                 candidates: DataFrame | None = None) -> SyncResult:
+    return write_merge(courses_merge(log, courses, candidates), location, "courses")
 
 
-def sync_activities(log: DataFrame, activities: DataFrame, location: str) -> SyncResult:
-    return write_merge(activities_merge(log, activities), location, "activities")
+def sync_activities(log: DataFrame, activities: DataFrame, location: str,
+                    candidates: DataFrame | None = None) -> SyncResult:
+    return write_merge(activities_merge(log, activities, candidates), location, "activities")
 
 
-def sync_classes(log: DataFrame, classes: DataFrame, location: str) -> SyncResult:
-    return write_merge(classes_merge(log, classes), location, "classes")
+def sync_classes(log: DataFrame, classes: DataFrame, location: str,
+                 candidates: DataFrame | None = None) -> SyncResult:
+    return write_merge(classes_merge(log, classes, candidates), location, "classes")
 
 
 def sync_enrollment(log: DataFrame, enrollment: DataFrame, location: str) -> SyncResult:
@@ -183,9 +193,10 @@ class Store:
         return cls(**{n: spark.read.schema(schemas.TABLES[n]).parquet(f"{root}/{n}") for n in STORED_TABLES})
 
 
-def updated_evidence(log: DataFrame, enrollment: DataFrame, classes: DataFrame, activities: DataFrame) -> Evidence:
-    """Evidence from the updated dimension tables, together with what the log itself shows."""
-    from_log = evidence_from_log(log)
+def updated_evidence(digest: DataFrame, enrollment: DataFrame, classes: DataFrame,
+                     activities: DataFrame) -> Evidence:
+    """Evidence from the updated dimension tables, together with what the log (digest) shows."""
+    from_log = evidence_from_digest(digest, enrollment)
     return Evidence(
         enrolled=enrollment.select("class_id", "user_id"),
         class_courses=from_log.class_courses.unionByName(classes.select("course_id", "class_id")).distinct(),
@@ -199,17 +210,25 @@ def sync_all(exports: Exports, store: Store, out_dir: str) -> tuple[dict[str, Sy
 
     The counts table has one row per stored table and action (inserted,
     updated, unchanged) plus ``(student_works, rejected)``.
+
+    The log is scanned twice: once into its digest (one row per course,
+    class and activity, checkpointed), which yields the course, activity
+    and class candidates and the validation evidence, and once for the
+    enrolment pairs.
     """
     spark = exports.access_log.sparkSession
     log = exports.access_log
+    checkpoint_root(spark)
+    digest = log_digest(log).checkpoint()
     results = {
         "users": sync_users(exports.users_export, store.users, f"{out_dir}/users"),
-        "courses": sync_courses(log, store.courses, f"{out_dir}/courses"),
-        "activities": sync_activities(log, store.activities, f"{out_dir}/activities"),
-        "classes": sync_classes(log, store.classes, f"{out_dir}/classes"),
+        "courses": sync_courses(log, store.courses, f"{out_dir}/courses", course_names_from_digest(digest)),
+        "activities": sync_activities(log, store.activities, f"{out_dir}/activities",
+                                      activity_names_from_digest(digest)),
+        "classes": sync_classes(log, store.classes, f"{out_dir}/classes", class_names_from_digest(digest)),
         "enrollment": sync_enrollment(log, store.enrollment, f"{out_dir}/enrollment"),
     }
-    evidence = updated_evidence(log, results["enrollment"].table, results["classes"].table,
+    evidence = updated_evidence(digest, results["enrollment"].table, results["classes"].table,
                                 results["activities"].table)
     results["student_works"] = sync_works(exports.works_export, store.student_works, evidence,
                                           f"{out_dir}/student_works", f"{out_dir}/rejected_works")

@@ -32,8 +32,14 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from .. import schemas
 from ..operators.clean import USER_ATTRIBUTES, WORK_KEY, latest_user_rows, normalize_users, normalize_works
-from ..operators.names import latest_activity_names, latest_class_names, latest_course_names
-from ..operators.validation import Evidence, check_submissions, evidence_from_log
+from ..operators.names import (
+    activity_names_from_digest,
+    class_names_from_digest,
+    course_names_from_digest,
+    extract_enrollment,
+    log_digest,
+)
+from ..operators.validation import Evidence, check_submissions, evidence_from_digest
 from ..plans.sync import STORED_TABLES, works_merge
 from .queries import file_stream, merge_latest, run_available, with_column
 from .state import BatchStore
@@ -93,14 +99,18 @@ def sync_batch(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
 
     put("users", merge_latest(store.read("users", base), latest_user_rows(normalize_users(users_rows)),
                               ["user_id"], USER_ATTRIBUTES, ["source_row"]))
-    put("courses", merge_latest(store.read("courses", base), latest_course_names(log, with_order=True),
+    # The batch's log rows are read once, into their digest (one row per course, class and activity).
+    store.write("log_digest", log_digest(log), batch_id)
+    digest = store.spark.read.parquet(f"{store.root}/log_digest/v={batch_id}")
+    put("courses", merge_latest(store.read("courses", base), course_names_from_digest(digest, with_order=True),
                                 ["course_id"], ["course_name"], ["name_ms", "course_name"]))
-    put("activities", merge_latest(store.read("activities", base), latest_activity_names(log, with_order=True),
+    put("activities", merge_latest(store.read("activities", base),
+                                   activity_names_from_digest(digest, with_order=True),
                                    ["course_id", "activity_id"], ["activity_name", "activity_type"],
                                    ["name_ms", "activity_name", "activity_type"]))
-    put("classes", merge_latest(store.read("classes", base), latest_class_names(log, with_order=True),
+    put("classes", merge_latest(store.read("classes", base), class_names_from_digest(digest, with_order=True),
                                 ["class_id"], ["course_id", "class_name"], ["name_ms", "class_name", "course_id"]))
-    seen = evidence_from_log(log)
+    seen = evidence_from_digest(digest, extract_enrollment(log))
     enrolled = store.add_new("enrollment", seen.enrolled, ["class_id", "user_id"])
     class_courses = store.add_new("class_courses", seen.class_courses, ["course_id", "class_id"])
     course_activities = store.add_new("course_activities", seen.course_activities, ["course_id", "activity_id"])
