@@ -196,6 +196,29 @@ def duration_quartiles_approx(visits: DataFrame, accuracy: int = 10000) -> DataF
                           F.col("q")[0].alias("q1_s"), F.col("q")[1].alias("median_s"), F.col("q")[2].alias("q3_s"))
 
 
+def video_engagement(visits: DataFrame, video_lengths: DataFrame, ratio: float = 0.5) -> DataFrame:
+    """Per course and video: its length, learners who watched it, views, high-watch views and
+    the mean share of the video a view lasted (over views of a known, non-zero length).
+
+    Aggregated first per (learner, video), then per video: both partial, so
+    the hot welcome video is combined map-side like any other.
+    """
+    ratios = video_watch_ratio(visits, video_lengths)
+    per_learner = ratios.groupBy("course_id", "activity_id", *LEARNER[1:]).agg(
+        F.count(F.lit(1)).alias("v"),
+        F.count_if(high_watch_condition(ratio)).alias("h"),
+        F.sum("watch_ratio").alias("r"),
+        F.count("watch_ratio").alias("rn"),
+        F.max("length_s").alias("length_s"))
+    per_video = per_learner.groupBy("course_id", "activity_id").agg(
+        F.max("length_s").alias("length_s"),
+        F.count(F.lit(1)).alias("viewers"),
+        F.sum("v").cast("long").alias("views"),
+        F.sum("h").cast("long").alias("high_watch_views"),
+        (F.sum("r") / F.sum("rn")).alias("mean_watch_ratio"))
+    return per_video
+
+
 def weekly_active_learners(visits: DataFrame, tz: str = "UTC") -> DataFrame:
     """Per class and ISO week (of the visit's date in ``tz``): active learners, visits and seconds.
 

@@ -155,6 +155,11 @@ def duration_quartiles_approx(spark, data_dir):
     return _features.duration_quartiles_approx(_visits(spark, data_dir))
 
 
+def video_engagement(spark, data_dir):
+    """Per video: length, viewers, views, high-watch views and mean watch ratio."""
+    return _features.video_engagement(_visits(spark, data_dir), _t(spark, data_dir).video_lengths)
+
+
 def weekly_active_learners(spark, data_dir, tz="UTC"):
     """Active learners, visits and online seconds per class and ISO week."""
     return _features.weekly_active_learners(_visits(spark, data_dir), tz)

@@ -48,7 +48,7 @@ KEYS = {
     "user_admin_flags": ["user_id"], "active_students": ["class_id", "user_id"],
     "inactive_students": ["class_id", "user_id"], "roster_reconciliation": ["class_id", "name"],
     "weekly_active_learners": ["class_id", "iso_year", "iso_week"],
-    "activity_funnel": ["class_id", "activity_id"], "sync_users": ["user_id"], "sync_courses": ["course_id"], "sync_activities": ["course_id", "activity_id"],
+    "activity_funnel": ["class_id", "activity_id"], "video_engagement": ["course_id", "activity_id"], "sync_users": ["user_id"], "sync_courses": ["course_id"], "sync_activities": ["course_id", "activity_id"],
     "sync_classes": ["class_id"], "sync_enrollment": ["class_id", "user_id"],
     "sync_works": ["user_id", "class_id", "activity_id"], "sync_all": ["table_name", "action"],
     "upsert_solutions": ["solution_id"], "record_self_checks": ["user_id", "class_id", "activity_id"],
