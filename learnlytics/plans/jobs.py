@@ -51,64 +51,78 @@ def _completions(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- cleaning ----------------------------------------------------------------------
 
 def clean_visits(spark, data_dir):
+    """Visits that count for scoring: longer than five seconds (all columns, repeats kept)."""
     return _visits(spark, data_dir)
 
 
 def drop_placeholder_names(spark, data_dir):
+    """Log rows without a placeholder course or activity name."""
     return _clean.drop_placeholder_names(_t(spark, data_dir).access_log)
 
 
 def export_window(spark, data_dir, start=EXPORT_START, end=EXPORT_END):
+    """Visits of one term (start inclusive, end exclusive, UTC midnights), as the export request selects."""
     return _clean.export_window(_t(spark, data_dir).access_log, start, end)
 
 
 def normalize_users(spark, data_dir):
+    """Users export rows with a user name, every value kept as stored text."""
     return _clean.normalize_users(_t(spark, data_dir).users_export)
 
 
 def normalize_works(spark, data_dir):
+    """The latest submission of every (user, class, activity) in the works export."""
     return _clean.normalize_works(_t(spark, data_dir).works_export)
 
 
 def visit_times(spark, data_dir, tz="UTC"):
+    """Enter and leave time of every cleaned visit, in epoch ms and as local ISO text."""
     return _features.visit_times(_visits(spark, data_dir), tz)
 
 
 # --- names and dimensions ----------------------------------------------------------------
 
 def latest_course_names(spark, data_dir):
+    """One name per course: its latest real name in the log."""
     return _names.latest_course_names(_t(spark, data_dir).access_log)
 
 
 def latest_activity_names(spark, data_dir):
+    """One name and type per course activity: those of its latest named visit."""
     return _names.latest_activity_names(_t(spark, data_dir).access_log)
 
 
 def extract_classes(spark, data_dir):
+    """Every (course, class, class name) seen in the log."""
     return _names.extract_classes(_t(spark, data_dir).access_log)
 
 
 def extract_enrollment(spark, data_dir):
+    """Every (class, user) seen in the log: any visit enrols."""
     return _names.extract_enrollment(_t(spark, data_dir).access_log)
 
 
 def resolve_user_names(spark, data_dir):
+    """Typed user names from self-check answers resolved to user ids."""
     t = _t(spark, data_dir)
     return _forms.resolve_user_names(t.self_check_answers, t.users)
 
 
 def detect_user_changes(spark, data_dir):
+    """Export rows that are new or differ from the stored users table."""
     t = _t(spark, data_dir)
     columns = ["user_id", *_clean.USER_ATTRIBUTES]
     return _merge.detect_changes(_clean.normalize_users(t.users_export), t.users, columns)
 
 
 def valid_submissions(spark, data_dir):
+    """Works export rows whose user is enrolled in the class and whose activity is the class's course's."""
     t = _t(spark, data_dir)
     return _validation.valid_submissions(t.works_export, _validation.evidence_from_log(t.access_log))
 
 
 def rejected_submissions(spark, data_dir):
+    """Works export rows that fail validation, with the first reason."""
     t = _t(spark, data_dir)
     return _validation.rejected_submissions(t.works_export, _validation.evidence_from_log(t.access_log))
 
@@ -116,42 +130,52 @@ def rejected_submissions(spark, data_dir):
 # --- features ----------------------------------------------------------------------------
 
 def learner_features(spark, data_dir, population="video"):
+    """Nine behaviour features per learner (course, class, user) from the visit log."""
     return _features_of(spark, data_dir, population)
 
 
 def video_watch_ratio(spark, data_dir):
+    """Each cleaned video visit with the video's length and the share of it watched."""
     return _features.video_watch_ratio(_visits(spark, data_dir), _t(spark, data_dir).video_lengths)
 
 
 def video_totals(spark, data_dir):
+    """Video seconds and views per learner."""
     return _features.video_totals(_visits(spark, data_dir))
 
 
 def rewatch_counts(spark, data_dir):
+    """Distinct videos each learner watched at least twice."""
     return _features.rewatch_counts(_visits(spark, data_dir))
 
 
 def high_watch_counts(spark, data_dir, ratio=0.5):
+    """Video visits per learner that lasted more than half the video."""
     return _features.high_watch_counts(_visits(spark, data_dir), _t(spark, data_dir).video_lengths, ratio)
 
 
 def online_time(spark, data_dir):
+    """Online seconds per learner over all activity types."""
     return _features.online_time(_visits(spark, data_dir))
 
 
 def assignment_effort(spark, data_dir):
+    """Assignment page visits and seconds per learner."""
     return _features.assignment_effort(_visits(spark, data_dir))
 
 
 def discussion_effort(spark, data_dir):
+    """Discussion visits and seconds per learner."""
     return _features.discussion_effort(_visits(spark, data_dir))
 
 
 def duration_summary(spark, data_dir):
+    """Visit-duration distribution per learner and activity type, with exact quartiles."""
     return _features.duration_summary(_visits(spark, data_dir))
 
 
 def duration_quartiles_approx(spark, data_dir):
+    """Approximate duration quartiles per learner and activity type, for very large logs."""
     return _features.duration_quartiles_approx(_visits(spark, data_dir))
 
 
@@ -174,42 +198,52 @@ def activity_funnel(spark, data_dir):
 # --- scoring and badges -------------------------------------------------------------------
 
 def persistence_points(spark, data_dir):
+    """Persistence points per learner from online time."""
     return _scoring.persistence_points(_features_of(spark, data_dir))
 
 
 def engagement_points(spark, data_dir):
+    """Engagement points per learner with their three parts."""
     return _scoring.engagement_points(_features_of(spark, data_dir))
 
 
 def problem_solving_points(spark, data_dir):
+    """Problem-solving points per learner with their two parts."""
     return _scoring.problem_solving_points(_features_of(spark, data_dir))
 
 
 def social_points(spark, data_dir):
+    """Social points per learner with their two parts."""
     return _scoring.social_points(_features_of(spark, data_dir))
 
 
 def learner_scorecard(spark, data_dir):
+    """The four track totals and levels per learner."""
     return _scoring.learner_scorecard(_features_of(spark, data_dir))
 
 
 def learner_levels(spark, data_dir):
+    """Points and level per learner and track."""
     return _scoring.learner_levels(_features_of(spark, data_dir))
 
 
 def score_report_lines(spark, data_dir):
+    """Four readable score lines per learner."""
     return _scoring.score_report_lines(_features_of(spark, data_dir))
 
 
 def level_badges(spark, data_dir, wrap_level_zero=False):
+    """Badges earned on the four level tracks."""
     return _badges.level_badges(_scoring.learner_levels(_features_of(spark, data_dir)), wrap_level_zero)
 
 
 def unit_activities(spark, data_dir):
+    """Each syllabus unit's sorted activities and size."""
     return _badges.unit_activities(_t(spark, data_dir).syllabus)
 
 
 def units_passed(spark, data_dir, population="video"):
+    """Syllabus units each scored learner has passed (every activity visited)."""
     t = _t(spark, data_dir)
     visits = _clean.clean_visits(t.access_log)
     return _badges.units_passed(visits, t.syllabus, _features.learners_of(visits, population))
@@ -223,61 +257,75 @@ def unit_pass_rates(spark, data_dir, population="video"):
 
 
 def unit_badges(spark, data_dir):
+    """Unit-track badges for passed units 0 to 10."""
     return _badges.unit_badges(units_passed(spark, data_dir))
 
 
 def award_badges(spark, data_dir, wrap_level_zero=False):
+    """Every badge of every learner: level tracks and passed units."""
     t = _t(spark, data_dir)
     return _badges.award_badges(t.access_log, t.video_lengths, t.syllabus, wrap_level_zero)
 
 
 def class_badge_counts(spark, data_dir):
+    """Learners per class holding each badge, for the teacher's overview."""
     return _badges.class_badge_counts(award_badges(spark, data_dir))
 
 
 # --- reports -------------------------------------------------------------------------------
 
 def submission_rank(spark, data_dir):
+    """Order in which students submitted each activity within their class."""
     return _reports.submission_rank(_t(spark, data_dir).student_works)
 
 
 def activity_completions(spark, data_dir):
+    """Students who completed each activity, per class."""
     return _reports.activity_completions(_t(spark, data_dir).student_works)
 
 
 def student_completions(spark, data_dir):
+    """Works each student completed, per class."""
     return _completions(spark, data_dir)
 
 
 def solution_counts(spark, data_dir):
+    """Reference solutions per activity."""
     return _reports.solution_counts(_t(spark, data_dir).solutions)
 
 
 def activity_counts(spark, data_dir):
+    """Activities and assignments per course."""
     return _reports.activity_counts(latest_activity_names(spark, data_dir))
 
 
 def self_check_distribution(spark, data_dir):
+    """Self-check answers per activity across classes."""
     return _reports.self_check_distribution(_t(spark, data_dir).student_works)
 
 
 def weekly_attendance(spark, data_dir):
+    """Submissions per student, class and ISO week."""
     return _reports.weekly_attendance(_t(spark, data_dir).student_works)
 
 
 def completion_leaderboard(spark, data_dir, k=None):
+    """Students of each class ranked by completed works (top k if given)."""
     return _reports.completion_leaderboard(_completions(spark, data_dir), k)
 
 
 def completion_standing(spark, data_dir):
+    """Every enrolled student's 'top N%' standing in the class."""
     return _reports.completion_standing(_completions(spark, data_dir), extract_enrollment(spark, data_dir))
 
 
 def completion_density(spark, data_dir):
+    """Smoothed density of completed-work counts per class on 200 grid points."""
     return _density.completion_density(_completions(spark, data_dir))
 
 
 def density_peak(spark, data_dir):
+    """Each class's density peak and every student's marker on it."""
     completions = _completions(spark, data_dir)
     return _density.density_peak(_density.completion_density(completions), completions)
 
@@ -295,11 +343,13 @@ def class_standing_report(spark, data_dir):
 
 
 def student_work_report(spark, data_dir):
+    """Per work: activity name, times, self-check, class completions, rank and solution count."""
     t = _t(spark, data_dir)
     return _reports.student_work_report(t.student_works, _names.latest_activity_names(t.access_log), t.solutions)
 
 
 def student_courses(spark, data_dir):
+    """Each user's enrolled classes with course, title and activity count."""
     t = _t(spark, data_dir)
     log = t.access_log
     return _reports.student_courses(t.users, _names.extract_enrollment(log), _names.latest_class_names(log),
@@ -307,21 +357,25 @@ def student_courses(spark, data_dir):
 
 
 def course_completion_rate(spark, data_dir):
+    """Dashboard completion rate per user and enrolled class."""
     return _reports.course_completion_rate(student_courses(spark, data_dir), _completions(spark, data_dir))
 
 
 def course_catalog(spark, data_dir):
+    """Every course with its assignment and solution counts."""
     t = _t(spark, data_dir)
     log = t.access_log
     return _reports.course_catalog(_names.latest_course_names(log), _names.latest_activity_names(log), t.solutions)
 
 
 def course_assignments(spark, data_dir):
+    """Assignment activities of every course with their solution counts."""
     t = _t(spark, data_dir)
     return _reports.course_assignments(_names.latest_activity_names(t.access_log), t.solutions)
 
 
 def activity_solutions(spark, data_dir):
+    """Each activity's names, first solution text and whether it has one."""
     t = _t(spark, data_dir)
     log = t.access_log
     return _reports.activity_solutions(_names.latest_activity_names(log), _names.latest_course_names(log),
@@ -329,16 +383,19 @@ def activity_solutions(spark, data_dir):
 
 
 def self_check_status(spark, data_dir):
+    """Each stored work with its user's name and self-check, as the form shows it."""
     t = _t(spark, data_dir)
     return _reports.self_check_status(t.student_works, t.users)
 
 
 def user_admin_flags(spark, data_dir):
+    """Whether each user holds the Admin role."""
     t = _t(spark, data_dir)
     return _reports.user_admin_flags(t.users, t.user_roles)
 
 
 def active_students(spark, data_dir):
+    """Students with a stored work in a class, with their real names."""
     t = _t(spark, data_dir)
     return _reports.active_students(t.student_works, t.users)
 
@@ -350,6 +407,7 @@ def inactive_students(spark, data_dir):
 
 
 def roster_reconciliation(spark, data_dir):
+    """Registrar roster names matched against active students of the class."""
     t = _t(spark, data_dir)
     return _reports.roster_reconciliation(t.roster, _reports.active_students(t.student_works, t.users))
 
@@ -361,23 +419,27 @@ def _first_run_store(t: TableFolder) -> _sync.Store:
 
 
 def sync_users(spark, data_dir):
+    """Merge the users export into the stored users; returns the new table."""
     t = _t(spark, data_dir)
     return _sync.sync_users(t.users_export, t.users, f"{new_work_dir(spark, 'sync_users')}/users").table
 
 
 def sync_courses(spark, data_dir):
+    """Build the courses table from the log (first run); returns the new table."""
     t = _t(spark, data_dir)
     store = _sync.empty_table(spark, "courses")
     return _sync.sync_courses(t.access_log, store, f"{new_work_dir(spark, 'sync_courses')}/courses").table
 
 
 def sync_activities(spark, data_dir):
+    """Build the activities table from the log (first run); returns the new table."""
     t = _t(spark, data_dir)
     store = _sync.empty_table(spark, "activities")
     return _sync.sync_activities(t.access_log, store, f"{new_work_dir(spark, 'sync_activities')}/activities").table
 
 
 def sync_classes(spark, data_dir):
+    """Build the classes table from the log (first run); returns the new table."""
     t = _t(spark, data_dir)
     store = _sync.empty_table(spark, "classes")
     return _sync.sync_classes(t.access_log, store, f"{new_work_dir(spark, 'sync_classes')}/classes").table
@@ -393,6 +455,7 @@ def sync_enrollment(spark, data_dir):
 
 
 def sync_works(spark, data_dir):
+    """Merge valid submissions into the stored works; returns the new table."""
     t = _t(spark, data_dir)
     out = new_work_dir(spark, "sync_works")
     evidence = _validation.evidence_from_log(t.access_log)
@@ -401,6 +464,7 @@ def sync_works(spark, data_dir):
 
 
 def sync_all(spark, data_dir):
+    """Run the whole sync into a new folder; returns row counts per table and action."""
     t = _t(spark, data_dir)
     exports = _sync.Exports(t.users_export, t.access_log, t.works_export)
     _, counts = _sync.sync_all(exports, _first_run_store(t), new_work_dir(spark, "sync_all"))
@@ -408,12 +472,14 @@ def sync_all(spark, data_dir):
 
 
 def upsert_solutions(spark, data_dir):
+    """Apply the batch of solution edits; returns the new solutions table."""
     t = _t(spark, data_dir)
     return _forms.upsert_solutions(t.solutions, t.solution_edits,
                                    f"{new_work_dir(spark, 'upsert_solutions')}/solutions")
 
 
 def record_self_checks(spark, data_dir):
+    """Apply the batch of self-check answers; returns the new student works."""
     t = _t(spark, data_dir)
     table, _ = _forms.record_self_checks(t.student_works, t.users, t.self_check_answers,
                                          f"{new_work_dir(spark, 'record_self_checks')}/student_works")
