@@ -39,6 +39,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return builder.getOrCreate()
 
 
+def conf_for_input(input_bytes: int, target_partition_bytes: int = 256 * 1024 ** 2,
+                   min_partitions: int = 200) -> dict[str, str]:
+    """Shuffle and scan sizing for a job reading about ``input_bytes``.
+
+    Enough shuffle partitions that each holds about ``target_partition_bytes``
+    before adaptive execution coalesces small ones, and scan splits of the
+    same size, so partitions fit executor memory at any data volume and
+    skewed partitions are split once they exceed five times the median.
+    """
+    partitions = max(min_partitions, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; set a fresh local one only if unset."""
     context = spark.sparkContext
