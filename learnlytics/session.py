@@ -40,15 +40,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def conf_for_input(input_bytes: int, target_partition_bytes: int = 256 * 1024 ** 2,
-                   min_partitions: int = 200) -> dict[str, str]:
+                   shuffle_fraction: float = 0.1, min_partitions: int = 200,
+                   max_partitions: int = 20000) -> dict[str, str]:
     """Shuffle and scan sizing for a job reading about ``input_bytes``.
 
-    Enough shuffle partitions that each holds about ``target_partition_bytes``
-    before adaptive execution coalesces small ones, and scan splits of the
-    same size, so partitions fit executor memory at any data volume and
-    skewed partitions are split once they exceed five times the median.
+    The jobs shuffle only pruned columns after map-side partial aggregation,
+    so a shuffle carries about ``shuffle_fraction`` of the input.  Shuffle
+    partitions are sized to hold ``target_partition_bytes`` of that (adaptive
+    execution coalesces smaller ones), capped so that map tasks times reduce
+    partitions stays manageable; scan splits take the same size, and skewed
+    partitions are split once they exceed five times the median.
     """
-    partitions = max(min_partitions, -(-input_bytes // target_partition_bytes))
+    wanted = -(-int(input_bytes * shuffle_fraction) // target_partition_bytes)
+    partitions = min(max_partitions, max(min_partitions, wanted))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
