@@ -50,10 +50,17 @@ def completion_density(completions: DataFrame, grid: int = GRID_POINTS, cut: flo
                          (F.col("k") / F.col("norm")).alias("density"))
 
 
+# Densities equal to this many decimals count as a tie, so that points that
+# are equal in exact arithmetic do not split on summation-order noise.
+TIE_DECIMALS = 12
+
+
 def density_peaks(density: DataFrame) -> DataFrame:
     """Per class: the grid point of greatest density, ties to the smallest ``grid_i``."""
+    level = F.round(F.col("density"), TIE_DECIMALS)
     best = density.groupBy("class_id").agg(
-        F.max(F.struct(F.col("density"), (-F.col("grid_i")).alias("neg_i"), F.col("x"))).alias("p"))
+        F.max(F.struct(level.alias("level"), (-F.col("grid_i")).alias("neg_i"), F.col("x"),
+                       F.col("density"))).alias("p"))
     return best.select("class_id", F.col("p.x").alias("peak_x"), F.col("p.density").alias("peak_density"))
 
 

@@ -12,7 +12,7 @@ density as (
   from points p join completions c using (class_id) group by p.class_id, p.grid_i, p.x, p.n, p.h),
 peaks as (
   select class_id, x as peak_x, density as peak_density from (
-    select *, row_number() over (partition by class_id order by density desc, grid_i asc) as rn from density)
+    select *, row_number() over (partition by class_id order by round(density, 12) desc, grid_i asc) as rn from density)
   where rn = 1),
 
 ranked as (
