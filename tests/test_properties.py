@@ -100,3 +100,15 @@ def test_lookup_by_key_list_and_table(spark, sf001):
     by_table = clean.lookup_by_key(t.solutions, t.solutions.filter(F.col("activity_id").isin(ids)), "activity_id")
     assert_same_rows([tuple(r) for r in by_list.collect()], [tuple(r) for r in by_table.collect()])
     assert {r.activity_id for r in by_list.collect()} == set(ids)
+
+
+@pytest.mark.parametrize("name", ["visit_times", "weekly_attendance", "weekly_active_learners", "submission_rank",
+                                  "normalize_works", "export_window", "record_self_checks"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, name):
+    utc = [tuple(r) for r in getattr(jobs, name)(spark, sf001).collect()]
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        shifted = [tuple(r) for r in getattr(jobs, name)(spark, sf001).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(shifted, utc)
