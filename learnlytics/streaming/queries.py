@@ -148,8 +148,7 @@ def keep_learner_features(spark: SparkSession, landing: str, video_lengths: Data
         changed = changed.select(*ACTIVITY_TOTALS_SCHEMA.fieldNames())
         keys = [*LEARNER, "activity_id"]
         totals_now = store.read("activity_totals", base).join(changed, keys, "left_anti").unionByName(changed)
-        store.write("activity_totals", totals_now, batch_id)
-        totals_now = store.read("activity_totals", {"activity_totals": batch_id})
+        totals_now = store.read_folder("activity_totals", store.write("activity_totals", totals_now, batch_id))
         touched = changed.select(*LEARNER).distinct()
         fresh = features_from_totals(totals_now.join(touched, LEARNER, "left_semi"), population="all")
         features_now = store.read("features", base).join(touched, LEARNER, "left_anti").unionByName(fresh)

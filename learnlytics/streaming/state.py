@@ -1,17 +1,20 @@
 """Tables kept current by a streaming query, one version per micro-batch.
 
 Parquet cannot be updated in place, so a ``foreachBatch`` handler writes
-each table it changes as a new version ``<root>/<table>/v=<batch>`` and then
-appends the batch id to ``<root>/_commits``.  A batch reads the newest
-version committed *before* it, never the one it writes.  When Spark replays
-a batch after a failure (same id, same input), the handler reads the same
-base, overwrites its own version and commits again, so replays are
-idempotent and a restart neither repeats nor skips work.  Readers take the
-newest committed version.
+each table it changes as a new folder ``<root>/<table>/v=<batch>-<attempt>``
+and then appends (batch, table, folder) rows to ``<root>/_commits``.  A
+batch reads the newest versions committed *before* it, never one it writes.
+When Spark replays a batch after a failure (same id, same input), the
+handler reads the same base, writes a fresh attempt folder and commits it,
+so replays are idempotent, nothing is ever overwritten or deleted, and a
+restart neither repeats nor skips work.  Readers take the newest commit.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,49 +56,56 @@ class BatchStore:
         self.initial = dict(initial or {})
         self.table_schemas = dict(table_schemas or {})
         self.append_only = set(append_only or ())
+        self._written: dict[tuple[int, str], str] = {}
+
+    COMMIT_SCHEMA = "batch long, name string, folder string, at long"
 
-    def _commits(self) -> DataFrame | None:
+    def committed(self, before: int | None = None) -> dict[str, str]:
+        """Folder of the newest committed version of every table, among batches before ``before``."""
         try:
-            return self.spark.read.schema("batch long, tables array<string>").parquet(f"{self.root}/_commits")
+            commits = self.spark.read.schema(self.COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
         except AnalysisException:
-            return None
-
-    def committed(self, before: int | None = None) -> dict[str, int]:
-        """Newest committed version of every table, among batches before ``before``."""
-        commits = self._commits()
-        if commits is None:
             return {}
         if before is not None:
             commits = commits.filter(F.col("batch") < F.lit(before))
-        rows = commits.select("batch", F.explode("tables").alias("name")).groupBy("name").agg(
-            F.max("batch").alias("batch")).collect()
-        return {r["name"]: int(r["batch"]) for r in rows}
+        rows = commits.groupBy("name").agg(
+            F.max_by("folder", F.struct("batch", "at")).alias("folder")).collect()
+        return {r["name"]: r["folder"] for r in rows}
 
-    def read(self, name: str, versions: dict[str, int]) -> DataFrame:
+    def read(self, name: str, versions: dict[str, str]) -> DataFrame:
         """The table as of ``versions`` (from :meth:`committed`), else its initial content."""
         if name in self.append_only:
             return read_or_empty(self.spark, f"{self.root}/{name}", self.table_schemas[name])
         if name in versions:
-            reader = self.spark.read
-            if name in self.table_schemas:
-                reader = reader.schema(self.table_schemas[name])
-            return reader.parquet(f"{self.root}/{name}/v={versions[name]}")
+            return self.read_folder(name, versions[name])
         if name in self.initial:
             return self.initial[name]
         return self.spark.createDataFrame([], self.table_schemas[name])
 
-    def write(self, name: str, frame: DataFrame, batch: int) -> None:
-        """Write ``name`` for ``batch``; a replay of the batch overwrites its own version only."""
-        frame.write.mode("overwrite").parquet(f"{self.root}/{name}/v={batch}")
+    def read_folder(self, name: str, folder: str) -> DataFrame:
+        """One written version of ``name``."""
+        reader = self.spark.read
+        if name in self.table_schemas:
+            reader = reader.schema(self.table_schemas[name])
+        return reader.parquet(folder)
+
+    def write(self, name: str, frame: DataFrame, batch: int) -> str:
+        """Write ``name`` for ``batch`` to a new folder (one per attempt) and return it."""
+        folder = f"{self.root}/{name}/v={batch}-{uuid.uuid4().hex}"
+        frame.write.mode("errorifexists").parquet(folder)
+        self._written[(batch, name)] = folder
+        return folder
 
     def add_new(self, name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
         """Append the rows of ``rows`` whose ``keys`` the append-only table lacks; return the table."""
         return append_new(self.spark, f"{self.root}/{name}", rows, keys, self.table_schemas[name])
 
     def commit(self, batch: int, tables: list[str]) -> None:
-        """Mark ``tables`` written by ``batch`` as current."""
-        row = self.spark.createDataFrame([(batch, tables)], "batch long, tables array<string>")
-        row.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        """Mark the versions of ``tables`` that ``batch`` wrote as current."""
+        at = time.time_ns()
+        rows = [(batch, name, self._written[(batch, name)], at) for name in tables]
+        self.spark.createDataFrame(rows, self.COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/_commits")
 
     def current(self, name: str) -> DataFrame:
         """The newest committed version of ``name``."""

@@ -94,14 +94,12 @@ def sync_batch(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
     users_rows, log, works_rows = (_part(batch, e) for e in EXPORTS)
 
     def put(name: str, frame: DataFrame) -> DataFrame:
-        store.write(name, frame.select(*STATE_SCHEMAS[name].fieldNames()), batch_id)
-        return store.read(name, {name: batch_id})
+        return store.read_folder(name, store.write(name, frame.select(*STATE_SCHEMAS[name].fieldNames()), batch_id))
 
     put("users", merge_latest(store.read("users", base), latest_user_rows(normalize_users(users_rows)),
                               ["user_id"], USER_ATTRIBUTES, ["source_row"]))
     # The batch's log rows are read once, into their digest (one row per course, class and activity).
-    store.write("log_digest", log_digest(log), batch_id)
-    digest = store.spark.read.parquet(f"{store.root}/log_digest/v={batch_id}")
+    digest = store.spark.read.parquet(store.write("log_digest", log_digest(log), batch_id))
     put("courses", merge_latest(store.read("courses", base), course_names_from_digest(digest, with_order=True),
                                 ["course_id"], ["course_name"], ["name_ms", "course_name"]))
     put("activities", merge_latest(store.read("activities", base),
@@ -122,14 +120,12 @@ def sync_batch(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
              .withColumn("applied", F.lit(False)).withColumn("reason", F.lit(None).cast("string")))
     candidates = merge_latest(stored, fresh, WORK_KEY, ["source_row", "attachment", "submit_time", "applied",
                                                         "reason"], order)
-    store.write("work_merge", candidates, batch_id)
-    candidates = store.spark.read.parquet(f"{store.root}/work_merge/v={batch_id}")
+    candidates = store.spark.read.parquet(store.write("work_merge", candidates, batch_id))
     pending = candidates.filter(~F.col("applied"))
     checked = check_submissions(pending.select(*schemas.WORKS_EXPORT.fieldNames()),
                                 Evidence(enrolled, class_courses, course_activities))
     # Written once and read back: both the works merge and the candidate update use it.
-    store.write("work_checks", checked, batch_id)
-    checked = store.spark.read.parquet(f"{store.root}/work_checks/v={batch_id}")
+    checked = store.spark.read.parquet(store.write("work_checks", checked, batch_id))
     valid = checked.filter(F.col("reason").isNull())
     put("student_works", works_merge(valid, store.read("student_works", base)).drop("action"))
     outcome = checked.select(*WORK_KEY, F.col("reason").alias("_reason"))

@@ -83,13 +83,15 @@ def test_learner_features_stream_equals_batch(spark, work):
     assert_same_rows(got, expected)
 
 
-def test_batch_store_replay_rewrites_only_its_version(spark, work):
+def test_batch_store_replay_writes_a_new_attempt_and_overwrites_nothing(spark, work):
     store = BatchStore(spark, work, table_schemas={"t": "x long"})
-    for batch in (0, 1, 1):
-        store.write("t", spark.createDataFrame([(batch,)], "x long"), batch)
+    folders = []
+    for batch, value in ((0, 0), (1, 1), (1, 11)):
+        folders.append(store.write("t", spark.createDataFrame([(value,)], "x long"), batch))
         store.commit(batch, ["t"])
-    assert store.committed(before=1) == {"t": 0}
-    assert [r.x for r in store.current("t").collect()] == [1]
+    assert store.committed(before=1) == {"t": folders[0]}
+    assert [r.x for r in store.current("t").collect()] == [11]
+    assert [r.x for r in store.read_folder("t", folders[1]).collect()] == [1]
 
 
 def test_incremental_sync_accepts_a_work_once_its_enrolment_arrives(spark, work):
