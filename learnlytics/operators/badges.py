@@ -111,9 +111,12 @@ def unit_badges(passed: DataFrame, tiers: int = UNIT_TIERS) -> DataFrame:
 
 def award_badges(log: DataFrame, video_lengths: DataFrame, syllabus: DataFrame, wrap_level_zero: bool = False,
                  population: str = "video", weights: Weights = Weights(),
-                 gaps: tuple[float, ...] = LEVEL_GAPS) -> DataFrame:
+                 gaps: tuple[float, ...] = LEVEL_GAPS, catalog: DataFrame | None = None) -> DataFrame:
     """Every earned badge as ``(learner, track, tier)``, for all learners at once.
 
+    With ``catalog`` (see :func:`badge_catalog`), each badge also carries its
+    display name.
+
     The log is scanned once: its per-(learner, activity) totals are written
     to the session's checkpoint folder (which also cuts the lineage, so a
     lost executor does not recompute the scan) and feed both the features
@@ -124,7 +127,8 @@ def award_badges(log: DataFrame, video_lengths: DataFrame, syllabus: DataFrame,
     features = features_from_totals(totals, population)
     levels = level_badges(learner_levels(features, weights, gaps), wrap_level_zero)
     units = unit_badges(units_passed(totals, syllabus, features))
-    return levels.unionByName(units)
+    earned = levels.unionByName(units)
+    return earned if catalog is None else with_badge_names(earned, catalog)
 
 
 def class_badge_counts(badges: DataFrame) -> DataFrame:

@@ -61,6 +61,8 @@ def test_worked_learner_points_levels_and_badges(one_learner):
     earned = sorted((r.track, r.tier) for r in badges.award_badges(log, lengths, syllabus).collect())
     assert earned == [("persistence", 1), ("social", 1), ("units", 1)]
     assert badges.award_badges(log, lengths, syllabus, wrap_level_zero=True).count() == 21
+    named = badges.award_badges(log, lengths, syllabus, catalog=badges.badge_catalog(log.sparkSession)).collect()
+    assert sorted(r.badge for r in named) == ["Persistence I", "Social I", "Unit 0 complete"]
 
 
 def test_level_badge_counts(spark):
