@@ -79,10 +79,12 @@ def unit_progress(visits: DataFrame, syllabus: DataFrame, learners: DataFrame |
     listed = syllabus.select("course_id", "unit", "activity_id").distinct()
     sizes = listed.groupBy("course_id", "unit").agg(F.count(F.lit(1)).alias("unit_size"))
     visited = visits.select(*LEARNER, "activity_id").distinct()
-    if learners is not None:
-        visited = visited.join(learners.select(*LEARNER), LEARNER, "left_semi")
     hits = (visited.join(listed, ["course_id", "activity_id"])
             .groupBy(*LEARNER, "unit").agg(F.count(F.lit(1)).alias("hits")))
+    if learners is not None:
+        # Restricting the (learner, unit) rows rather than the visited pairs: same
+        # result, and the semi join meets far fewer rows.
+        hits = hits.join(learners.select(*LEARNER), LEARNER, "left_semi")
     return hits.join(sizes, ["course_id", "unit"])
 
 
