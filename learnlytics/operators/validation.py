@@ -28,6 +28,7 @@ from ..functions.columns import is_not_value
 from .clean import ACTIVITY_NAME_PLACEHOLDER
 from .names import extract_enrollment
 
+# Reasons a work fails validation, in the order the checks run.
 REASONS = ["unknown_class", "not_enrolled", "activity_not_in_course"]
 
 
@@ -73,9 +74,10 @@ def check_submissions(works: DataFrame, evidence: Evidence) -> DataFrame:
     checked = (works.join(known_classes, "class_id", "left")
                .join(enrolled, ["class_id", "user_id"], "left")
                .join(pairs_ok, ["class_id", "activity_id"], "left"))
-    reason = (F.when(F.col("_class_ok").isNull(), "unknown_class")
-              .when(F.col("_enrolled").isNull(), "not_enrolled")
-              .when(F.col("_activity_ok").isNull(), "activity_not_in_course"))
+    unknown_class, not_enrolled, activity_not_in_course = REASONS
+    reason = (F.when(F.col("_class_ok").isNull(), unknown_class)
+              .when(F.col("_enrolled").isNull(), not_enrolled)
+              .when(F.col("_activity_ok").isNull(), activity_not_in_course))
     return checked.select(*works.columns, reason.alias("reason"))
 
 

@@ -42,8 +42,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WORKS_HEADERS = {"用户id": "user_id", "班级id": "class_id", "学习活动id": "activity_id",
                  "上传附件": "attachment", "最后提交时间": "submit_time"}
 ROSTER_HEADERS = {"学号/工号": "student_no", "姓名": "name"}
-# The users export is read by position: id, then the six attributes.
-USERS_BY_POSITION = ["user_id", "user_name", "phone", "ssid", "real_name", "email", "registered_at"]
+# The users export has no usable headers: read it with ``headers=None`` (by position).
 
 
 def _column_index(reference: str) -> int:

@@ -66,3 +66,25 @@ def test_new_table_write_and_append(spark, sf001):
     assert written.count() == roles.count()
     append_rows(roles.limit(3), f"{folder}/roles")
     assert read_table(spark, f"{folder}/roles", schemas.USER_ROLES).count() == roles.count() + 3
+
+
+def test_roster_workbook_with_class_column_filled_later(spark):
+    folder = tempfile.mkdtemp(prefix="learnlytics-xlsx-")
+    # Made-up roster for the test.
+    write_workbook(os.path.join(folder, "roster.xlsx"), ["姓名", "学号/工号", "备注"],
+                   [["王小明", "2024001", "x"], ["Ann Lee ", "007", None], [None, "2024003", None]])
+    rows = workbooks.read_workbooks(spark, folder, schemas.ROSTER, workbooks.ROSTER_HEADERS).collect()
+    assert sorted((r.source_row, r.student_no, r.name, r.class_id) for r in rows) == [
+        (1, "2024001", "王小明", None), (2, "007", "Ann Lee ", None), (3, "2024003", None, None)]
+
+
+def test_gbk_visit_log(spark):
+    folder = tempfile.mkdtemp(prefix="learnlytics-csv-")
+    header = ",".join(csv_export.ACCESS_LOG_HEADERS)
+    line = "1000116,5001,数据分析,7000002,班1,5001009,第3单元 视频,video,1708303736248,1346"
+    with open(os.path.join(folder, "log.csv"), "wb") as out:
+        out.write(f"{header}\n{line}\n".encode("gbk"))
+    row = csv_export.read_csv_export(spark, folder, schemas.ACCESS_LOG, csv_export.ACCESS_LOG_HEADERS,
+                                     encoding="GBK").collect()[0]
+    assert (row.source_row, row.user_id, row.course_name, row.activity_name, row.enter_ms, row.duration_s) == (
+        1, 1000116, "数据分析", "第3单元 视频", 1708303736248, 1346)
