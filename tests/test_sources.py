@@ -88,3 +88,14 @@ def test_gbk_visit_log(spark):
                                      encoding="GBK").collect()[0]
     assert (row.source_row, row.user_id, row.course_name, row.activity_name, row.enter_ms, row.duration_s) == (
         1, 1000116, "数据分析", "第3单元 视频", 1708303736248, 1346)
+
+
+def test_command_line_runs_a_job(spark, sf001, capsys):
+    from learnlytics.__main__ import available_jobs, main
+
+    assert "award_badges" in available_jobs() and "sync_all" in available_jobs()
+    assert main(["--list"]) == 0 and "student_work_report" in capsys.readouterr().out
+    out = os.path.join(tempfile.mkdtemp(prefix="learnlytics-cli-"), "completions")
+    assert main(["student_completions", sf001, out]) == 0
+    assert spark.read.parquet(out).count() == TableFolder(spark, sf001).student_works.select(
+        "class_id", "user_id").distinct().count()
