@@ -70,29 +70,43 @@ def unit_activities(syllabus: DataFrame) -> DataFrame:
             .select("course_id", "unit", "activity_ids", F.size("activity_ids").cast("long").alias("unit_size")))
 
 
+def population_of(visits: DataFrame, population: str = "video") -> DataFrame:
+    """Distinct learners of cleaned visits: with a video visit, or (``'all'``) with any visit."""
+    if population == "video":
+        visits = visits.filter(F.col("activity_type") == F.lit("video"))
+    elif population != "all":
+        raise ValueError(f"population must be 'video' or 'all', not {population!r}")
+    return visits.select(*LEARNER).distinct()
+
+
 def unit_progress(visits: DataFrame, syllabus: DataFrame, learners: DataFrame | None = None) -> DataFrame:
     """Per (learner, unit) the learner touched: distinct unit activities visited and the unit size.
 
-    ``visits`` are cleaned visits; ``learners`` optionally restricts the
-    result to a population (a semi join on the learner key).
+    ``visits`` are cleaned visits; ``learners``
+    optionally restricts the result to a population (a semi join on the
+    learner key).
     """
     listed = syllabus.select("course_id", "unit", "activity_id").distinct()
     sizes = listed.groupBy("course_id", "unit").agg(F.count(F.lit(1)).alias("unit_size"))
     visited = visits.select(*LEARNER, "activity_id").distinct()
     hits = (visited.join(listed, ["course_id", "activity_id"])
             .groupBy(*LEARNER, "unit").agg(F.count(F.lit(1)).alias("hits")))
+    progress = hits.join(sizes, ["course_id", "unit"])
     if learners is not None:
-        # Restricting the (learner, unit) rows rather than the visited pairs: same
-        # result, and the semi join meets far fewer rows.
-        hits = hits.join(learners.select(*LEARNER), LEARNER, "left_semi")
-    return hits.join(sizes, ["course_id", "unit"])
+        progress = progress.join(learners.select(*LEARNER), LEARNER, "left_semi")
+    return progress
 
 
 def units_passed(visits: DataFrame, syllabus: DataFrame, learners: DataFrame | None = None) -> DataFrame:
-    """(learner, unit) for every unit whose activities the learner all visited."""
-    return (unit_progress(visits, syllabus, learners)
-            .filter(F.col("hits") == F.col("unit_size"))
-            .select(*LEARNER, "unit"))
+    """(learner, unit) for every unit whose activities the learner all visited.
+
+    The population restriction is applied to the passed units only, the
+    smallest set on the way, so its join shuffles the fewest rows.
+    """
+    passed = unit_progress(visits, syllabus).filter(F.col("hits") == F.col("unit_size")).select(*LEARNER, "unit")
+    if learners is not None:
+        passed = passed.join(learners.select(*LEARNER), LEARNER, "left_semi")
+    return passed
 
 
 def unit_pass_rates(visits: DataFrame, syllabus: DataFrame, learners: DataFrame | None = None) -> DataFrame:

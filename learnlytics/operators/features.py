@@ -115,15 +115,6 @@ def learner_features(log: DataFrame, video_lengths: DataFrame, population: str =
     return features_from_totals(activity_totals(with_video_lengths(visits, video_lengths), ratio), population)
 
 
-def learners_of(visits: DataFrame, population: str = "video") -> DataFrame:
-    """Distinct learners of cleaned visits: with a video visit, or (``'all'``) with any."""
-    if population == "video":
-        visits = visits.filter(_is(VIDEO))
-    elif population != "all":
-        raise ValueError(f"population must be 'video' or 'all', not {population!r}")
-    return visits.select(*LEARNER).distinct()
-
-
 def video_totals(visits: DataFrame) -> DataFrame:
     """``video_seconds`` and ``video_views`` per learner with a video visit."""
     return (visits.filter(_is(VIDEO)).groupBy(*LEARNER)

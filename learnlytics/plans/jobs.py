@@ -246,14 +246,14 @@ def units_passed(spark, data_dir, population="video"):
     """Syllabus units each scored learner has passed (every activity visited)."""
     t = _t(spark, data_dir)
     visits = _clean.clean_visits(t.access_log)
-    return _badges.units_passed(visits, t.syllabus, _features.learners_of(visits, population))
+    return _badges.units_passed(visits, t.syllabus, _badges.population_of(visits, population))
 
 
 def unit_pass_rates(spark, data_dir, population="video"):
     """Per course and unit: scored learners who started it, who passed it, and the pass rate."""
     t = _t(spark, data_dir)
     visits = _clean.clean_visits(t.access_log)
-    return _badges.unit_pass_rates(visits, t.syllabus, _features.learners_of(visits, population))
+    return _badges.unit_pass_rates(visits, t.syllabus, _badges.population_of(visits, population))
 
 
 def unit_badges(spark, data_dir):
