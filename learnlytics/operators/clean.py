@@ -48,12 +48,19 @@ def export_window(log: DataFrame, start: str | None = None, end: str | None = No
     """Visits with ``start <= enter_ms < end``, the dates ``yyyy-M-d`` at UTC midnight.
 
     The range applies only when both ends are given, as the export request does.
-    The bounds are literals, so the filter reaches the Parquet scan.
+    The bounds are literals, so the filter reaches the Parquet scan; a log
+    written by date (``visit_date``, see
+    :func:`~learnlytics.sources.tables.write_log_by_date`) is also pruned to
+    the folders of those dates.
     """
     if start is None or end is None:
         return log
     lo, hi = date_to_epoch_ms(start), date_to_epoch_ms(end)
-    return log.filter((F.col("enter_ms") >= F.lit(lo)) & (F.col("enter_ms") < F.lit(hi)))
+    condition = (F.col("enter_ms") >= F.lit(lo)) & (F.col("enter_ms") < F.lit(hi))
+    if "visit_date" in log.columns:
+        first, after = (F.to_date(F.lit(d), "yyyy-M-d") for d in (start.strip(), end.strip()))
+        condition = condition & (F.col("visit_date") >= first) & (F.col("visit_date") < after)
+    return log.filter(condition)
 
 
 def fill_counts(frame: DataFrame, columns: list[str]) -> DataFrame:

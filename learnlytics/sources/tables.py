@@ -9,9 +9,11 @@ read: a sync writes every new table to a fresh folder and reads it back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from .. import schemas
+from ..functions.time import EPOCH_NTZ
 
 
 def table_path(root: str, name: str) -> str:
@@ -62,6 +64,16 @@ def append_rows(rows: DataFrame, location: str, fmt: str = "parquet", options: d
         writer.format(fmt).save(location)
 
 
+def write_log_by_date(log: DataFrame, location: str) -> None:
+    """Write a visit log partitioned by ``visit_date``, the UTC date of ``enter_ms``.
+
+    Date filters on the log (such as the export window) then prune whole
+    date folders instead of scanning every file.
+    """
+    visit_date = F.to_date(F.timestamp_add("MILLISECOND", F.col("enter_ms"), F.expr(EPOCH_NTZ)))
+    log.withColumn("visit_date", visit_date).write.mode("errorifexists").partitionBy("visit_date").parquet(location)
+
+
 def write_new_table(rows: DataFrame, location: str, schema: StructType | None = None) -> DataFrame:
     """Write rows to a location that must not exist yet and read them back.
 

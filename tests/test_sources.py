@@ -99,3 +99,18 @@ def test_command_line_runs_a_job(spark, sf001, capsys):
     assert main(["student_completions", sf001, out]) == 0
     assert spark.read.parquet(out).count() == TableFolder(spark, sf001).student_works.select(
         "class_id", "user_id").distinct().count()
+
+
+def test_log_written_by_date_prunes_the_export_window(spark, sf001):
+    from learnlytics.operators import clean
+    from learnlytics.sources.tables import write_log_by_date
+
+    log = TableFolder(spark, sf001).access_log
+    folder = os.path.join(tempfile.mkdtemp(prefix="learnlytics-bydate-"), "access_log")
+    write_log_by_date(log, folder)
+    by_date = spark.read.parquet(folder)
+    window = clean.export_window(by_date, "2024-9-1", "2024-10-01")
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(visit_date" in plan
+    expected = clean.export_window(log, "2024-9-1", "2024-10-01")
+    assert sorted(r.source_row for r in window.collect()) == sorted(r.source_row for r in expected.collect())
