@@ -17,7 +17,6 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -57,20 +56,32 @@ class BatchStore:
         self.table_schemas = dict(table_schemas or {})
         self.append_only = set(append_only or ())
         self._written: dict[tuple[int, str], str] = {}
+        self._commits: list[tuple[int, str, str, int]] | None = None
 
     COMMIT_SCHEMA = "batch long, name string, folder string, at long"
 
+    def _commit_rows(self) -> list[tuple[int, str, str, int]]:
+        """Every (batch, table, folder, time) commit; read from storage once, then kept current."""
+        if self._commits is None:
+            try:
+                frame = self.spark.read.schema(self.COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
+                self._commits = [(r["batch"], r["name"], r["folder"], r["at"]) for r in frame.collect()]
+            except AnalysisException:
+                self._commits = []
+        return self._commits
+
     def committed(self, before: int | None = None) -> dict[str, str]:
-        """Folder of the newest committed version of every table, among batches before ``before``."""
-        try:
-            commits = self.spark.read.schema(self.COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-        except AnalysisException:
-            return {}
-        if before is not None:
-            commits = commits.filter(F.col("batch") < F.lit(before))
-        rows = commits.groupBy("name").agg(
-            F.max_by("folder", F.struct("batch", "at")).alias("folder")).collect()
-        return {r["name"]: r["folder"] for r in rows}
+        """Folder of the newest committed version of every table, among batches before ``before``.
+
+        The commit log holds one small row per table and batch; it is read
+        once per store object and then extended by :meth:`commit`, so a
+        micro-batch does not rescan it.
+        """
+        latest: dict[str, tuple[int, int, str]] = {}
+        for batch, name, folder, at in self._commit_rows():
+            if (before is None or batch < before) and (name not in latest or (batch, at) > latest[name][:2]):
+                latest[name] = (batch, at, folder)
+        return {name: folder for name, (_, _, folder) in latest.items()}
 
     def read(self, name: str, versions: dict[str, str]) -> DataFrame:
         """The table as of ``versions`` (from :meth:`committed`), else its initial content."""
@@ -106,6 +117,7 @@ class BatchStore:
         rows = [(batch, name, self._written[(batch, name)], at) for name in tables]
         self.spark.createDataFrame(rows, self.COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_commits")
+        self._commit_rows().extend(rows)
 
     def current(self, name: str) -> DataFrame:
         """The newest committed version of ``name``."""
