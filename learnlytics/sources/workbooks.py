@@ -23,6 +23,7 @@ from xml.etree import ElementTree
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from .typed import cast_to_schema
@@ -163,3 +164,14 @@ def read_workbooks(spark: SparkSession, path: str, schema: StructType,
     text = files.mapInPandas(_parser(columns, headers, time_columns), text_schema)
     return cast_to_schema(text, schema, extra=["source_file"] + ([] if "source_row" in schema.fieldNames()
                                                                    else ["source_row"]))
+
+
+def class_id_from_file(rows: DataFrame, pattern: str = r"(\d+)[^/]*$") -> DataFrame:
+    """Fill ``class_id`` from the number in each row's file name (rosters come one file per class).
+
+    ``pattern``'s first group is taken from ``source_file``; a stated
+    ``class_id`` is kept, and a file name without a number leaves it NULL.
+    """
+    number = F.regexp_extract(F.col("source_file"), pattern, 1)
+    found = F.when(number != F.lit(""), number.cast("long"))
+    return rows.withColumn("class_id", F.coalesce(F.col("class_id"), found))

@@ -76,6 +76,11 @@ def test_roster_workbook_with_class_column_filled_later(spark):
     rows = workbooks.read_workbooks(spark, folder, schemas.ROSTER, workbooks.ROSTER_HEADERS).collect()
     assert sorted((r.source_row, r.student_no, r.name, r.class_id) for r in rows) == [
         (1, "2024001", "王小明", None), (2, "007", "Ann Lee ", None), (3, "2024003", None, None)]
+    write_workbook(os.path.join(folder, "class_7000002.xlsx"), ["姓名", "学号/工号"], [["Bo", "9"]])
+    filled = workbooks.class_id_from_file(
+        workbooks.read_workbooks(spark, folder, schemas.ROSTER, workbooks.ROSTER_HEADERS)).collect()
+    assert sorted((r.name, r.class_id) for r in filled if r.name in ("Bo", "王小明")) == [
+        ("Bo", 7000002), ("王小明", None)]
 
 
 def test_gbk_visit_log(spark):
