@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
+import statistics
+from datetime import date, datetime
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from learnlytics import schemas
-from learnlytics.operators import badges, merge, names, ranking
+from learnlytics.operators import badges, density, merge, names, ranking, reports, scoring
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 values = st.sampled_from([None, "a", "b", ""])
@@ -77,3 +81,47 @@ def test_units_passed_matches_model(spark, visited, units):
     want = {(u, unit) for u in {u for u, _ in visited} for unit, acts in units.items()
             if acts <= {a for v, a in visited if v == u}}
     assert got == want
+
+
+@SETTINGS
+@given(counts=st.lists(st.integers(0, 12), min_size=1, max_size=12))
+def test_density_matches_direct_evaluation(spark, counts):
+    frame = spark.createDataFrame([(1, u, c) for u, c in enumerate(counts)],
+                                  "class_id long, user_id long, completed long")
+    got = {r.grid_i: (r.x, r.density) for r in density.completion_density(frame).collect()}
+    n = len(counts)
+    if n < 2 or statistics.stdev(counts) == 0:
+        assert got == {}
+        return
+    h = statistics.stdev(counts) * n ** -0.2
+    lo, hi = min(counts), max(counts)
+    for i in range(200):
+        x = (lo - 3 * h) + i * (hi - lo + 6 * h) / 199
+        d = sum(math.exp(-((x - c) / h) ** 2 / 2) for c in counts) / (n * h * math.sqrt(2 * math.pi))
+        assert math.isclose(got[i][0], x, rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(got[i][1], d, rel_tol=1e-9, abs_tol=1e-12)
+
+
+@SETTINGS
+@given(days=st.lists(st.dates(min_value=date(2019, 12, 20), max_value=date(2026, 1, 10)), min_size=1, max_size=20))
+def test_iso_weeks_match_python(spark, days):
+    works = spark.createDataFrame([(1, 1, i, None, None, datetime(d.year, d.month, d.day, 12), None, None)
+                                   for i, d in enumerate(days)], schemas.STUDENT_WORKS)
+    got = {(r.iso_year, r.iso_week): r.submissions for r in reports.weekly_attendance(works).collect()}
+    want = {}
+    for d in days:
+        year, week, _ = d.isocalendar()
+        want[(year, week)] = want.get((year, week), 0) + 1
+    assert got == want
+
+
+@SETTINGS
+@given(seconds=st.integers(0, 100_000), rewatched=st.integers(0, 30), high=st.integers(0, 30))
+def test_engagement_points_match_float_arithmetic(spark, seconds, rewatched, high):
+    features = spark.createDataFrame([(1, 1, 1, seconds, rewatched, high)],
+                                     "course_id long, class_id long, user_id long, video_seconds long, "
+                                     "rewatched_videos long, high_watch_views long")
+    row = scoring.engagement_points(features).collect()[0]
+    a, b, c = seconds / 60 / 10, 2.0 * rewatched, 1.0 * high
+    assert (row.engagement_points, row.time_part, row.rewatch_part, row.watch_part) == (
+        math.floor(a + b + c), math.floor(a), math.floor(b), math.floor(c))
