@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from learnlytics import schemas
-from learnlytics.operators import badges, density, merge, names, ranking, reports, scoring
+from learnlytics.operators import badges, density, merge, names, ranking, reports, scoring, validation
+from learnlytics.plans import sync
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 values = st.sampled_from([None, "a", "b", ""])
@@ -125,3 +126,53 @@ def test_engagement_points_match_float_arithmetic(spark, seconds, rewatched, hig
     a, b, c = seconds / 60 / 10, 2.0 * rewatched, 1.0 * high
     assert (row.engagement_points, row.time_part, row.rewatch_part, row.watch_part) == (
         math.floor(a + b + c), math.floor(a), math.floor(b), math.floor(c))
+
+
+@SETTINGS
+@given(visits=st.lists(st.tuples(st.integers(1, 2), st.integers(1, 3), st.integers(1, 3), st.integers(1, 4),
+                                 st.sampled_from(["Act", "[object Object]", None])), max_size=12),
+       works=st.lists(st.tuples(st.integers(1, 3), st.integers(1, 4), st.integers(1, 4)), max_size=12))
+def test_validation_reasons_match_model(spark, visits, works):
+    log = spark.createDataFrame([(i, u, c, "C", k, "K", a, name, "page", 1, 9)
+                                 for i, (c, k, u, a, name) in enumerate(visits)], schemas.ACCESS_LOG)
+    export = spark.createDataFrame([(i, u, k, a, None, None) for i, (u, k, a) in enumerate(works)],
+                                   schemas.WORKS_EXPORT)
+    got = {r.source_row: r.reason for r in validation.check_submissions(
+        export, validation.evidence_from_log(log)).collect()}
+    want = {}
+    for i, (u, k, a) in enumerate(works):
+        courses = {c for c, kk, _, _, _ in visits if kk == k}
+        if not courses:
+            want[i] = "unknown_class"
+        elif not any(kk == k and uu == u for _, kk, uu, _, _ in visits):
+            want[i] = "not_enrolled"
+        elif not any(c in courses and aa == a and name != "[object Object]" for c, _, _, aa, name in visits):
+            want[i] = "activity_not_in_course"
+        else:
+            want[i] = None
+    assert got == want
+
+
+@SETTINGS
+@given(stored=st.dictionaries(st.integers(1, 5), st.tuples(values, values), max_size=5),
+       export=st.lists(st.tuples(st.integers(1, 5), st.sampled_from([None, "n1", "n2"]), values), max_size=8))
+def test_users_merge_matches_model(spark, stored, export):
+    users = spark.createDataFrame([(k, f"u{k}", p, None, None, e, None) for k, (p, e) in stored.items()],
+                                  schemas.USERS)
+    rows = spark.createDataFrame([(i, k, name, p, None, None, None, None) for i, (k, name, p) in enumerate(export)],
+                                 schemas.USERS_EXPORT)
+    got = {r.user_id: (r.user_name, r.phone, r.email, r.action) for r in sync.users_merge(rows, users).collect()}
+    latest = {}
+    for i, (k, name, p) in enumerate(export):
+        if name is not None:
+            latest[k] = (name, p)
+    want = {}
+    for k in set(stored) | set(latest):
+        old = (f"u{k}", stored[k][0], stored[k][1]) if k in stored else None
+        if k not in latest:
+            want[k] = (*old, "kept")
+        else:
+            new = (latest[k][0], latest[k][1], None)
+            action = "inserted" if old is None else ("unchanged" if new == old else "updated")
+            want[k] = (*new, action) if action != "unchanged" else (*old, action)
+    assert got == want
