@@ -206,7 +206,7 @@ def video_engagement(visits: DataFrame, video_lengths: DataFrame, ratio: float =
         F.count(F.lit(1)).alias("viewers"),
         F.sum("v").cast("long").alias("views"),
         F.sum("h").cast("long").alias("high_watch_views"),
-        (F.sum("r") / F.sum("rn")).alias("mean_watch_ratio"))
+        F.try_divide(F.sum("r"), F.sum("rn").cast("double")).alias("mean_watch_ratio"))
     return per_video
 
 
