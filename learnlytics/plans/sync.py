@@ -14,8 +14,11 @@ enrollment     distinct (class, user) of the log      none (insert only)
 student_works  latest valid submission per work key   attachment, submit_time
 =============  =====================================  ========================
 
-A run writes every new table to its own output folder and never replaces a
-table it reads.  Per-action counts are gathered with ``observe`` while the
+:func:`sync_all` takes the course, activity and class candidates and the
+validation evidence from one digest of the log (one row per course, class
+and activity), so the log is read twice per run: for the digest and for the
+enrolment pairs.  A run writes every new table to its own output folder and
+never replaces a table it reads.  Per-action counts are gathered with ``observe`` while the
 table is written, so each merge is computed exactly once.  Works are
 validated against the enrolment, classes and activities as updated by the
 same run; invalid works are written to a quarantine table with a reason.
