@@ -13,6 +13,9 @@ Subpackages:
 * ``operators`` - cleaning, merging, reports, features, scoring and badges.
 * ``plans``     - the sync pipelines, form batches and runnable jobs.
 * ``streaming`` - the same sync and feature jobs over arriving files.
+
+From a shell: ``python -m learnlytics --list`` lists the jobs and
+``python -m learnlytics JOB DATA_DIR OUTPUT`` runs one into a new Parquet table.
 """
 
 __all__ = ["__version__"]
