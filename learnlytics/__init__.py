@@ -8,11 +8,12 @@ all learners and classes at once; a single learner is a filter on the result.
 
 Subpackages:
 
-* ``sources``   - table, CSV and workbook readers; versioned table writes.
+* ``sources``   - table, CSV and workbook readers; new-table, append and by-date writes.
 * ``functions`` - column expressions shared by several operators.
 * ``operators`` - cleaning, merging, reports, features, scoring and badges.
 * ``plans``     - the sync pipelines, form batches and runnable jobs.
-* ``streaming`` - the same sync and feature jobs over arriving files.
+* ``streaming`` - the same sync and feature jobs over arriving files, with
+  per-batch table versions.
 
 From a shell: ``python -m learnlytics --list`` lists the jobs and
 ``python -m learnlytics JOB DATA_DIR OUTPUT`` runs one into a new Parquet table.
