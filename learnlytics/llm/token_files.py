@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -32,6 +33,9 @@ from .tables import written
 
 #: Where byte-level BPE cuts a text before it merges bytes.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: The character that stands for each byte in such a vocabulary: its own if visible, else the next from 256 on.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTES = {b: b for b in _VISIBLE} | {b: 256 + i for i, b in enumerate(x for x in range(256) if x not in _VISIBLE)}
 #: A space between other white space: the only one that the tokenizer can join with what comes before it.
 INNER_SPACE = re.compile(r"\s \s")
 #: Words whose ids a worker remembers before it starts over.
@@ -52,20 +56,20 @@ class Encoder:
         import regex
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.model = Tokenizer.from_file(path).model
         self.end = np.array([end_id], "<u4").tobytes()
         self.cut = regex.compile(PIECES).findall
         self.pieces: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(got.ids, "<u4").tobytes() for got in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _ids(self, piece: str) -> bytes:
+        tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(BYTES))
+        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
 
     def _join(self, texts: list[str]) -> list[bytes]:
         cut = [self.cut(t) for t in texts]
         new = list({piece for pieces in cut for piece in pieces if piece not in self.pieces})
-        self.pieces.update(zip(new, self._ids(new)))
+        self.pieces.update(zip(new, map(self._ids, new)))
         return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in cut]
 
     def encode(self, texts: list[str]) -> list[bytes]:
