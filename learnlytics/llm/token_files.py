@@ -3,7 +3,7 @@
 A folder written by :func:`write_token_files` holds, for each range of
 doc_ids, three files of little-endian numbers:
 
-* ``NAME.ids``: the ids of all its documents on end, unsigned, 32 bits each;
+* ``NAME.ids``: the ids of all its documents on end, unsigned, 16 or 32 bits each as the index says;
 * ``NAME.offsets``: where each document begins among them, 64 bits each, and the end;
 * ``NAME.docs``: the doc_ids, 64 bits each (the smallest number stands for NULL).
 
@@ -16,17 +16,19 @@ from __future__ import annotations
 
 import os
 import re
-import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ..session import new_work_dir
 from .tables import written
@@ -43,45 +45,61 @@ REMEMBERED = 1_000_000
 NO_ID = -(2**63)
 
 
+class _Pieces(dict):
+    """Ids of pieces of text that the vocabulary's model turned into tokens before, as bytes."""
+
+    def __init__(self, model, kind: str):
+        self.model, self.kind = model, kind
+
+    def ids(self, piece: str) -> bytes:
+        tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(BYTES))
+        return array(self.kind, [t.id for t in tokens]).tobytes()
+
+    def __missing__(self, piece: str) -> bytes:
+        self[piece] = ids = self.ids(piece)
+        return ids
+
+
+class _Words(dict):
+    """Ids of words with the space before them; a word of letters alone is one piece."""
+
+    def __init__(self, pieces: _Pieces):
+        self.pieces, self.cut = pieces, regex.compile(PIECES).findall
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isalpha():
+            ids = self.pieces.ids(" " + word)
+        else:
+            ids = b"".join([self[p[1:]] if p[0] == " " and p[1:].isalpha() else self.pieces[p] for p in self.cut(" " + word)])
+        self[word] = ids
+        return ids
+
+
 class Encoder:
     """A byte-level BPE tokenizer that encodes each distinct word once.
 
     Byte-level BPE first cuts a text into pieces, never merges bytes across
     them, and starts a piece at every space but those within white space.  So
     a text may be cut before its spaces, and words keep their ids everywhere.
-    New words are cut into their pieces, of which most are known already.
+    Ids take 16 bits if the vocabulary allows it, else 32.
     """
 
     def __init__(self, path: str, end_id: int):
-        import regex
-        from tokenizers import Tokenizer
-
-        self.model = Tokenizer.from_file(path).model
-        self.end = np.array([end_id], "<u4").tobytes()
-        self.cut = regex.compile(PIECES).findall
-        self.pieces: dict[str, bytes] = {}
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, piece: str) -> bytes:
-        tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(BYTES))
-        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
-
-    def _join(self, texts: list[str]) -> list[bytes]:
-        cut = [self.cut(t) for t in texts]
-        new = list({piece for pieces in cut for piece in pieces if piece not in self.pieces})
-        self.pieces.update(zip(new, map(self._ids, new)))
-        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in cut]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text and the end id, as bytes."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        tokenizer = Tokenizer.from_file(path)
+        self.width = 2 if max(tokenizer.get_vocab_size(), end_id + 1) <= 2**16 else 4
+        kind = "H" if self.width == 2 else "I"
+        self.end = array(kind, [end_id]).tobytes()
+        self.pieces = _Pieces(tokenizer.model, kind)
+        self.words = _Words(self.pieces)
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text and the end id."""
+        if len(self.words) + len(self.pieces) > REMEMBERED:
+            self.words.clear()
             self.pieces.clear()
-        cut = [[t] if INNER_SPACE.search(t) else t.split(" ") for t in texts]
-        new = list({word for words in cut for word in words[1:] if word not in self.known})
-        self.known.update(zip(new, self._join([" " + word for word in new])))
-        first = self._join([words[0] for words in cut])
-        return [start + b"".join(map(self.known.__getitem__, words[1:])) + self.end for start, words in zip(first, cut)]
+        first, *words = [text] if INNER_SPACE.search(text) else text.split(" ")
+        start = b"".join([self.pieces[p] for p in self.words.cut(first)])
+        return start + b"".join(map(self.words.__getitem__, words)) + self.end
 
 
 _encoders: dict[tuple[str, int], Encoder] = {}
@@ -100,11 +118,10 @@ def _write(tokenizer: str, end_id: int, folder: str):
         name, docs, sizes = uuid.uuid4().hex, [], []
         with store.open_output_stream(f"{top}/{name}.ids") as out:
             for batch in batches:
-                for at in range(0, len(batch), 256):
-                    texts = batch.column(1).slice(at, 256).to_pylist()
-                    for ids in encoder.encode([t or "" for t in texts]):
-                        out.write(ids)
-                        sizes.append(len(ids) // 4)
+                for text in batch.column(1):
+                    ids = encoder.encode(text.as_py() or "")
+                    out.write(ids)
+                    sizes.append(len(ids) // encoder.width)
                 docs.append(batch.column(0).cast(pa.int64()).fill_null(NO_ID).to_numpy())
         if not sizes:
             return
@@ -114,7 +131,8 @@ def _write(tokenizer: str, end_id: int, folder: str):
                 out.write(values.astype("<i8").tobytes())
         yield pa.RecordBatch.from_arrays(
             [pa.array([name]), pa.array([int(all_docs[0])], pa.int64()), pa.array([len(sizes)], pa.int64()),
-             pa.array([int(sum(sizes))], pa.int64())], ["name", "first_doc", "n_docs", "n_tokens"])
+             pa.array([int(sum(sizes))], pa.int64()), pa.array([8 * encoder.width], pa.int32())],
+            ["name", "first_doc", "n_docs", "n_tokens", "id_bits"])
     return write
 
 
@@ -130,10 +148,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     store.create_dir(top)
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     files = written(ordered.mapInArrow(_write(tokenizer, end_id, folder),
-                                       "name string, first_doc long, n_docs long, n_tokens long"), "token-files")
+                                       "name string, first_doc long, n_docs long, n_tokens long, id_bits int"), "token-files")
     # One row per file: the bases of a file are sums over the files before it.
     before = Window.orderBy("first_doc").rowsBetween(Window.unboundedPreceding, -1)
-    index = files.select("name", "first_doc", "n_docs", "n_tokens",
+    index = files.select("name", "id_bits", "first_doc", "n_docs", "n_tokens",
                          F.coalesce(F.sum("n_docs").over(before), F.lit(0)).alias("docs_before"),
                          F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("tokens_before"))
     index.write.parquet(f"{folder}/index")
@@ -147,23 +165,23 @@ def _mapped(store: fs.FileSystem, path: str, kind: str) -> np.ndarray:
         return np.frombuffer(file.read(), kind)
 
 
-def read_documents(folder: str, name: str) -> Iterator[tuple[int | None, int, np.ndarray]]:
+def read_documents(folder: str, name: str, id_bits: int) -> Iterator[tuple[int | None, int, np.ndarray]]:
     """(doc_id, position in the file, ids) of every document of one file."""
     store, top = _store(folder)
     ids, offsets, docs = (_mapped(store, f"{top}/{name}.{end}", kind)
-                          for end, kind in (("ids", "<u4"), ("offsets", "<i8"), ("docs", "<i8")))
+                          for end, kind in (("ids", f"<u{id_bits // 8}"), ("offsets", "<i8"), ("docs", "<i8")))
     for doc, lo, hi in zip(docs.tolist(), offsets[:-1].tolist(), offsets[1:].tolist()):
         yield (None if doc == NO_ID else doc), lo, ids[lo:hi]
 
 
 def token_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) of every document, read from the files of ``folder``."""
-    index = spark.read.parquet(f"{folder}/index").select("name", "tokens_before")
+    index = spark.read.parquet(f"{folder}/index").select("name", "id_bits", "tokens_before")
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for name, base in zip(frame["name"], frame["tokens_before"]):
-                rows = [(doc, base + at, len(ids), zlib.crc32(ids)) for doc, at, ids in read_documents(folder, name)]
+            for name, bits, base in zip(frame["name"], frame["id_bits"], frame["tokens_before"]):
+                rows = [(doc, base + at, len(ids), zlib.crc32(ids.astype("<u4"))) for doc, at, ids in read_documents(folder, name, bits)]
                 yield pd.DataFrame({"doc_id": pd.array([r[0] for r in rows], "Int64"), "start": [r[1] for r in rows],
                                     "n_tokens": [r[2] for r in rows], "ids_crc32": [r[3] for r in rows]})
 
