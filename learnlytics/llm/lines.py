@@ -38,21 +38,21 @@ def keep_bitmaps(docs: DataFrame, least_chars: int = LEAST_CHARS, least_docs: in
     characters in at least ``least_docs`` documents stay only in the largest doc_id that holds them.
     """
     line = F.translate(F.trim(F.col("line"), F.lit(WHITE)), _UPPER, _LOWER)
-    long_lines = (docs.select("doc_id", row_key().alias("row_key"), F.posexplode(text_lines()).alias("at", "line"))
+    long_lines = (docs.select("doc_id", row_key().alias("row_key"), text_lines().alias("lines"))
+                  .select("doc_id", "row_key", F.size("lines").alias("n"), F.posexplode("lines").alias("at", "line"))
                   .filter(F.length("line") >= least_chars).withColumn("line", F.trim(F.col("line"), F.lit(WHITE)))
                   .filter(F.length("line") >= least_chars)
-                  .select("doc_id", "row_key", "at", F.xxhash64(line).alias("line")))
-    ranged = written(long_lines.repartitionByRange("line", "doc_id", "row_key", "at")
+                  .select("doc_id", "row_key", "n", "at", F.xxhash64(line).alias("line")))
+    ranged = written(written(long_lines, "long-lines").repartitionByRange("line", "doc_id", "row_key", "at")
                      .sortWithinPartitions("line", "doc_id", "row_key", "at"), "lines")
     # A document's repeats of a line stand together, so they fold into one row before they move.
     holders = ranged.groupBy("line", "doc_id", "row_key").agg(F.count("at").alias("times"))
     shared = (holders.groupBy("line").agg(F.count("row_key").alias("n_docs"), F.max("doc_id").alias("keeper"))
               .filter(F.col("n_docs") >= least_docs))
     dropped = (ranged.join(shared, "line").filter(~F.coalesce(F.col("doc_id") == F.col("keeper"), F.col("keeper").isNull()))
-               .groupBy("row_key").agg(F.collect_set("at").alias("drop")))
-    sizes = docs.select(row_key().alias("row_key"), F.size(text_lines()).alias("n")).distinct()
+               .groupBy("row_key").agg(F.collect_set("at").alias("drop"), F.first("n").alias("n")))
     nibble = lambda i: F.hex(sum((F.when(F.array_contains("drop", 4 * i + b), 0).otherwise(8 >> b) for b in range(4)), F.lit(0)))
-    return dropped.join(sizes, "row_key").select("row_key", F.unhex(F.array_join(F.transform(
+    return dropped.select("row_key", F.unhex(F.array_join(F.transform(
         F.sequence(F.lit(0), F.floor((F.col("n") + 7) / 8) * 2 - 1), nibble), "")).alias("keep"))
 
 
