@@ -20,6 +20,8 @@ from .tables import written
 
 #: Times that a document can be repeated at most.
 EPOCHS = 3
+#: Sources whose plan all tasks can hold; a plan of more is joined by shuffling.
+HELD_SOURCES = 100_000
 #: Documents in one slice of the shuffled order, on average.
 SLICE_ROWS = 20_000
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -102,7 +104,8 @@ def mixing_plan(docs: DataFrame) -> DataFrame:
 
 def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """``docs`` with source_size, target and ``copies``, how often the mix takes each row."""
-    kept = plan.select(F.col("source").alias("_source"), "source_size", "target", "rounds", "last_place")
+    kept = written(plan.select(F.col("source").alias("_source"), "source_size", "target", "rounds", "last_place"), "mixing-plan")
+    kept = F.broadcast(kept) if kept.count() <= HELD_SOURCES else kept
     joined = docs.join(kept, docs["source"].eqNullSafe(F.col("_source")))
     return joined.withColumn("copies", F.col("rounds") + (shuffled_place() <= F.col("last_place")).cast("int")).drop(
         "_source", "rounds", "last_place")
