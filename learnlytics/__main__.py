@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("job, data_dir and output are required")
     if args.job not in known:
         parser.error(f"unknown job {args.job!r}; see --list")
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     known[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.output)
     return 0
 

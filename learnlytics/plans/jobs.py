@@ -27,9 +27,6 @@ from ..sources.tables import TableFolder, append_rows, read_table
 from . import forms as _forms
 from . import sync as _sync
 
-# The export request's date range used by the export-window job: one term.
-EXPORT_START, EXPORT_END = "2024-9-1", "2025-1-1"
-
 
 def _t(spark: SparkSession, data_dir: str) -> TableFolder:
     return TableFolder(spark, data_dir)
@@ -60,8 +57,8 @@ def drop_placeholder_names(spark, data_dir):
     return _clean.drop_placeholder_names(_t(spark, data_dir).access_log)
 
 
-def export_window(spark, data_dir, start=EXPORT_START, end=EXPORT_END):
-    """Visits of one term (start inclusive, end exclusive, UTC midnights), as the export request selects."""
+def export_window(spark, data_dir, start=None, end=None):
+    """Visits from start to before end (UTC midnights), as the export request selects; all unless both are given."""
     return _clean.export_window(_t(spark, data_dir).access_log, start, end)
 
 

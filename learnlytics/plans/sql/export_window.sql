@@ -1,3 +1 @@
-select * from access_log
-where enter_ms >= epoch_ms(timestamp '2024-09-01 00:00:00')
-  and enter_ms < epoch_ms(timestamp '2025-01-01 00:00:00')
+SELECT * FROM access_log

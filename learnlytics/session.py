@@ -27,45 +27,32 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "learnlytics", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the package defaults."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the package defaults.
+
+    The master and the number of shuffle partitions stay as the job was
+    launched with them unless they are given here.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
-def conf_for_input(input_bytes: int, target_partition_bytes: int = 256 * 1024 ** 2,
-                   shuffle_fraction: float = 0.1, min_partitions: int = 200,
-                   max_partitions: int = 20000) -> dict[str, str]:
-    """Shuffle and scan sizing for a job reading about ``input_bytes``.
-
-    The jobs shuffle only pruned columns after map-side partial aggregation,
-    so a shuffle carries about ``shuffle_fraction`` of the input.  Shuffle
-    partitions are sized to hold ``target_partition_bytes`` of that (adaptive
-    execution coalesces smaller ones), capped so that map tasks times reduce
-    partitions stays manageable; scan splits take the same size, and skewed
-    partitions are split once they exceed five times the median.
-    """
-    wanted = -(-int(input_bytes * shuffle_fraction) // target_partition_bytes)
-    partitions = min(max_partitions, max(min_partitions, wanted))
-    return {
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
-    }
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set a fresh local one only if unset."""
+    """The session's checkpoint folder; a session on one machine gets a fresh local one if none is set."""
     context = spark.sparkContext
     if not context.getCheckpointDir():
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and (not context.master.startswith("local") or context.master.startswith("local-cluster")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(root or tempfile.mkdtemp(prefix="learnlytics-"))
     return context.getCheckpointDir()
 

@@ -24,7 +24,9 @@ def read_or_empty(spark: SparkSession, location: str, schema: StructType) -> Dat
     """The table at ``location``, or an empty one before its first write."""
     try:
         return spark.read.schema(schema).parquet(location)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

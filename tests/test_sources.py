@@ -119,3 +119,14 @@ def test_log_written_by_date_prunes_the_export_window(spark, sf001):
     assert "PartitionFilters: [isnotnull(visit_date" in plan
     expected = clean.export_window(log, "2024-9-1", "2024-10-01")
     assert sorted(r.source_row for r in window.collect()) == sorted(r.source_row for r in expected.collect())
+
+
+def test_headers_are_matched_in_each_file(spark):
+    folder = tempfile.mkdtemp(prefix="learnlytics-csv-")
+    for name, text in (("a.csv", "活动id,时长（秒）\n900003,400\n"), ("b.csv", "时长（秒）,备注,活动id\n70,x,900004\nNaN,,900005\n12.0,,1\n12.7,,2\n1e30,,3\n")):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as out:
+            out.write(text)
+    rows = csv_export.read_csv_export(spark, folder, schemas.VIDEO_LENGTHS, csv_export.VIDEO_LENGTH_HEADERS).collect()
+    assert sorted((r.activity_id, r.length_s, r.source_row) for r in rows if r.length_s is not None) == [
+        (1, 12, 3), (900003, 400, 1), (900004, 70, 1)]
+    assert sorted(r.activity_id for r in rows if r.length_s is None) == [2, 3, 900005]
