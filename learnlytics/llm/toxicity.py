@@ -5,7 +5,8 @@ letters, full width and case do not hide a word.  The lexicon is learned from la
 words and word beginnings (so that new endings of a stem count) that toxic
 texts hold and others do not.  Exception phrases, a listed word together with
 the word before or after it, take a word's weight away where clean texts use
-it so.  The summed weight is divided by a power of the text's length, which
+it so.  The summed weight levels off (one clear word is enough) and is
+divided by a power of the text's length, which
 is learned as well, and becomes a probability by logistic regression.
 """
 
@@ -80,7 +81,7 @@ def learn(texts: list[str], toxic: list[int]) -> dict:
     seeds = {fold(word) + " " for word in SEEDS}
     holders = {e: x for e, x in holders.items() if len(x) >= SUPPORT or e in seeds} | {e: holders.get(e, set()) for e in seeds}
     clean = Counter(e for i, y in enumerate(toxic) if y != 1 for e in _entries(sorted(set(words[i]))) if e in holders)
-    share = (len(bad) + 1) / (len(texts) - len(bad) + 1)
+    share = (len(bad) + 1) / (len(texts) - len(bad) + 10)
     weight = {e: math.log((len(x) + 0.5 + SEED_TEXTS * (e in seeds)) / (clean[e] + 0.5) / share) for e, x in holders.items()}
     certain = max(FREQUENT * len(bad), 5 * SUPPORT)
     lexicon = {e: w for e, w in weight.items()
@@ -101,14 +102,16 @@ def learn(texts: list[str], toxic: list[int]) -> dict:
         for _, phrase in set(_phrases(words[i], set(lexicon))):
             used[phrase][y == 1] += 1
     exceptions = sorted(p for p, (ok, not_ok) in used.items() if ok >= SUPPORT and ok > 9 * not_ok)
-    model = {"lexicon": lexicon, "exceptions": exceptions, "power": 0.0, "slope": 1.0, "offset": 0.0}
+    model = {"lexicon": lexicon, "exceptions": exceptions, "power": 0.05, "slope": 8.0, "offset": -4.0}
+    if not 0 < len(bad) < len(texts):
+        return model
     matcher = Matcher(model)
     sums = np.array([matcher.weigh(t) for t in texts]).reshape(-1, 2)
     labels = np.array([y == 1 for y in toxic], float)
     fits = []
     for power in (0.05, 0.1, 0.2, 0.35, 0.5):
         fits.append((*_logistic(sums[:, 0] / np.maximum(sums[:, 1], 1) ** power, labels), power))
-    loss, model["slope"], model["offset"], model["power"] = min(fits, default=(0.0, 1.0, -1.0, 0.05))
+    loss, model["slope"], model["offset"], model["power"] = min(fits)
     return model
 
 
@@ -142,7 +145,7 @@ class Matcher:
             self.automaton.make_automaton()
 
     def weigh(self, text: str | None) -> tuple[float, int]:
-        """Summed weight of the listed words of a text, and its length in words."""
+        """Weight of the listed words of a text, levelling off at 1, and its length in words."""
         text = fold(text)
         best: dict[int, float] = {}
         for end, kinds in self.automaton.iter(text) if len(self.automaton) else ():
@@ -153,7 +156,7 @@ class Matcher:
             weight = max(kinds.get(False, 0.0), kinds.get(True, 0.0) if whole else 0.0)
             if weight > best.get(start, 0.0) and not (self.exceptions and self._excepted(text, start)):
                 best[start] = weight
-        return sum(best.values()), text.count(" ") + 1
+        return math.tanh(sum(best.values()) / LEAST_WEIGHT), text.count(" ") + 1
 
     def _excepted(self, text: str, start: int) -> bool:
         word = _WORD.match(text, start)

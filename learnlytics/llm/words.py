@@ -89,7 +89,7 @@ def shingles(words: np.ndarray, begins: np.ndarray, length: int) -> tuple[np.nda
     """Hash of ``length`` words from each position on, and the row of that position (-1: it would leave its text)."""
     rows = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
     total = np.zeros(len(words), np.uint64)
-    for step in range(length):
+    for step in range(min(length, len(words))):
         moved = words[step:] * (mix(np.array([step + 1], np.uint64) * _BASE)[0] | np.uint64(1))
         total[: len(words) - step] += moved
     left = np.repeat(begins[1:], np.diff(begins)) - np.arange(len(words))
