@@ -70,16 +70,19 @@ def _phrases(words: list[str], entries: set[str]) -> Iterator[tuple[str, str]]:
 
 def learn(texts: list[str], toxic: list[int]) -> dict:
     """A lexicon with exceptions, length power and logistic curve from labelled texts."""
-    words = [_WORD.findall(fold(t)) for t in texts]
+    once: dict[str, str] = {}  # one string per distinct word keeps the task small
+    words = [[once.setdefault(w, w) for w in _WORD.findall(fold(t))] for t in texts]
     bad = [i for i, y in enumerate(toxic) if y == 1]
-    holders: dict[str, set[int]] = defaultdict(set)
+    seeds = {fold(word) + " " for word in SEEDS}
+    times = Counter(e for i in bad for e in _entries(sorted(set(words[i]))))
+    often = {e for e, n in times.items() if n >= SUPPORT} | seeds
+    del times
+    holders: dict[str, set[int]] = {e: set() for e in often}
     for i in bad:
-        for entry in _entries(sorted(set(words[i]))):
+        for entry in _entries(sorted(set(words[i]))) & often:
             holders[entry].add(i)
-    endings = Counter(e for word in {w for i in bad for w in words[i]} for e in _entries([word]))
+    endings = Counter(e for word in {w for i in bad for w in words[i]} for e in _entries([word]) & often)
     holders = {e: x for e, x in holders.items() if e.endswith(" ") or endings[e] >= ENDINGS}
-    seeds = {fold(word) + " " for word in SEEDS}
-    holders = {e: x for e, x in holders.items() if len(x) >= SUPPORT or e in seeds} | {e: holders.get(e, set()) for e in seeds}
     clean = Counter(e for i, y in enumerate(toxic) if y != 1 for e in _entries(sorted(set(words[i]))) if e in holders)
     share = (len(bad) + 1) / (len(texts) - len(bad) + 10)
     weight = {e: math.log((len(x) + 0.5 + SEED_TEXTS * (e in seeds)) / (clean[e] + 0.5) / share) for e, x in holders.items()}
