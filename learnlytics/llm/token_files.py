@@ -41,7 +41,7 @@ BYTES = {b: b for b in _VISIBLE} | {b: 256 + i for i, b in enumerate(x for x in
 #: A space between other white space: the only one that the tokenizer can join with what comes before it.
 INNER_SPACE = re.compile(r"\s \s")
 #: Words whose ids a worker remembers before it starts over.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 NO_ID = -(2**63)
 
 
