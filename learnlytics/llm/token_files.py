@@ -52,7 +52,8 @@ class _Pieces(dict):
         self.model, self.kind = model, kind
 
     def ids(self, piece: str) -> bytes:
-        tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(BYTES))
+        plain = piece.isascii() and piece.isprintable()
+        tokens = self.model.tokenize(piece.replace(" ", chr(BYTES[0x20])) if plain else piece.encode().decode("latin-1").translate(BYTES))
         return array(self.kind, [t.id for t in tokens]).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
