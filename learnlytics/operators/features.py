@@ -64,20 +64,20 @@ ACTIVITY_TOTALS = ["video_seconds", "video_views", "high_watch_views", "online_s
                    "assignment_visits", "assignment_seconds", "discussion_visits", "discussion_seconds"]
 
 
-def with_video_lengths(visits: DataFrame, video_lengths: DataFrame) -> DataFrame:
-    """Cleaned visits with the latest known length of their video (NULL if unknown)."""
-    return (visits.select(*LEARNER, "activity_id", "activity_type", "duration_s")
+def with_video_lengths(visits: DataFrame, video_lengths: DataFrame, kept: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned visits with the latest known length of their video (NULL if unknown) and the columns ``kept``."""
+    return (visits.select(*LEARNER, "activity_id", "activity_type", "duration_s", *kept)
             .join(latest_video_lengths(video_lengths), "activity_id", "left"))
 
 
-def activity_totals(visits: DataFrame, ratio: float = 0.5) -> DataFrame:
-    """Per (learner, activity): the counts and sums the features are made of.
+def activity_totals(visits: DataFrame, ratio: float = 0.5, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per (learner, activity), and per value of ``by``: the counts and sums the features are made of.
 
     ``visits`` carry ``length_s`` (see :func:`with_video_lengths`).  The
     columns are plain sums and counts, so totals of two batches add up.
     """
     video = _is(VIDEO)
-    return visits.groupBy(*LEARNER, "activity_id").agg(
+    return visits.groupBy(*LEARNER, "activity_id", *by).agg(
         _sum_if(video).alias("video_seconds"),
         F.count_if(video).alias("video_views"),
         F.count_if(video & high_watch_condition(ratio)).alias("high_watch_views"),

@@ -1,63 +1,45 @@
 """Row numbers within groups that stay parallel when one group is huge.
 
-A window partitioned by a group sends the whole group to one task.  That is
-fine for ordinary groups, but a class (or class and activity) holding a
-large share of all rows would make one task do the work of the whole job.
-:func:`rank_within` therefore ranks in two ways at once:
-
-* groups with at most ``hot_rows`` rows use a plain window;
-* larger ("hot") groups are cut into ``pieces`` sub-ranges of a numeric
-  sort key at approximate quantiles, each piece is ranked by its own window
-  (pieces of one group run in different tasks), and each row's rank is its
-  rank in the piece plus the rows of the earlier pieces.
-
-Pieces are cut on the key alone, so rows with equal keys always share a
-piece and the result is exact.  The hot-group list, the quantile bounds and
-the piece offsets are broadcast: there are at most ``total_rows / hot_rows``
-hot groups, each with ``pieces`` entries, so their size is bounded.
+A window partitioned by a group sends the whole group to one task, and a
+class can hold a large share of all rows.  :func:`rank_within` instead sorts
+all rows by group and order over range partitions, so a group spreads over
+as many of them as its size needs.  The sorted rows are written once with
+their place in their partition; a row's rank is then that place plus what
+its group has in earlier partitions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HOT_ROWS = 1_000_000
-PIECES = 64
+from ..session import new_work_dir
+from ..sources.tables import write_new_table
+
+#: ``monotonically_increasing_id`` has the row's place in its partition in the low 33 bits, the partition above them.
+PLACE_BITS = 33
 
 
-def rank_within(frame: DataFrame, group: list[str], order: list[Column], key: Column, rank: str,
-                size: str | None = None, hot_rows: int = HOT_ROWS, pieces: int = PIECES) -> DataFrame:
+def rank_within(frame: DataFrame, group: list[str], order: list[Column], rank: str, size: str | None = None) -> DataFrame:
     """``frame`` plus ``rank``: 1-based position within ``group`` by ``order`` (a total order).
 
-    ``key`` is a double that sorts like the leading part of ``order``
-    (never NULL).  With ``size``, also the number of rows of the group.
+    With ``size``, also the number of rows of the group.  NULL is a group like any other.
     """
-    columns = frame.columns
-    sizes = frame.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = sizes.filter(F.col("_rows") > F.lit(hot_rows))
-    hot_keys = F.broadcast(hot.select(*group))
-
-    window = Window.partitionBy(*group).orderBy(*order)
-    cold = frame.join(hot_keys, group, "left_anti")
-    cold_columns = [F.row_number().over(window).cast("long").alias(rank)]
-    if size:
-        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        cold_columns.append(F.count(F.lit(1)).over(whole).alias(size))
-    ranked_cold = cold.select(*columns, *cold_columns)
-
-    hot_part = frame.join(hot_keys, group, "left_semi").withColumn("_key", key)
-    probes = F.array(*[F.lit(i / pieces) for i in range(1, pieces)])
-    bounds = (hot_part.groupBy(*group).agg(F.percentile_approx("_key", probes, 10000).alias("_bounds"))
-              .join(hot, group))
-    pieced = (hot_part.join(F.broadcast(bounds), group)
-              .withColumn("_piece", F.size(F.filter("_bounds", lambda b: b < F.col("_key")))))
-    local = pieced.withColumn("_local", F.row_number().over(Window.partitionBy(*group, "_piece").orderBy(*order)))
-    counts = local.groupBy(*group, "_piece").agg(F.count(F.lit(1)).alias("_count"))
-    earlier = Window.partitionBy(*group).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group, "_piece", F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_offset"))
-    hot_columns = [(F.col("_offset") + F.col("_local")).cast("long").alias(rank)]
+    ranged = frame.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    placed = write_new_table(ranged.withColumn("_at", F.monotonically_increasing_id()),
+                             new_work_dir(frame.sparkSession, "ranked"))
+    part = F.shiftright("_at", PLACE_BITS)
+    # One row per group and partition that holds some of it.
+    runs = placed.groupBy(*group, part.alias("_part")).agg(F.min("_at").alias("_first"), F.count("_at").alias("_rows"))
+    whole = Window.partitionBy(*group)
+    earlier = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(*[F.col(c).alias(f"_run_{c}") for c in group], "_part", "_first",
+                       F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
+                       F.sum("_rows").over(whole).alias("_size"))
+    same_run = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_run_{c}")) for c in group], part == F.col("_part"))
+    columns = [(F.col("_at") - F.col("_first") + F.col("_before") + 1).alias(rank)]
     if size:
-        hot_columns.append(F.col("_rows").alias(size))
-    ranked_hot = local.join(F.broadcast(offsets), [*group, "_piece"]).select(*columns, *hot_columns)
-    return ranked_cold.unionByName(ranked_hot)
+        columns.append(F.col("_size").alias(size))
+    return placed.join(runs, same_run).select(*frame.columns, *columns)

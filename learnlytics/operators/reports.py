@@ -2,9 +2,9 @@
 
 Every report answers for all classes and students at once; the web pages
 that show one student filter the result.  Rankings run over each whole class
-(and activity) before any student is picked, as windows for ordinary groups
-and in parallel pieces for very large ones (:mod:`.ranking`); aggregates are
-taken before joins so that no join fans out.
+(and activity) before any student is picked, over range partitions so that no
+class is one task's work (:mod:`.ranking`); aggregates are taken before joins
+so that no join fans out.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import zero_if_null
-from ..functions.time import epoch_ms_of_wall_clock, iso_week, iso_year
+from ..functions.time import iso_week, iso_year
 from .names import activity_names_by_id
 from .ranking import rank_within
 
@@ -29,20 +29,13 @@ def submission_order() -> list:
     return [F.col("submit_time").asc_nulls_first(), F.col("user_id").asc()]
 
 
-def submission_key():
-    """A double that sorts like the submit time, NULL first."""
-    return F.coalesce(epoch_ms_of_wall_clock(F.col("submit_time")).cast("double"), F.lit(-1.0e18))
-
-
-def submission_rank(works: DataFrame, **split) -> DataFrame:
+def submission_rank(works: DataFrame) -> DataFrame:
     """1-based submission position of every work within its class and activity.
 
-    Ranked over the whole class before any student is picked; a very large
-    (class, activity) group is ranked in parallel pieces (see
-    :func:`~learnlytics.operators.ranking.rank_within`).
+    Ranked over the whole class before any student is picked.
     """
     rows = works.select("class_id", "activity_id", "user_id", "submit_time")
-    return rank_within(rows, SUBMISSION_GROUP, submission_order(), submission_key(), "submit_rank", **split)
+    return rank_within(rows, SUBMISSION_GROUP, submission_order(), "submit_rank")
 
 
 def activity_completions(works: DataFrame) -> DataFrame:
@@ -96,25 +89,24 @@ def standing_order() -> list:
     return [F.col("completed").desc(), F.col("user_id").asc()]
 
 
-def _ranked_class(completions: DataFrame, rank: str, size: str | None = None, **split) -> DataFrame:
+def _ranked_class(completions: DataFrame, rank: str, size: str | None = None) -> DataFrame:
     rows = completions.select("class_id", "user_id", "completed")
-    key = -F.col("completed").cast("double")
-    return rank_within(rows, ["class_id"], standing_order(), key, rank, size, **split)
+    return rank_within(rows, ["class_id"], standing_order(), rank, size)
 
 
-def completion_leaderboard(completions: DataFrame, k: int | None = None, **split) -> DataFrame:
+def completion_leaderboard(completions: DataFrame, k: int | None = None) -> DataFrame:
     """Students of each class by completed works with their 1-based position; top ``k`` if given."""
-    ranked = _ranked_class(completions, "position", **split)
+    ranked = _ranked_class(completions, "position")
     return ranked if k is None else ranked.filter(F.col("position") <= F.lit(k))
 
 
-def class_positions(completions: DataFrame, **split) -> DataFrame:
+def class_positions(completions: DataFrame) -> DataFrame:
     """0-based position, class size and 'top N%' of every student with works.
 
     ``top_percent = round(position / (n + 1) * 100)`` half to even, with ``n``
     the students of the class who have works.
     """
-    ranked = (_ranked_class(completions, "rank", "students", **split)
+    ranked = (_ranked_class(completions, "rank", "students")
               .withColumn("position", (F.col("rank") - 1).cast("long"))
               .select("class_id", "user_id", "completed", "position", "students"))
     top = F.bround(F.col("position").cast("double") / (F.col("students") + 1).cast("double") * F.lit(100.0), 0)
@@ -237,13 +229,36 @@ def roster_reconciliation(roster: DataFrame, active: DataFrame) -> DataFrame:
 def student_work_report(works: DataFrame, activities: DataFrame, solutions: DataFrame) -> DataFrame:
     """Per work: activity name, times, self-check, class completions, submission rank, solution count.
 
-    The rank and the completion count share one window (one shuffle on
-    class and activity); hot groups are ranked in parallel pieces.
+    The rank and the completion count come from one sort by class and activity.
     """
     rows = works.select("class_id", "user_id", "activity_id", "submit_time", "self_check", "self_check_time")
-    ranked = rank_within(rows, SUBMISSION_GROUP, submission_order(), submission_key(), "submit_rank",
-                         "person_completed")
+    ranked = rank_within(rows, SUBMISSION_GROUP, submission_order(), "submit_rank", "person_completed")
     rows = (ranked.join(activity_names_by_id(activities), "activity_id")
             .join(solution_counts(solutions), "activity_id", "left"))
     return rows.select("class_id", "user_id", "activity_id", "activity_name", "submit_time", "self_check",
                        "self_check_time", "person_completed", "submit_rank", zero_if_null("solution_count"))
+
+
+def term_report(enrolled: DataFrame, users: DataFrame, completions: DataFrame, activities: DataFrame,
+                positions: DataFrame, attendance: DataFrame, scorecard: DataFrame, passed: DataFrame,
+                badges: DataFrame) -> DataFrame:
+    """One row per distinct ``enrolled(course_id, class_id, user_id)`` with all that the term brought.
+
+    Works, weeks, units and badges are 0 where there are none; standing,
+    points and the name are NULL where unknown, the completion rate where the course has no activities.
+    """
+    student, learner = ["class_id", "user_id"], ["course_id", "class_id", "user_id"]
+    count = lambda rows, key, name: rows.groupBy(*key).agg(F.count(F.lit(1)).alias(name))
+    points = [f"{track}_points" for track in ("persistence", "engagement", "problem_solving", "social")]
+    rows = (enrolled.join(users.select("user_id", "real_name"), "user_id", "left")
+            .join(positions.select(*student, "top_percent"), student, "left")
+            .join(completions.select(*student, "completed"), student, "left")
+            .join(count(attendance, student, "weeks_attended"), student, "left")
+            .join(activities.select("course_id", "activities"), "course_id", "left")
+            .join(scorecard.select(*learner, *points), learner, "left")
+            .join(count(passed, learner, "units_passed"), learner, "left")
+            .join(count(badges, learner, "badges"), learner, "left"))
+    completed = F.coalesce("completed", F.lit(0))
+    rate = F.round(F.try_divide(completed * F.lit(100.0), F.col("activities")), 0).cast("long")
+    return rows.select(*learner, "real_name", completed.alias("completed"), rate.alias("completion_rate"), "top_percent",
+                       zero_if_null("weeks_attended"), *points, zero_if_null("units_passed"), zero_if_null("badges"))

@@ -20,10 +20,13 @@ from ..operators import merge as _merge
 from ..operators import names as _names
 from ..operators import reports as _reports
 from ..operators import scoring as _scoring
+from ..operators import sessions as _sessions
 from ..operators import validation as _validation
 from .. import schemas
+from ..functions.time import date_to_epoch_ms
+from ..operators import progress as _progress
 from ..session import new_work_dir
-from ..sources.tables import TableFolder, append_rows, read_table
+from ..sources.tables import TableFolder, append_rows, read_table, write_new_table
 from . import forms as _forms
 from . import sync as _sync
 
@@ -45,6 +48,15 @@ def _completions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reports.student_completions(_t(spark, data_dir).student_works)
 
 
+def _log_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names and combinations that the log shows, gathered in one scan and written once."""
+    return write_new_table(_names.log_digest(_t(spark, data_dir).access_log), new_work_dir(spark, "log_digest"))
+
+
+def _evidence(spark: SparkSession, data_dir: str) -> _validation.Evidence:
+    return _validation.evidence_from_digest(_log_digest(spark, data_dir), extract_enrollment(spark, data_dir))
+
+
 # --- cleaning ----------------------------------------------------------------------
 
 def clean_visits(spark, data_dir):
@@ -114,14 +126,12 @@ def detect_user_changes(spark, data_dir):
 
 def valid_submissions(spark, data_dir):
     """Works export rows whose user is enrolled in the class and whose activity is the class's course's."""
-    t = _t(spark, data_dir)
-    return _validation.valid_submissions(t.works_export, _validation.evidence_from_log(t.access_log))
+    return _validation.valid_submissions(_t(spark, data_dir).works_export, _evidence(spark, data_dir))
 
 
 def rejected_submissions(spark, data_dir):
     """Works export rows that fail validation, with the first reason."""
-    t = _t(spark, data_dir)
-    return _validation.rejected_submissions(t.works_export, _validation.evidence_from_log(t.access_log))
+    return _validation.rejected_submissions(_t(spark, data_dir).works_export, _evidence(spark, data_dir))
 
 
 # --- features ----------------------------------------------------------------------------
@@ -192,6 +202,16 @@ def activity_funnel(spark, data_dir):
     return _features.activity_funnel(t.access_log, t.student_works)
 
 
+def learning_sessions(spark, data_dir, gap_minutes=30):
+    """Study sessions per learner, with the time covered by visits."""
+    return _sessions.learning_sessions(_visits(spark, data_dir), gap_minutes)
+
+
+def activity_transitions(spark, data_dir):
+    """Which activity learners open after each activity, and where they stop."""
+    return _sessions.activity_transitions(_visits(spark, data_dir))
+
+
 # --- scoring and badges -------------------------------------------------------------------
 
 def persistence_points(spark, data_dir):
@@ -269,6 +289,18 @@ def class_badge_counts(spark, data_dir):
     return _badges.class_badge_counts(award_badges(spark, data_dir))
 
 
+def badge_first_earned(spark, data_dir):
+    """When each learner first held each badge."""
+    t = _t(spark, data_dir)
+    return _progress.badge_first_earned(t.access_log, t.video_lengths, t.syllabus)
+
+
+def class_engagement_trend(spark, data_dir):
+    """Mean points that each class's learners have reached by the end of each ISO week."""
+    t = _t(spark, data_dir)
+    return _progress.class_engagement_trend(t.access_log, t.video_lengths)
+
+
 # --- reports -------------------------------------------------------------------------------
 
 def submission_rank(spark, data_dir):
@@ -348,9 +380,9 @@ def student_work_report(spark, data_dir):
 def student_courses(spark, data_dir):
     """Each user's enrolled classes with course, title and activity count."""
     t = _t(spark, data_dir)
-    log = t.access_log
-    return _reports.student_courses(t.users, _names.extract_enrollment(log), _names.latest_class_names(log),
-                                    _names.latest_course_names(log), _names.latest_activity_names(log))
+    digest = _log_digest(spark, data_dir)
+    return _reports.student_courses(t.users, _names.extract_enrollment(t.access_log), _names.class_names_from_digest(digest),
+                                    _names.course_names_from_digest(digest), _names.activity_names_from_digest(digest))
 
 
 def course_completion_rate(spark, data_dir):
@@ -360,9 +392,9 @@ def course_completion_rate(spark, data_dir):
 
 def course_catalog(spark, data_dir):
     """Every course with its assignment and solution counts."""
-    t = _t(spark, data_dir)
-    log = t.access_log
-    return _reports.course_catalog(_names.latest_course_names(log), _names.latest_activity_names(log), t.solutions)
+    digest = _log_digest(spark, data_dir)
+    return _reports.course_catalog(_names.course_names_from_digest(digest), _names.activity_names_from_digest(digest),
+                                   _t(spark, data_dir).solutions)
 
 
 def course_assignments(spark, data_dir):
@@ -409,6 +441,17 @@ def roster_reconciliation(spark, data_dir):
     return _reports.roster_reconciliation(t.roster, _reports.active_students(t.student_works, t.users))
 
 
+def term_report(spark, data_dir):
+    """Every enrolled student's term: works, standing, attendance, points, passed units and badges."""
+    t = _t(spark, data_dir)
+    completions = _completions(spark, data_dir)
+    badges = write_new_table(award_badges(spark, data_dir), new_work_dir(spark, "badges"))
+    return _reports.term_report(
+        t.access_log.select("course_id", "class_id", "user_id").distinct(), t.users, completions,
+        activity_counts(spark, data_dir), _reports.class_positions(completions), _reports.weekly_attendance(t.student_works),
+        learner_scorecard(spark, data_dir), units_passed(spark, data_dir), badges)
+
+
 # --- syncs and form batches (write new tables) -------------------------------------------------
 
 def _first_run_store(t: TableFolder) -> _sync.Store:
@@ -468,6 +511,16 @@ def sync_all(spark, data_dir):
     return counts
 
 
+def repeated_sync(spark, data_dir, until="2024-9-1"):
+    """Three syncs into one kept store, first of the exports before ``until``, then twice of all; counts per run."""
+    t = _t(spark, data_dir)
+    midnight = F.to_date(F.lit(until), "yyyy-M-d").cast("timestamp_ntz")
+    early = _sync.Exports(t.users_export, t.access_log.filter(F.col("enter_ms") < date_to_epoch_ms(until)),
+                          t.works_export.filter(F.col("submit_time") < midnight))
+    whole = _sync.Exports(t.users_export, t.access_log, t.works_export)
+    return _sync.repeated_sync([early, whole, whole], _first_run_store(t), new_work_dir(spark, "repeated_sync"))
+
+
 def upsert_solutions(spark, data_dir):
     """Apply the batch of solution edits; returns the new solutions table."""
     t = _t(spark, data_dir)

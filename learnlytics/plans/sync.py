@@ -27,6 +27,7 @@ same run; invalid works are written to a quarantine table with a reason.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -239,3 +240,17 @@ def sync_all(exports: Exports, store: Store, out_dir: str) -> tuple[dict[str, Sy
     rows.append(("student_works", "rejected", int(results["student_works"].counts["rejected"])))
     counts = spark.createDataFrame(rows, "table_name string, action string, rows bigint")
     return results, counts
+
+
+def repeated_sync(runs: list[Exports], store: Store, out_dir: str) -> DataFrame:
+    """Sync each of ``runs`` into the tables that the one before it wrote; :func:`sync_all`'s counts with the ``run``.
+
+    Every run writes its tables below ``out_dir/run=N``, rejected works among them.
+    """
+    counted = []
+    for number, exports in enumerate(runs, start=1):
+        folder = f"{out_dir}/run={number}"
+        _, counts = sync_all(exports, store, folder)
+        counted.append(counts.select(F.lit(number).alias("run"), "*"))
+        store = Store.read(counts.sparkSession, folder)
+    return reduce(DataFrame.unionByName, counted)

@@ -40,13 +40,11 @@ def test_upsert_matches_model(spark, store, candidates):
 
 
 @SETTINGS
-@given(rows=st.lists(st.tuples(st.integers(0, 2), st.integers(0, 4)), min_size=1, max_size=60),
-       hot_rows=st.integers(1, 20), pieces=st.integers(2, 6))
-def test_rank_within_matches_sorting(spark, rows, hot_rows, pieces):
+@given(rows=st.lists(st.tuples(st.sampled_from([None, 1, 2]), st.integers(0, 4)), max_size=60))
+def test_rank_within_matches_sorting(spark, rows):
     data = [(g, i, v) for i, (g, v) in enumerate(rows)]
     frame = spark.createDataFrame(data, "g long, id long, v long")
-    ranked = ranking.rank_within(frame, ["g"], [F.col("v").desc(), F.col("id")], -F.col("v").cast("double"),
-                                 "rank", "size", hot_rows=hot_rows, pieces=pieces)
+    ranked = ranking.rank_within(frame, ["g"], [F.col("v").desc(), F.col("id")], "rank", "size")
     got = {r.id: (r.rank, r.size) for r in ranked.collect()}
     want = {}
     for g in {g for g, _, _ in data}:

@@ -235,19 +235,22 @@ def test_units_need_every_activity(spark, one_learner):
     assert badges.unit_badges(badges.units_passed(clean.clean_visits(log), high)).count() == 0
 
 
-def test_hot_groups_rank_exactly_in_pieces(spark):
-    # One class holds most rows; with a tiny threshold it is ranked in pieces.
-    rows = [(1, u, (u * 7) % 13) for u in range(400)] + [(2, u, u % 3) for u in range(5)]
+def test_one_large_group_of_ties_ranks_over_many_partitions(spark):
+    # Most rows are one class, and most of its students completed equally many works.
+    rows = [(1, u, 3 if u % 10 else u % 7) for u in range(40_000)] + [(2, u, u % 3) for u in range(5)] + [(None, 1, 1)]
     completions = spark.createDataFrame(rows, "class_id long, user_id long, completed long")
-    plain = {(r.class_id, r.user_id): (r.position, r.students)
-             for r in reports.class_positions(completions).collect()}
-    pieced = {(r.class_id, r.user_id): (r.position, r.students)
-              for r in reports.class_positions(completions, hot_rows=10, pieces=8).collect()}
-    assert pieced == plain
-    assert sorted(p for (c, _), (p, _) in plain.items() if c == 1) == list(range(400))
+    got = {(r.class_id, r.user_id): (r.position, r.students) for r in reports.class_positions(completions).collect()}
+    want = {}
+    for group in (1, 2, None):
+        members = sorted((r for r in rows if r[0] == group), key=lambda r: (-r[2], r[1]))
+        want |= {(group, user): (at, len(members)) for at, (_, user, _) in enumerate(members)}
+    assert got == want
+
+
+def test_submissions_without_a_time_rank_first(spark):
     works = spark.createDataFrame(
         [(u, 1, 5, None, None, None if u % 50 == 0 else datetime(2024, 1, 1 + u % 20), None, None)
          for u in range(300)], schemas.STUDENT_WORKS)
-    expected = {r.user_id: r.submit_rank for r in reports.submission_rank(works).collect()}
-    got = {r.user_id: r.submit_rank for r in reports.submission_rank(works, hot_rows=10, pieces=6).collect()}
-    assert got == expected and sorted(got.values()) == list(range(1, 301))
+    got = {r.user_id: r.submit_rank for r in reports.submission_rank(works).collect()}
+    order = sorted(range(300), key=lambda u: (u % 50 != 0, u % 20 if u % 50 else 0, u))
+    assert got == {u: at for at, u in enumerate(order, start=1)}
