@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from .tables import written
 
 RUN = r"[A-Za-z0-9+/_\-]{16,}"
-#: A run with up to two short words before it.
-IN_CONTEXT = r"(?:(?<!\S)\S{1,15}[ \t]+)?(?:(?<!\S)[^\s=:]{1,15}[\s=:\"']+)?(?<![A-Za-z0-9+/_\-])" + RUN
+#: The places where a run begins.
+RUN_BEGINS = rf"(?<![A-Za-z0-9+/_\-])(?={RUN})"
+#: The last word of a text, if it is short and stands apart; and the characters that it is looked for in.
+LAST_WORD = r"(?<!\S)([^\s=:]{1,15}?)[\s=:\"']+$"
+NEARBY = 40
 #: Common words that count as covered, and labelled findings that the forest learns from, at most.
 DICTIONARY = 300
 MOST_FINDINGS = 50_000
@@ -31,11 +34,13 @@ def candidates(docs: DataFrame) -> DataFrame:
     ``at`` numbers the candidates of a text from 0; ``before`` is the word that precedes, lower case, or an
     empty text.  NULL and empty texts have none.
     """
-    found = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("path"),
-                        F.posexplode(F.regexp_extract_all("text", F.lit(IN_CONTEXT), F.lit(0))).alias("at", "context"))
-    return found.select(
-        "doc_id", "path", "at", F.regexp_extract("context", f"({RUN})$", 1).alias("candidate"),
-        F.lower(F.regexp_extract("context", r"([^\s=:\"']*)[\s=:\"']*" + RUN + "$", 1)).alias("before"))
+    # Every piece but the first begins with a run, and the end of the piece before it is what precedes the run.
+    pieces = F.split(F.concat(F.lit(" "), "text"), RUN_BEGINS, -1)
+    runs = lambda cut: F.transform(F.slice(cut, 2, F.size(cut)), lambda piece, i: F.struct(
+        F.regexp_extract(piece, "^" + RUN, 0).alias("candidate"), F.right(F.get(cut, i), F.lit(NEARBY)).alias("nearby")))
+    found = (docs.filter(F.col("text").rlike(RUN)).select("doc_id", F.coalesce("source", F.lit("")).alias("path"), pieces.alias("pieces"))
+             .select("doc_id", "path", F.posexplode(runs(F.col("pieces"))).alias("at", "run")))
+    return found.select("doc_id", "path", "at", "run.candidate", F.lower(F.regexp_extract("run.nearby", LAST_WORD, 1)).alias("before"))
 
 
 def common_words(found: DataFrame) -> list[str]:
