@@ -9,7 +9,9 @@ the session's checkpoint folder, in a new folder per run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import badges as _badges
@@ -30,6 +32,8 @@ from ..sources.tables import TableFolder, append_rows, read_table, write_new_tab
 from . import forms as _forms
 from . import sync as _sync
 
+_log = logging.getLogger(__name__)
+
 
 def _t(spark: SparkSession, data_dir: str) -> TableFolder:
     return TableFolder(spark, data_dir)
@@ -59,9 +63,9 @@ def _evidence(spark: SparkSession, data_dir: str) -> _validation.Evidence:
 
 # --- cleaning ----------------------------------------------------------------------
 
-def clean_visits(spark, data_dir):
+def clean_visits(spark, data_dir, course_id=None, class_id=None, min_seconds=_clean.MIN_VISIT_SECONDS):
     """Visits that count for scoring: longer than five seconds (all columns, repeats kept)."""
-    return _visits(spark, data_dir)
+    return _clean.clean_visits(_t(spark, data_dir).access_log, course_id, class_id, min_seconds)
 
 
 def drop_placeholder_names(spark, data_dir):
@@ -214,39 +218,43 @@ def activity_transitions(spark, data_dir):
 
 # --- scoring and badges -------------------------------------------------------------------
 
-def persistence_points(spark, data_dir):
+def _weights(weights: dict | None) -> _scoring.Weights:
+    return _scoring.Weights(**(weights or {}))
+
+
+def persistence_points(spark, data_dir, point_gap=30):
     """Persistence points per learner from online time."""
-    return _scoring.persistence_points(_features_of(spark, data_dir))
+    return _scoring.persistence_points(_features_of(spark, data_dir), point_gap)
 
 
-def engagement_points(spark, data_dir):
+def engagement_points(spark, data_dir, time_point=10, review_point=2, watch_point=1):
     """Engagement points per learner with their three parts."""
-    return _scoring.engagement_points(_features_of(spark, data_dir))
+    return _scoring.engagement_points(_features_of(spark, data_dir), time_point, review_point, watch_point)
 
 
-def problem_solving_points(spark, data_dir):
+def problem_solving_points(spark, data_dir, submit_point=3, stay_gap=10):
     """Problem-solving points per learner with their two parts."""
-    return _scoring.problem_solving_points(_features_of(spark, data_dir))
+    return _scoring.problem_solving_points(_features_of(spark, data_dir), submit_point, stay_gap)
 
 
-def social_points(spark, data_dir):
+def social_points(spark, data_dir, view_point=1, stay_gap=5):
     """Social points per learner with their two parts."""
-    return _scoring.social_points(_features_of(spark, data_dir))
+    return _scoring.social_points(_features_of(spark, data_dir), view_point, stay_gap)
 
 
-def learner_scorecard(spark, data_dir):
-    """The four track totals and levels per learner."""
-    return _scoring.learner_scorecard(_features_of(spark, data_dir))
+def learner_scorecard(spark, data_dir, weights=None, gaps=_scoring.LEVEL_GAPS):
+    """The four track totals and levels per learner; ``weights`` names those that differ from the platform's."""
+    return _scoring.learner_scorecard(_features_of(spark, data_dir), _weights(weights), gaps)
 
 
-def learner_levels(spark, data_dir):
+def learner_levels(spark, data_dir, weights=None, gaps=_scoring.LEVEL_GAPS):
     """Points and level per learner and track."""
-    return _scoring.learner_levels(_features_of(spark, data_dir))
+    return _scoring.learner_levels(_features_of(spark, data_dir), _weights(weights), gaps)
 
 
-def score_report_lines(spark, data_dir):
+def score_report_lines(spark, data_dir, weights=None, gaps=_scoring.LEVEL_GAPS):
     """Four readable score lines per learner."""
-    return _scoring.score_report_lines(_features_of(spark, data_dir))
+    return _scoring.score_report_lines(_features_of(spark, data_dir), _weights(weights), gaps)
 
 
 def level_badges(spark, data_dir, wrap_level_zero=False):
@@ -454,60 +462,79 @@ def term_report(spark, data_dir):
 
 # --- syncs and form batches (write new tables) -------------------------------------------------
 
+# Each sync of one table can go on from ``stored``, the result that an earlier run of it wrote; its counts are logged.
+
 def _first_run_store(t: TableFolder) -> _sync.Store:
     return _sync.Store.first_run(t.users, t.student_works)
 
 
-def sync_users(spark, data_dir):
+def _stored(spark: SparkSession, name: str, stored: str | None) -> DataFrame:
+    return read_table(spark, stored, schemas.TABLES[name]) if stored else _sync.empty_table(spark, name)
+
+
+def _reported(name: str, table: DataFrame, counts: dict[str, int]) -> DataFrame:
+    _log.info("%s: %s", name, ", ".join(f"{n} {action}" for action, n in counts.items()))
+    return table
+
+
+def sync_users(spark, data_dir, stored=None):
     """Merge the users export into the stored users; returns the new table."""
     t = _t(spark, data_dir)
-    return _sync.sync_users(t.users_export, t.users, f"{new_work_dir(spark, 'sync_users')}/users").table
+    users = _stored(spark, "users", stored) if stored else t.users
+    done = _sync.sync_users(t.users_export, users, f"{new_work_dir(spark, 'sync_users')}/users")
+    return _reported("users", done.table, done.counts)
 
 
-def sync_courses(spark, data_dir):
-    """Build the courses table from the log (first run); returns the new table."""
-    t = _t(spark, data_dir)
-    store = _sync.empty_table(spark, "courses")
-    return _sync.sync_courses(t.access_log, store, f"{new_work_dir(spark, 'sync_courses')}/courses").table
+def sync_courses(spark, data_dir, stored=None):
+    """Merge the log's courses into the stored ones (none on a first run); returns the new table."""
+    done = _sync.sync_courses(_t(spark, data_dir).access_log, _stored(spark, "courses", stored),
+                              f"{new_work_dir(spark, 'sync_courses')}/courses")
+    return _reported("courses", done.table, done.counts)
 
 
-def sync_activities(spark, data_dir):
-    """Build the activities table from the log (first run); returns the new table."""
-    t = _t(spark, data_dir)
-    store = _sync.empty_table(spark, "activities")
-    return _sync.sync_activities(t.access_log, store, f"{new_work_dir(spark, 'sync_activities')}/activities").table
+def sync_activities(spark, data_dir, stored=None):
+    """Merge the log's activities into the stored ones (none on a first run); returns the new table."""
+    done = _sync.sync_activities(_t(spark, data_dir).access_log, _stored(spark, "activities", stored),
+                                 f"{new_work_dir(spark, 'sync_activities')}/activities")
+    return _reported("activities", done.table, done.counts)
 
 
-def sync_classes(spark, data_dir):
-    """Build the classes table from the log (first run); returns the new table."""
-    t = _t(spark, data_dir)
-    store = _sync.empty_table(spark, "classes")
-    return _sync.sync_classes(t.access_log, store, f"{new_work_dir(spark, 'sync_classes')}/classes").table
+def sync_classes(spark, data_dir, stored=None):
+    """Merge the log's classes into the stored ones (none on a first run); returns the new table."""
+    done = _sync.sync_classes(_t(spark, data_dir).access_log, _stored(spark, "classes", stored),
+                              f"{new_work_dir(spark, 'sync_classes')}/classes")
+    return _reported("classes", done.table, done.counts)
 
 
-def sync_enrollment(spark, data_dir):
-    """Append the log's new (class, user) pairs to an enrolment table (empty on a first run)."""
-    t = _t(spark, data_dir)
+def sync_enrollment(spark, data_dir, stored=None):
+    """The stored (class, user) pairs (none on a first run) and the log's new ones, which alone are written."""
     location = f"{new_work_dir(spark, 'sync_enrollment')}/enrollment"
-    stored = _sync.empty_table(spark, "enrollment")
-    append_rows(_sync.new_enrollment_pairs(t.access_log, stored), location)
-    return read_table(spark, location, schemas.ENROLLMENT)
+    known = _stored(spark, "enrollment", stored)
+    inserted = Observation("sync_enrollment_pairs")
+    pairs = _sync.new_enrollment_pairs(_t(spark, data_dir).access_log, known)
+    append_rows(pairs.observe(inserted, F.count(F.lit(1)).alias("inserted")), location)
+    return _reported("enrollment", known.unionByName(read_table(spark, location, schemas.ENROLLMENT)), inserted.get)
 
 
-def sync_works(spark, data_dir):
+def sync_works(spark, data_dir, stored=None):
     """Merge valid submissions into the stored works; returns the new table."""
     t = _t(spark, data_dir)
     out = new_work_dir(spark, "sync_works")
-    evidence = _validation.evidence_from_log(t.access_log)
-    return _sync.sync_works(t.works_export, t.student_works, evidence, f"{out}/student_works",
-                            f"{out}/rejected_works").table
+    works = _stored(spark, "student_works", stored) if stored else t.student_works
+    done = _sync.sync_works(t.works_export, works, _validation.evidence_from_log(t.access_log), f"{out}/student_works",
+                            f"{out}/rejected_works")
+    return _reported("student_works", done.table, done.counts)
 
 
-def sync_all(spark, data_dir):
-    """Run the whole sync into a new folder; returns row counts per table and action."""
+def sync_all(spark, data_dir, store=None, target=None):
+    """Run the whole sync; returns row counts per table and action.
+
+    ``store`` is the folder of tables that an earlier run wrote, and ``target`` a new folder for this run's.
+    """
     t = _t(spark, data_dir)
     exports = _sync.Exports(t.users_export, t.access_log, t.works_export)
-    _, counts = _sync.sync_all(exports, _first_run_store(t), new_work_dir(spark, "sync_all"))
+    before = _sync.Store.read(spark, store) if store else _first_run_store(t)
+    _, counts = _sync.sync_all(exports, before, target or new_work_dir(spark, "sync_all"))
     return counts
 
 
@@ -531,6 +558,6 @@ def upsert_solutions(spark, data_dir):
 def record_self_checks(spark, data_dir):
     """Apply the batch of self-check answers; returns the new student works."""
     t = _t(spark, data_dir)
-    table, _ = _forms.record_self_checks(t.student_works, t.users, t.self_check_answers,
-                                         f"{new_work_dir(spark, 'record_self_checks')}/student_works")
-    return table
+    table, counts = _forms.record_self_checks(t.student_works, t.users, t.self_check_answers,
+                                              f"{new_work_dir(spark, 'record_self_checks')}/student_works")
+    return _reported("self_checks", table, counts)

@@ -6,6 +6,8 @@ import os
 import tempfile
 from datetime import datetime
 
+import pytest
+
 from learnlytics import schemas
 from learnlytics.sources import csv_export, workbooks
 from learnlytics.sources.tables import TableFolder, append_rows, read_table, write_new_table
@@ -106,6 +108,42 @@ def test_command_line_runs_a_job(spark, sf001, capsys):
         "class_id", "user_id").distinct().count()
 
 
+@pytest.mark.parametrize("job,given,holds", [
+    ("completion_leaderboard", ["k=3"], "position <= 3"),
+    ("clean_visits", ["course_id=900", "min_seconds=60"], "course_id = 900 and duration_s > 60"),
+    ("visit_times", ["tz=Asia/Shanghai"], "left(enter_local, 10) >= '2024-02-19'"),
+    ("learner_levels", ['weights={"point_gap": 1e9}', "gaps=[1, 1, 1, 1]"],
+     "level = points and (track <> 'persistence' or points = 0)"),
+])
+def test_command_line_passes_parameters(spark, sf001, job, given, holds):
+    from learnlytics.__main__ import main
+
+    out = os.path.join(tempfile.mkdtemp(prefix="learnlytics-cli-"), job)
+    assert main([job, sf001, out, *[part for g in given for part in ("--set", g)]]) == 0
+    rows = spark.read.parquet(out)
+    assert rows.count() > 0 and rows.filter(f"not ({holds})").count() == 0
+
+
+def test_command_line_refuses_unknown_parameters(sf001):
+    from learnlytics.__main__ import main
+
+    with pytest.raises(SystemExit):
+        main(["clean_visits", sf001, "unused", "--set", "nothing=1"])
+
+
+@pytest.mark.parametrize("job", ["sync_users", "sync_courses", "sync_activities", "sync_classes", "sync_enrollment", "sync_works"])
+def test_second_sync_goes_on_from_the_first(spark, sf001, caplog, job):
+    from learnlytics.__main__ import main
+
+    folder = tempfile.mkdtemp(prefix="learnlytics-cli-")
+    assert main([job, sf001, f"{folder}/first"]) == 0
+    caplog.clear()
+    assert main([job, sf001, f"{folder}/second", "--set", f"stored={folder}/first"]) == 0
+    assert "0 inserted" in caplog.text and ("0 updated" in caplog.text or job == "sync_enrollment")
+    first, second = (spark.read.parquet(f"{folder}/{run}") for run in ("first", "second"))
+    assert first.count() == second.count() and first.exceptAll(second).count() == 0
+
+
 def test_log_written_by_date_prunes_the_export_window(spark, sf001):
     from learnlytics.operators import clean
     from learnlytics.sources.tables import write_log_by_date
