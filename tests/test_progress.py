@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from learnlytics import schemas
 from learnlytics.operators import badges, features, progress, scoring
 from learnlytics.plans import jobs
+from learnlytics.session import new_work_dir
 
 DAY = 86_400_000
 START = int(datetime(2024, 12, 16, tzinfo=timezone.utc).timestamp() * 1000)
@@ -79,3 +80,10 @@ def test_third_sync_of_the_same_exports_changes_nothing(spark):
     single = {(r.table_name, r.action): r.rows for r in jobs.sync_all(spark, os.path.join(data_root(), "sf0.001")).collect()}
     for table in ("courses", "activities", "classes", "enrollment", "student_works"):
         assert counts[1, table, "inserted"] + counts[2, table, "inserted"] == single[table, "inserted"]
+
+
+def test_whole_sync_goes_on_from_a_stored_one(spark):
+    data, store = os.path.join(data_root(), "sf0.001"), new_work_dir(spark, "test-store")
+    jobs.sync_all(spark, data, target=f"{store}/1")
+    again = jobs.sync_all(spark, data, store=f"{store}/1", target=f"{store}/2")
+    assert again.filter("action in ('inserted', 'updated') and rows > 0").count() == 0
