@@ -2,9 +2,9 @@
 
 The filter holds each counted word or word pair once per level of its
 quantised count, so the count is read back by asking for level after level until one
-is missing.  It is built in regions, one per part of the counts, and has a fixed greatest
-size (``MOST_BYTES``); word pairs seen once are never kept, and if the
-rest outgrows the filter, the least frequent pairs go first.
+is missing.  It is built in regions, one per part of the counts, and grows with them: every
+word and pair is in it.  Tasks get it in slices of about ``SLICE_BYTES`` and hold
+one at a time; a batch of texts asks all slices in turn, and each answers for its own keys.
 
 A token's probability mixes what followed the word before it with how frequent
 the token is by itself.  Beside this, exact counts give every text a unigram baseline: frequent
@@ -20,6 +20,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +30,8 @@ from .words import SPACED, blobs, chunks, hash_words, mix
 
 #: A word is frequent if more than one in so many tokens is that word.
 FREQUENT = 50_000
-#: Greatest size of the filter that every task holds.
-MOST_BYTES = 64_000_000
+#: Size of the part of the filter that a task holds at a time.
+SLICE_BYTES = 64_000_000
 BITS_PER_LEVEL = 10
 PROBES = 4
 #: Weight of what follows the word before; the rest goes to the token by itself.
@@ -37,6 +39,8 @@ PAIR_WEIGHT = 0.05
 PART_BYTES = 16_000_000
 #: Quantised counts: each level's least count.
 LEVELS = np.unique(np.floor(1.5 ** np.arange(60))).astype(np.int64)
+#: The middle of each count level; level 0 was never counted.
+MIDDLE = np.concatenate([[0.0], np.sqrt(LEVELS * np.append(LEVELS[1:] - 1.0, LEVELS[-1]))])
 END = np.uint64(0x0DDB1A5E5BAD5EED)
 
 
@@ -71,30 +75,47 @@ def _count(parts: int):
     return read
 
 
+def _sum(keys: list[bytes], counts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order with their summed counts."""
+    own, n = np.frombuffer(b"".join(keys), np.uint64), np.frombuffer(b"".join(counts), np.uint32)
+    order = np.argsort(own)
+    own, n = own[order], n[order].astype(np.int64)
+    first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]])) if len(own) else np.zeros(0, np.int64)
+    return own[first], np.add.reduceat(n, first) if len(own) else n
+
+
 def _merge(group: pa.Table) -> pa.Table:
-    """Summed counts of one part; pairs seen once go."""
-    keys = np.frombuffer(b"".join(group["keys"].to_pylist()), np.uint64)
-    counts = np.frombuffer(b"".join(group["counts"].to_pylist()), np.uint32)
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order].astype(np.int64)
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    keys, counts = keys[first], np.add.reduceat(counts, first)
-    total, pair = int(counts.sum()), group["pair"][0].as_py()
-    if pair:
-        keys, counts = keys[counts > 1], counts[counts > 1]
-    level = np.searchsorted(LEVELS, counts, "right")
-    return pa.table({"part": pa.array([group["part"][0].as_py()], pa.int64()), "pair": [pair], "keys": pa.array([keys.tobytes()], pa.binary()),
-                     "counts": pa.array([counts.tobytes()], pa.binary()), "total": pa.array([total], pa.int64()),
-                     "levels": pa.array([np.bincount(level, minlength=len(LEVELS) + 1).tolist()], pa.list_(pa.int64()))})
+    """The summed word counts of one part, and its region of the filter, which holds its words and pairs."""
+    kinds = [group.filter(pc.equal(group["pair"], pair)) for pair in (False, True)]
+    (words, counts), (pairs, pair_counts) = (_sum(x["keys"].to_pylist(), x["counts"].to_pylist()) for x in kinds)
+    region = Filter.region(np.concatenate([words, pairs]), np.concatenate([counts, pair_counts]))
+    return pa.table({"part": pa.array([group["part"][0].as_py()], pa.int64()), "keys": pa.array([words.tobytes()], pa.binary()),
+                     "counts": pa.array([counts.tobytes()], pa.binary()), "total": pa.array([int(counts.sum())], pa.int64()),
+                     "region": pa.array([region], pa.binary())})
 
 
 class Filter:
-    """The regions of a log-frequency Bloom filter on end; a key's region is its part."""
+    """A log-frequency Bloom filter in slices, each some regions on end; a key's region is its part."""
 
-    def __init__(self, regions: list[bytes]):
-        sizes = np.array([len(x) for x in regions], np.int64)
-        self.bits = np.frombuffer(b"".join(regions), np.uint8)
-        self.base, self.sizes = np.cumsum(sizes) - sizes, sizes
+    def __init__(self, parts: int):
+        self.slices: list[Broadcast] = []
+        self.slice_of, self.base, self.sizes = np.full(parts, -1), np.zeros(parts, np.int64), np.zeros(parts, np.int64)
+
+    @classmethod
+    def sent(cls, counted: DataFrame, parts: int) -> Filter:
+        """The filter of ``counted(part, region)``, sent to all tasks slice by slice."""
+        out, held, size, send = cls(parts), [], 0, counted.sparkSession.sparkContext.broadcast
+
+        for part, region in counted.select("part", "region").toLocalIterator():
+            if held and size + len(region) > SLICE_BYTES:
+                out.slices.append(send(b"".join(held)))
+                held, size = [], 0
+            out.slice_of[part], out.base[part], out.sizes[part] = len(out.slices), size, len(region)
+            held.append(bytes(region))
+            size += len(region)
+        if held:
+            out.slices.append(send(b"".join(held)))
+        return out
 
     @staticmethod
     def places(keys: np.ndarray, level: int, probe: int, bits: np.ndarray | int) -> np.ndarray:
@@ -102,45 +123,71 @@ class Filter:
         return (mix(keys ^ salt) % np.asarray(bits, np.uint64)).astype(np.int64)
 
     @classmethod
-    def region(cls, keys: np.ndarray, counts: np.ndarray, size: int) -> bytes:
-        bits = np.zeros(size * 8, bool)
+    def region(cls, keys: np.ndarray, counts: np.ndarray) -> bytes:
         top = np.searchsorted(LEVELS, counts, "right")
+        size = int(top.sum()) * BITS_PER_LEVEL // 8 + 8
+        bits = np.zeros(size * 8, bool)
         for level in range(int(top.max(initial=0))):
             mine = keys[top > level]
             for probe in range(PROBES):
                 bits[cls.places(mine, level, probe, size * 8)] = True
         return np.packbits(bits).tobytes()
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The middle of each key's count level; 0 if it was never counted."""
-        part = (keys % np.uint64(len(self.sizes))).astype(np.int64)
-        level, open_keys = np.zeros(len(keys), np.int64), np.arange(len(keys))
+    def levels(self, asked: list[np.ndarray]) -> list[np.ndarray]:
+        """The count level of each key of each array; 0 if it was never counted."""
+        parts = [(keys % np.uint64(len(self.sizes))).astype(np.int32) for keys in asked]
+        found = [np.zeros(len(keys), np.uint8) for keys in asked]
+        for i, held in enumerate(self.slices):
+            bits = np.frombuffer(held.value, np.uint8)
+            for keys, part, level in zip(asked, parts, found):
+                mine = np.flatnonzero(self.slice_of[part] == i)
+                level[mine] = self._levels(bits, keys[mine], part[mine])
+            if len(self.slices) > 1:
+                _let_go(held)
+        return found
+
+    def _levels(self, bits: np.ndarray, keys: np.ndarray, part: np.ndarray) -> np.ndarray:
+        level, open_keys = np.zeros(len(keys), np.uint8), np.arange(len(keys))
         for at in range(len(LEVELS)):
             for probe in range(PROBES):
                 own = part[open_keys]
                 place = self.places(keys[open_keys], at, probe, self.sizes[own] * 8)
-                open_keys = open_keys[(self.bits[self.base[own] + (place >> 3)] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1]
+                open_keys = open_keys[(bits[self.base[own] + (place >> 3)] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1]
             if not len(open_keys):
                 break
             level[open_keys] = at + 1
-        middle = np.concatenate([[0.0], np.sqrt(LEVELS * np.append(LEVELS[1:] - 1.0, LEVELS[-1]))])
-        return middle[level]
+        return level
+
+
+def _let_go(held: Broadcast) -> None:
+    """Forget the loaded value of a broadcast, which would else stay in memory; tasks load it again from their disk.
+
+    With encrypted input and output there is no such file, and the value stays.
+    """
+    if getattr(held, "_path", None):
+        vars(held).pop("_value", None)
 
 
-def _score(model, parts: int):
+def _score(model, known: Filter, parts: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, common_counts, known, total, distinct = model.value
+        common, common_counts, total, distinct = model.value
         room = total + distinct + 1
         for batch in batches:
+            cut, asked = [], []
             for row, end, data, offsets in chunks(batch.column(1)):
                 words, begins = hash_words(data, offsets, SPACED)
-                tokens, before, rows = _sequence(words, begins)
+                tokens, before, _ = _sequence(words, begins)
                 alone, place = np.unique(tokens, return_inverse=True)
-                single = known.counts(alone)
-                previous = np.searchsorted(alone, before)
-                pair = known.counts(_pairs(before, tokens))
-                after = np.maximum(np.where(alone[np.minimum(previous, len(alone) - 1)] == before,
-                                            single[np.minimum(previous, len(alone) - 1)], 0), np.maximum(pair, 1))
+                cut.append((row, end, begins, alone, place.astype(np.int32)))
+                asked += [alone, _pairs(before, tokens)]
+            levels = known.levels(asked)
+            del asked
+            for i, (row, end, begins, alone, place) in enumerate(cut):
+                single, pair = MIDDLE[levels[2 * i]], MIDDLE[levels[2 * i + 1]]
+                tokens = alone[place]
+                rows = np.repeat(np.arange(end - row), np.diff(begins) + 1)
+                previous = np.concatenate([[np.searchsorted(alone, END)], place[:-1]])
+                after = np.maximum(single[previous], np.maximum(pair, 1))
                 chance = PAIR_WEIGHT * pair / after + (1 - PAIR_WEIGHT) * (single[place] + 1) / room
                 score = np.bincount(rows, np.log10(chance), end - row)
                 at = np.minimum(np.searchsorted(common, alone), max(len(common) - 1, 0))
@@ -150,12 +197,12 @@ def _score(model, parts: int):
                 base = np.bincount(rows, np.where(found, np.log10(exact + 1.0), 0)[place], end - row) - n_tokens * np.log10(room)
                 n_known = np.bincount(rows, found[place], end - row).astype(np.int64)
                 rare = ~found[place]
-                cut = blobs((tokens[rare] % np.uint64(parts)).astype(np.int64), tokens[rare], rows[rare].astype(np.int32))
+                apart = blobs((tokens[rare] % np.uint64(parts)).astype(np.int64), tokens[rare], rows[rare].astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([uuid.uuid4().hex]), pa.array([batch.column(0).slice(row, end - row).to_pylist()], pa.list_(pa.int64())),
                      *(pa.array([x.tolist()], pa.list_(t)) for x, t in ((n_tokens, pa.int64()), (n_known, pa.int64()),
                                                                         (base, pa.float64()), (score, pa.float64()))),
-                     pa.array([[{"part": p, "keys": k, "rows": r} for p, (k, r) in cut]],
+                     pa.array([[{"part": p, "keys": k, "rows": r} for p, (k, r) in apart]],
                               pa.list_(pa.struct([("part", pa.int64()), ("keys", pa.binary()), ("rows", pa.binary())])))],
                     ["block", "doc_id", "n_tokens", "n_known", "base", "score", "rare"])
     return read
@@ -201,32 +248,9 @@ def model_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     size = training.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = int(size // PART_BYTES) + 12
     counted = written(training.select("text").mapInArrow(_count(parts), "part long, pair boolean, keys binary, counts binary")
-                      .groupBy("part", "pair").applyInArrow(
-                          _merge, "part long, pair boolean, keys binary, counts binary, total long, levels array<long>"), "counts")
-    totals = counted.groupBy("pair").agg(
-        F.sum("total").alias("total"), *[F.sum(F.col("levels")[i]).alias(f"level{i}") for i in range(len(LEVELS) + 1)]).collect()
-    levels = {r["pair"]: [r[f"level{i}"] for i in range(len(LEVELS) + 1)] for r in totals}
-    total = next((r["total"] for r in totals if not r["pair"]), 0)
-    distinct = sum(levels.get(False, []))
-
-    # The least counts with which words and pairs fit into the filter.
-    least = {False: 1, True: 2}
-    bits = lambda pair: BITS_PER_LEVEL * sum(n * i for i, n in enumerate(levels.get(pair, [])) if i and LEVELS[i - 1] >= least[pair])
-    for pair in (True, False):
-        while bits(False) + bits(True) > 8 * MOST_BYTES and least[pair] < LEVELS[-1]:
-            least[pair] = int(LEVELS[np.searchsorted(LEVELS, least[pair], "right")])
-
-    def build(group: pd.DataFrame) -> pd.DataFrame:
-        keys, counts = [], []
-        for pair, own, n in zip(group["pair"], group["keys"], group["counts"]):
-            n = np.frombuffer(n, np.int64)
-            keys.append(np.frombuffer(own, np.uint64)[n >= least[bool(pair)]])
-            counts.append(n[n >= least[bool(pair)]])
-        keys, counts = np.concatenate(keys), np.concatenate(counts)
-        need = int(np.searchsorted(LEVELS, counts, "right").sum()) * BITS_PER_LEVEL // 8 + 8
-        return pd.DataFrame({"part": [group["part"].iloc[0]], "region": [Filter.region(keys, counts, need)]})
-
-    regions = {r[0]: bytes(r[1]) for r in counted.groupBy("part").applyInPandas(build, "part long, region binary").collect()}
+                      .groupBy("part").applyInArrow(_merge, "part long, keys binary, counts binary, total long, region binary"), "counts")
+    total, distinct = counted.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum(F.octet_length("keys")), F.lit(0)) / 8).first()
+    distinct = int(distinct)
 
     def frequent(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -235,17 +259,16 @@ def model_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
                 top = n * FREQUENT > total
                 yield pd.DataFrame({"key": np.frombuffer(keys, np.int64)[top], "n": n[top]})
 
-    common = counted.filter("not pair").select("keys", "counts").mapInPandas(frequent, "key long, n long").collect()
+    common = counted.select("keys", "counts").mapInPandas(frequent, "key long, n long").collect()
     keys = np.array([r[0] for r in common], np.int64).view(np.uint64)
     order = np.argsort(keys)
-    model = spark.sparkContext.broadcast((keys[order], np.array([r[1] for r in common], np.int64)[order],
-                                          Filter([regions.get(p, bytes(8)) for p in range(parts)]), total, distinct))
+    model = spark.sparkContext.broadcast((keys[order], np.array([r[1] for r in common], np.int64)[order], total, distinct))
 
     blocks = written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _score(model, parts), "block string, doc_id array<long>, n_tokens array<long>, n_known array<long>, base array<double>, "
+        _score(model, Filter.sent(counted, parts), parts), "block string, doc_id array<long>, n_tokens array<long>, n_known array<long>, base array<double>, "
         "score array<double>, rare array<struct<part:long,keys:binary,rows:binary>>"), "blocks")
     rare = blocks.select("block", F.explode("rare").alias("r")).select("block", "r.part", "r.keys", "r.rows")
-    single = counted.filter("not pair").select("part", "keys", "counts")
+    single = counted.select("part", "keys", "counts")
     added = rare.groupBy("part").cogroup(single.groupBy("part")).applyInPandas(
         _look_up, "block string, rows binary, base binary, known binary")
     scored = blocks.drop("rare").groupBy("block").cogroup(added.groupBy("block")).applyInPandas(

@@ -196,6 +196,27 @@ def test_baseline_scores_are_exact_and_the_model_knows_copies(docs, texts):
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / room) for w in own)) and r.score < 0
 
 
+def test_model_holds_every_pair_in_slices_of_any_size(spark, monkeypatch):
+    import math
+
+    pick = random.Random(4)
+    texts = [" ".join(pick.choices([f"w{i}" for i in range(300)], k=8)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    own = [[None, *t.split(), None] for t in texts]
+    words, pairs = Counter(w for t in own for w in t[1:]), Counter(p for t in own for p in itertools.pairwise(t))
+    assert sum(n == 1 for n in pairs.values()) > 1000
+    middle = lambda n: language_model.MIDDLE[sum(n >= x for x in language_model.LEVELS)]
+    room, weight = sum(words.values()) + len(words) + 1, language_model.PAIR_WEIGHT
+    want = [sum(math.log10(weight * middle(pairs[a, b]) / max(middle(words[a]), middle(pairs[a, b]))
+                           + (1 - weight) * (middle(words[b]) + 1) / room) for a, b in itertools.pairwise(t)) for t in own]
+    whole = {r.doc_id: r.score for r in language_model.model_scores(docs, docs).collect()}
+    # The filter takes a few counts for one level higher.
+    assert sum(whole[i] == pytest.approx(x) for i, x in enumerate(want)) > 120
+    assert all(whole[i] == pytest.approx(x, rel=0.1) for i, x in enumerate(want))
+    monkeypatch.setattr(language_model, "SLICE_BYTES", 500)
+    assert {r.doc_id: r.score for r in language_model.model_scores(docs, docs).collect()} == pytest.approx(whole)
+
+
 def test_toxicity_learns_words_stems_and_disguises(spark):
     # Made-up labelled texts: "blorg" with any ending is toxic.
     pick = random.Random(3)
