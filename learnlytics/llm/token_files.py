@@ -82,19 +82,26 @@ class Encoder:
     Byte-level BPE first cuts a text into pieces, never merges bytes across
     them, and starts a piece at every space but those within white space.  So
     a text may be cut before its spaces, and words keep their ids everywhere.
+    Texts that hold one of the tokens added to the vocabulary, such as an end
+    marker, go through the tokenizer itself, which has rules of its own for them.
     Ids take 16 bits if the vocabulary allows it, else 32.
     """
 
     def __init__(self, path: str, end_id: int):
         tokenizer = Tokenizer.from_file(path)
         self.width = 2 if max(tokenizer.get_vocab_size(), end_id + 1) <= 2**16 else 4
-        kind = "H" if self.width == 2 else "I"
-        self.end = array(kind, [end_id]).tobytes()
-        self.pieces = _Pieces(tokenizer.model, kind)
+        self.kind = "H" if self.width == 2 else "I"
+        self.end = array(self.kind, [end_id]).tobytes()
+        self.tokenizer = tokenizer
+        added = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or "(?!)")
+        self.pieces = _Pieces(tokenizer.model, self.kind)
         self.words = _Words(self.pieces)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text and the end id."""
+        if self.added.search(text):
+            return array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes() + self.end
         if len(self.words) + len(self.pieces) > REMEMBERED:
             self.words.clear()
             self.pieces.clear()

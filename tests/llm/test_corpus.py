@@ -170,10 +170,12 @@ def test_encoder_cuts_as_the_tokenizer_does():
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoder, tokenizer = token_files.Encoder(path, 0), Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    marked = "a <|endoftext|> b"
+    assert encoder.encode(marked) == b"".join(x.to_bytes(2, "little") for x in (64, 220, 50256, 275, 0))
+    plain = st.text(alphabet=" \n\t a'sbl1.é中😀\xa0\x00<|endoftext|>", max_size=30)
 
     @settings(max_examples=500, deadline=None)
-    @given(st.text(alphabet=" \n\t a'sbl1.é中😀\xa0\x00<|endoftext|>", max_size=30))
+    @given(plain | st.lists(plain | st.just("<|endoftext|>"), max_size=4).map("".join))
     def same(text):
         ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
         assert encoder.encode(text) == b"".join(x.to_bytes(2, "little") for x in ids)
