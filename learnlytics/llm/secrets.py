@@ -1,7 +1,8 @@
 """Leaked secrets in texts: candidates by pattern, false positives removed by a random forest.
 
 Everything runs in DataFrame functions and Spark's own machine learning.
-A candidate is a long unbroken run of letters, digits and a few signs.  The forest
+A candidate is a long unbroken run of letters, digits and a few signs, or whatever
+value of ``LEAST`` characters or more follows an assignment or a credential word.  The forest
 judges it by its length, how often its characters change kind, how much of it
 common words cover, the place that the text came from, and the words before it.
 """
@@ -18,8 +19,19 @@ from pyspark.sql import functions as F
 from .tables import written
 
 RUN = r"[A-Za-z0-9+/_\-]{16,}"
-#: The places where a run begins.
-RUN_BEGINS = rf"(?<![A-Za-z0-9+/_\-])(?={RUN})"
+#: Characters of the shortest value.
+LEAST = 4
+#: What values follow, and their characters; the // after the scheme of a URL is no value.
+LEADS = r"""(?:[=:]|\b(?i:password|passwd|passphrase|passcode|pwd|secret|token|key|credentials?|pin)\s)\s{0,3}["'`]?"""
+VALUE = r"""[^\s"'`<>]"""
+#: The places where a run or a value begins.
+BEGINS = rf"""(?<![A-Za-z0-9+/_\-])(?={RUN})|(?<=[=:\s"'`])(?=(?!//|[=:]){VALUE}{{{LEAST}}})(?<={LEADS})"""
+#: What ends a value before white space or a quote does: the next assignment of a list, and punctuation.
+VALUE_ENDS = r"[,;&][\w.\-]+[=:].*$|[.,;:)\]}]+$"
+#: What stands before the password of a URL.
+URL_USER = r"://[^\s/:@]*:$"
+#: Pieces that a value can run through, as others can begin inside it.
+VALUE_PIECES = 8
 #: The last word of a text, if it is short and stands apart; and the characters that it is looked for in.
 LAST_WORD = r"(?<!\S)([^\s=:]{1,15}?)[\s=:\"']+$"
 NEARBY = 40
@@ -31,16 +43,22 @@ MOST_FINDINGS = 50_000
 def candidates(docs: DataFrame) -> DataFrame:
     """(doc_id, path, at, candidate, before) of every candidate in ``docs(doc_id, text, source)``.
 
-    ``at`` numbers the candidates of a text from 0; ``before`` is the word that precedes, lower case, or an
+    ``at`` numbers the candidates of a text in order; ``before`` is the word that precedes, lower case, or an
     empty text.  NULL and empty texts have none.
     """
-    # Every piece but the first begins with a run, and the end of the piece before it is what precedes the run.
-    pieces = F.split(F.concat(F.lit(" "), "text"), RUN_BEGINS, -1)
+    # Every piece but the first begins with a candidate, and the end of the piece before it is what precedes it.
+    pieces = F.split(F.concat(F.lit(" "), "text"), BEGINS, -1)
     runs = lambda cut: F.transform(F.slice(cut, 2, F.size(cut)), lambda piece, i: F.struct(
-        F.regexp_extract(piece, "^" + RUN, 0).alias("candidate"), F.right(F.get(cut, i), F.lit(NEARBY)).alias("nearby")))
-    found = (docs.filter(F.col("text").rlike(RUN)).select("doc_id", F.coalesce("source", F.lit("")).alias("path"), pieces.alias("pieces"))
-             .select("doc_id", "path", F.posexplode(runs(F.col("pieces"))).alias("at", "run")))
-    return found.select("doc_id", "path", "at", "run.candidate", F.lower(F.regexp_extract("run.nearby", LAST_WORD, 1)).alias("before"))
+        F.regexp_extract(piece, "^" + RUN, 0).alias("run"), F.right(F.get(cut, i), F.lit(NEARBY)).alias("nearby"),
+        F.regexp_extract(F.array_join(F.slice(cut, i + 2, VALUE_PIECES), ""), f"^{VALUE}+", 0).alias("value")))
+    found = (docs.select("doc_id", F.coalesce("source", F.lit("")).alias("path"), pieces.alias("pieces")).filter(F.size("pieces") > 1)
+             .select("doc_id", "path", F.posexplode(runs(F.col("pieces"))).alias("at", "found")).select("doc_id", "path", "at", "found.*"))
+    in_url = F.col("nearby").rlike(URL_USER) & F.col("value").rlike("^[^/]+@")
+    value = F.when(in_url, F.regexp_extract("value", "^([^/]+)@", 1)).when(
+        F.col("nearby").rlike(LEADS + "$"), F.regexp_replace("value", VALUE_ENDS, "")).otherwise("")
+    longer = F.when(F.length(value) > F.length("run"), value).otherwise(F.col("run"))
+    return found.select("doc_id", "path", "at", longer.alias("candidate"), F.lower(F.regexp_extract("nearby", LAST_WORD, 1)).alias("before")
+                        ).filter("candidate <> ''")
 
 
 def common_words(found: DataFrame) -> list[str]:
@@ -54,7 +72,7 @@ def with_features(found: DataFrame, words: list[str]) -> DataFrame:
     run = F.col("candidate")
     size = F.length(run)
     uncovered = F.regexp_replace(F.lower(run), "|".join(sorted(words, key=len, reverse=True)) or "(?!)", "")
-    kinds = [F.regexp_count(run, F.lit(p)).cast("double") for p in ("[0-9]+", "[A-Z]+", "[a-z]+", "[+/_\\-]+")]
+    kinds = [F.regexp_count(run, F.lit(p)).cast("double") for p in ("[0-9]+", "[A-Z]+", "[a-z]+", "[^0-9A-Za-z]+")]
     return found.select(
         "*", size.cast("double").alias("size"), sum(kinds[1:], kinds[0]).alias("changes"),
         (F.regexp_count(run, F.lit("[0-9]")) / size).alias("digits"), (F.regexp_count(run, F.lit("[A-Z]")) / size).alias("capitals"),

@@ -260,6 +260,19 @@ def test_secret_scan_removes_false_positives(spark):
     assert got == {i: bool(i % 2) for i in range(120)}
 
 
+def test_short_and_broken_up_values_are_candidates(spark):
+    # Made-up credentials.
+    cases = [("password=Tr0ub4dor&3 and more", "Tr0ub4dor&3"), ("see postgres://app:s3c!r@t@db.local:5432/x", "s3c!r@t"),
+             ('{"pwd": "ab$9"}', "ab$9"), ("the password hunter2.", "hunter2"), ("Password=x!y%z;Server=db", "x!y%z"),
+             ("a=1&token=0123456789abcdef01&b=2", "0123456789abcdef01"), ("secret: q!abcdefghijklmnop1", "q!abcdefghijklmnop1"),
+             ("plain 0123456789abcdef01, here", "0123456789abcdef01")]
+    docs = spark.createDataFrame([(i, t, "s") for i, (t, _) in enumerate(cases)], "doc_id long, text string, source string")
+    got = {(r.doc_id, r.candidate) for r in secrets.candidates(docs).collect()}
+    assert {(i, want) for i, (_, want) in enumerate(cases)} <= got
+    none = spark.createDataFrame([(1, "plain words, none of them long", "s"), (2, None, None)], docs.schema)
+    assert secrets.candidates(none).count() == 0
+
+
 def test_missing_and_repeated_ids(odd):
     assert similar.similar_documents(odd).count() == 5
     assert lines.without_shared_lines(odd).count() == 5
