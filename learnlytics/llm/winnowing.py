@@ -1,6 +1,8 @@
 """Document fingerprints by winnowing, in DataFrame functions alone.
 
-A text is read as pieces of up to eight characters that never cross white space.
+A text is read as pieces of up to eight characters that never cross white space: short
+words are one piece each, and longer unbroken text, such as Chinese or Thai, gives
+one at every character that seven more follow, so its pieces don't depend on where it begins.
 Every ``GRAM`` pieces in a row are hashed, and of every ``WINDOW`` hashes in a row the
 smallest is kept, the rightmost of equal ones, with its position.  Two texts that share
 ``GRAM + WINDOW - 1`` pieces in a row are thus sure to share a hash, and
@@ -16,7 +18,7 @@ from .tables import written
 
 GRAM = 3
 WINDOW = 6
-PIECE = r"\S{1,8}"
+PIECE = r"(?=(\S{8}|(?<!\S)\S{1,7}(?!\S)))"
 #: A kept hash has 36 bits; the 27 below count down with the position, so the smallest is the rightmost.
 _PLACES = 2**27 - 1
 #: Documents in one slice of the doc_id order, on average.
@@ -30,7 +32,7 @@ def _let(value: Column, body) -> Column:
 
 def fingerprint(text: Column) -> Column:
     """Kept hashes with their positions, packed into longs, in text order; a text without words has none."""
-    pieces = F.transform(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), lambda p: F.xxhash64(p))
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(PIECE), F.lit(1)), lambda p: F.xxhash64(p))
     packed = lambda codes: F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(codes) - GRAM, F.lit(0))),
         lambda i: F.shiftleft(F.xxhash64(*[F.get(codes, i + k) for k in range(GRAM)]).bitwiseAND(F.lit(2**36 - 1)), 27)

@@ -135,7 +135,8 @@ def test_fingerprints_share_what_texts_share(docs, texts):
     got = {r.doc_id: r for r in docs.select("doc_id", winnowing.fingerprint(F.col("text")).alias("f")).withColumn(
         "hashes", winnowing.hashes(F.col("f"))).withColumn("at", winnowing.positions(F.col("f"))).collect()}
     reach = winnowing.GRAM + winnowing.WINDOW - 1
-    pieces = {3 * i: re.findall(r"\S{1,8}", t or "") for i, t in enumerate(texts)}
+    cut = lambda word: [word[k : k + 8] for k in range(max(1, len(word) - 7))]
+    pieces = {3 * i: [p for word in re.findall(r"\S+", t or "", re.ASCII) for p in cut(word)] for i, t in enumerate(texts)}
     for a, b in itertools.combinations(pieces, 2):
         if pieces[a] == pieces[b]:
             assert got[a].hashes == got[b].hashes
@@ -146,6 +147,14 @@ def test_fingerprints_share_what_texts_share(docs, texts):
         assert bool(row.f) == bool(pieces[i]) and row.at == sorted(row.at) and all(0 <= k < len(pieces[i]) for k in row.at)
 
 
+def test_fingerprints_of_unbroken_text_outlive_a_shift(spark):
+    # Random Chinese characters without a space, and the same with one more at the front.
+    text = "".join(random.Random(6).choices([chr(c) for c in range(0x4E00, 0x5E00)], k=300))
+    both = spark.createDataFrame([(text, "新" + text)], "a string, b string")
+    print_of = lambda name: winnowing.hashes(winnowing.fingerprint(F.col(name)))
+    assert both.select(winnowing.likeness(print_of("a"), print_of("b"))).first()[0] > 0.9
+
+
 def test_next_document_follows_the_order(docs, texts):
     got = {r.doc_id: r.next.text for r in winnowing.with_next_document(docs.select("doc_id", "text")).collect()}
     assert got == {3 * i: texts[(i + 1) % len(texts)] for i in range(len(texts))}
