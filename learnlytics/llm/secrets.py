@@ -4,7 +4,7 @@ Everything runs in DataFrame functions and Spark's own machine learning.
 A candidate is a long unbroken run of letters, digits and a few signs, or whatever
 value of ``LEAST`` characters or more follows an assignment or a credential word.  The forest
 judges it by its length, how often its characters change kind, how much of it
-common words cover, the place that the text came from, and the words before it.
+common words cover, the place that the text came from, and the words before and after it.
 """
 
 from __future__ import annotations
@@ -35,36 +35,39 @@ VALUE_PIECES = 8
 #: The last word of a text, if it is short and stands apart; and the characters that it is looked for in.
 LAST_WORD = r"(?<!\S)([^\s=:]{1,15}?)[\s=:\"']+$"
 NEARBY = 40
+#: The word after the stretch without white space that a candidate begins, if it is short.
+NEXT_WORD = r"""^\S++\s++([^\s=:"']{1,15})(?![^\s=:"'])"""
 #: Common words that count as covered, and labelled findings that the forest learns from, at most.
 DICTIONARY = 300
 MOST_FINDINGS = 50_000
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """(doc_id, path, at, candidate, before) of every candidate in ``docs(doc_id, text, source)``.
+    """(doc_id, path, at, candidate, before, after) of every candidate in ``docs(doc_id, text, source)``.
 
-    ``at`` numbers the candidates of a text in order; ``before`` is the word that precedes, lower case, or an
-    empty text.  NULL and empty texts have none.
+    ``at`` numbers the candidates of a text in order; ``before`` and ``after`` are the words beside it, lower case, or
+    empty texts.  NULL and empty texts have none.
     """
     # Every piece but the first begins with a candidate, and the end of the piece before it is what precedes it.
     pieces = F.split(F.concat(F.lit(" "), "text"), BEGINS, -1)
+    rest = lambda cut, i: F.array_join(F.slice(cut, i + 2, VALUE_PIECES), "")
     runs = lambda cut: F.transform(F.slice(cut, 2, F.size(cut)), lambda piece, i: F.struct(
         F.regexp_extract(piece, "^" + RUN, 0).alias("run"), F.right(F.get(cut, i), F.lit(NEARBY)).alias("nearby"),
-        F.regexp_extract(F.array_join(F.slice(cut, i + 2, VALUE_PIECES), ""), f"^{VALUE}+", 0).alias("value")))
+        F.regexp_extract(rest(cut, i), f"^{VALUE}+", 0).alias("value"), F.regexp_extract(rest(cut, i), NEXT_WORD, 1).alias("next")))
     found = (docs.select("doc_id", F.coalesce("source", F.lit("")).alias("path"), pieces.alias("pieces")).filter(F.size("pieces") > 1)
              .select("doc_id", "path", F.posexplode(runs(F.col("pieces"))).alias("at", "found")).select("doc_id", "path", "at", "found.*"))
     in_url = F.col("nearby").rlike(URL_USER) & F.col("value").rlike("^[^/]+@")
     value = F.when(in_url, F.regexp_extract("value", "^([^/]+)@", 1)).when(
         F.col("nearby").rlike(LEADS + "$"), F.regexp_replace("value", VALUE_ENDS, "")).otherwise("")
     longer = F.when(F.length(value) > F.length("run"), value).otherwise(F.col("run"))
-    return found.select("doc_id", "path", "at", longer.alias("candidate"), F.lower(F.regexp_extract("nearby", LAST_WORD, 1)).alias("before")
-                        ).filter("candidate <> ''")
+    return found.select("doc_id", "path", "at", longer.alias("candidate"), F.lower(F.regexp_extract("nearby", LAST_WORD, 1)).alias("before"),
+                        F.lower("next").alias("after")).filter("candidate <> ''")
 
 
-def common_words(found: DataFrame) -> list[str]:
-    """The most frequent plain words that stand before candidates, over all texts."""
-    words = found.filter(F.col("before").rlike("^[a-z]{3,8}$")).groupBy("before").count()
-    return [r[0] for r in words.orderBy(F.desc("count"), "before").limit(DICTIONARY).collect()]
+def common_words(docs: DataFrame) -> list[str]:
+    """The most frequent plain words of all texts."""
+    words = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).filter(F.col("word").rlike("^[a-z]{3,8}$"))
+    return [r[0] for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY).collect()]
 
 
 def with_features(found: DataFrame, words: list[str]) -> DataFrame:
@@ -88,7 +91,7 @@ def learn_secrets(features: DataFrame, findings: DataFrame, most: int = MOST_FIN
     count = known.count()
     if count > most:
         known = known.filter(F.pmod(F.xxhash64("doc_id", "at"), F.lit(1_000_000)) < int(1_000_000 * most / count))
-    words = FeatureHasher(inputCols=["path", "before"], outputCol="words", numFeatures=128)
+    words = FeatureHasher(inputCols=["path", "before", "after"], outputCol="words", numFeatures=128)
     numbers = VectorAssembler(inputCols=["size", "changes", "digits", "capitals", "covered", "variety", "words"], outputCol="features")
     forest = RandomForestClassifier(numTrees=30, maxDepth=7, seed=7)
     return Pipeline(stages=[words, numbers, forest]).fit(known)
@@ -100,7 +103,7 @@ def secret_scan(docs: DataFrame, findings: DataFrame) -> DataFrame:
     score is the forest's share for a secret, from 0 to 1; those under one half are false positives.
     """
     found = written(candidates(docs), "candidates")
-    features = written(with_features(found, common_words(found)), "features")
+    features = written(with_features(found, common_words(docs)), "features")
     model = learn_secrets(features, findings)
     return model.transform(features).select(
         "doc_id", "at", "candidate", "before", F.get(vector_to_array("probability"), F.lit(1)).alias("score"))

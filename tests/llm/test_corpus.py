@@ -282,6 +282,14 @@ def test_short_and_broken_up_values_are_candidates(spark):
     assert secrets.candidates(none).count() == 0
 
 
+def test_secrets_are_judged_by_the_words_of_all_texts(spark):
+    # Made-up credential.
+    docs = spark.createDataFrame([(1, "river stone river", "s"), (2, "token=0123456789abcdef01 Expires soon", "s"), (3, None, None)],
+                                 "doc_id long, text string, source string")
+    assert secrets.common_words(docs) == ["river", "expires", "soon", "stone"]
+    assert [(r.before, r.after) for r in secrets.candidates(docs).collect()] == [("token", "expires")]
+
+
 def test_missing_and_repeated_ids(odd):
     assert similar.similar_documents(odd).count() == 5
     assert lines.without_shared_lines(odd).count() == 5
