@@ -74,7 +74,7 @@ def _most_different(small: np.ndarray, large: np.ndarray, similarity: float) ->
 
 
 def _keys(hashes: np.ndarray, begins: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """(key, node, spare) of every non-empty segment of every set, in its band and in the one above where it has partners.
+    """(key, node, spare) of every non-empty segment of every set, in its band and in those above where it has partners.
 
     spare is how many of the set's filled segments the bound lets it drop.  A
     set with fewer filled segments than the bound needs drops none and uses
@@ -82,7 +82,7 @@ def _keys(hashes: np.ndarray, begins: np.ndarray, similarity: float) -> Iterator
     """
     nodes, sizes = _nodes(hashes, begins), np.diff(begins)
     band = np.floor(np.log(np.maximum(sizes, 1)) / np.log(BAND) + 1e-9).astype(np.int64)
-    for up in (0, 1):
+    for up in range(int(np.ceil(-np.log(similarity) / np.log(BAND))) + 1):
         here = band + up
         top = np.ceil(BAND ** (here + 1))
         largest = np.minimum(np.floor(sizes / similarity + 1e-9), top)

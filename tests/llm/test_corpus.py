@@ -71,6 +71,12 @@ def test_similar_documents_equal_brute_force(docs, texts):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_a_set_inside_one_of_twice_its_size_is_linked(spark):
+    words = [f"w{i}" for i in range(21)]
+    docs = spark.createDataFrame([(1, " ".join(words[:11])), (2, " ".join(words))], "doc_id long, text string")
+    assert {r.component_id for r in similar.similar_documents(docs, 0.5, 2).collect()} == {1}
+
+
 def test_benchmark_passages_equal_brute_force(spark, docs, texts, monkeypatch):
     items = [(1, texts[0]), (2, "beta alpha"), (3, None), (4, "!!"), (5, texts[4]), (5, texts[4]), (6, "gämma-delta")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
