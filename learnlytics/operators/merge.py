@@ -52,6 +52,26 @@ def upsert_rows(store: DataFrame, candidates: DataFrame, keys: list[str], column
     return joined.select(*out, "action")
 
 
+def find_changes(store: DataFrame, candidates: DataFrame, keys: list[str], columns: list[str],
+                 newer: list[str] | None = None) -> DataFrame:
+    """What ``candidates(keys, columns, gone)``, one row per key, would change of the stored rows.
+
+    One row per candidate: the row as it will be, ``old`` as it is stored (NULL if it isn't) and the ``action``:
+    ``inserted``, ``updated``, ``removed`` or ``unchanged``.  With ``newer``, a stored row gives way only to greater values of these
+    columns, or to any if it has NULL in the first of them.
+    """
+    new = candidates.select(*keys, F.struct(*columns, "gone").alias("new"))
+    joined = new.join(store.select(*keys, F.struct(*store.columns).alias("old")), keys, "left")
+    old, new = F.col("old"), F.col("new")
+    changed = null_safe_differs([old[c] for c in columns], [new[c] for c in columns]) if columns else F.lit(False)
+    if newer:
+        changed &= old[newer[0]].isNull() | (F.struct(*[new[c] for c in newer]) > F.struct(*[old[c] for c in newer]))
+    action = (F.when(new["gone"], F.when(old.isNotNull(), "removed").otherwise("unchanged")).when(old.isNull(), "inserted")
+              .when(changed, "updated").otherwise("unchanged"))
+    row = [F.col(c) if c in keys else (new[c] if c in columns else old[c]).alias(c) for c in store.columns]
+    return joined.select(*row, "old", action.alias("action"))
+
+
 def update_rows(store: DataFrame, updates: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """Overwrite ``columns`` of stored rows that have an update; insert nothing.
 

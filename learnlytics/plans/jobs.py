@@ -18,6 +18,7 @@ from ..operators import badges as _badges
 from ..operators import clean as _clean
 from ..operators import density as _density
 from ..operators import features as _features
+from ..operators import forecast as _forecast
 from ..operators import merge as _merge
 from ..operators import names as _names
 from ..operators import reports as _reports
@@ -379,6 +380,15 @@ def class_standing_report(spark, data_dir):
                        "top_percent", "peak_x", "peak_density")
 
 
+def completion_forecast(spark, data_dir, as_of=None):
+    """Works each student will still hand in after ``as_of`` (epoch ms; halfway through the log if not given), and what followed."""
+    t = _t(spark, data_dir)
+    if as_of is None:
+        first, last = t.access_log.agg(F.min("enter_ms"), F.max("enter_ms")).first()
+        as_of = ((first or 0) + (last or 0)) // 2
+    return _forecast.completion_forecast(t.access_log, t.student_works, as_of)
+
+
 def student_work_report(spark, data_dir):
     """Per work: activity name, times, self-check, class completions, rank and solution count."""
     t = _t(spark, data_dir)

@@ -4,28 +4,28 @@ The three exports (user accounts, visit log, submitted works) are read as
 file streams with declared schemas and unioned into one stream of tagged
 rows, so a single checkpoint tracks the progress of all three and every
 micro-batch sees the files that arrived together.  Each batch runs the six
-sync steps in order against the tables committed by the previous batch and
-writes the changed tables as its own version (see
-:class:`~learnlytics.streaming.state.BatchStore`).
+sync steps in order and writes only the rows that it inserts, updates or
+removes (see :class:`~learnlytics.sources.keyed_store.KeyedStore`).
 
 To end with the same tables as one batch run over the whole exports, the
-stored state keeps what ordering needs:
+stored tables keep what ordering needs:
 
 * users carry the ``source_row`` of the export row that set them, so only a
   later export row replaces them;
 * courses, activities and classes carry ``name_ms``, the time of the visit
   whose name won, so a late file never undoes a later rename;
-* the latest export row of every work key is kept with ``applied``; keys
-  not applied yet (rejected, or new) are validated again in every batch, so
-  a work rejected before its class, enrolment or activity arrived is
-  accepted once it has;
+* the latest export row of every work key is kept in ``work_candidates``, and
+  those that lack evidence wait in ``waiting_works``: they are validated again
+  in every batch, so a work rejected before its class, enrolment or activity
+  arrived is accepted once it has;
 * enrolment and the validation evidence (class-course and course-activity
-  pairs seen in the log) only grow, so each batch appends just the pairs
-  they lack.
+  pairs seen in the log) only grow.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
@@ -40,31 +40,31 @@ from ..operators.names import (
     log_digest,
 )
 from ..operators.validation import Evidence, check_submissions, evidence_from_digest
-from ..plans.sync import STORED_TABLES, works_merge
-from .queries import file_stream, merge_latest, run_available, with_column
-from .state import BatchStore
+from ..plans.sync import STORED_TABLES, WORK_VALUES
+from ..session import new_work_dir
+from ..sources.keyed_store import BUCKETS, KeyedStore
+from ..sources.tables import write_new_table
+from .queries import file_stream, run_available, with_column
 
 EXPORTS = {"users_export": schemas.USERS_EXPORT, "access_log": schemas.ACCESS_LOG,
            "works_export": schemas.WORKS_EXPORT}
 
-STATE_SCHEMAS = {
-    "users": with_column(schemas.USERS, "source_row"),
-    "courses": with_column(schemas.COURSES, "name_ms"),
-    "activities": with_column(schemas.ACTIVITIES, "name_ms"),
-    "classes": with_column(schemas.CLASSES, "name_ms"),
-    "enrollment": schemas.ENROLLMENT,
-    "student_works": schemas.STUDENT_WORKS,
-    "class_courses": StructType([StructField("course_id", LongType()), StructField("class_id", LongType())]),
-    "course_activities": StructType([StructField("course_id", LongType()), StructField("activity_id", LongType())]),
-    "work_candidates": with_column(with_column(schemas.WORKS_EXPORT, "applied", BooleanType()), "reason",
-                                   StringType()),
+#: Every stored table with its keys.
+STATE = {
+    "users": (with_column(schemas.USERS, "source_row"), ["user_id"]),
+    "courses": (with_column(schemas.COURSES, "name_ms"), ["course_id"]),
+    "activities": (with_column(schemas.ACTIVITIES, "name_ms"), ["course_id", "activity_id"]),
+    "classes": (with_column(schemas.CLASSES, "name_ms"), ["class_id"]),
+    "enrollment": (schemas.ENROLLMENT, ["class_id", "user_id"]),
+    "student_works": (schemas.STUDENT_WORKS, WORK_KEY),
+    "class_courses": (StructType([StructField("course_id", LongType()), StructField("class_id", LongType())]), ["course_id", "class_id"]),
+    "course_activities": (StructType([StructField("course_id", LongType()), StructField("activity_id", LongType())]),
+                          ["course_id", "activity_id"]),
+    "work_candidates": (with_column(schemas.WORKS_EXPORT, "timed", BooleanType()), WORK_KEY),
+    "waiting_works": (with_column(schemas.WORKS_EXPORT, "reason", StringType()), WORK_KEY),
 }
 
 
-# Tables that only gain rows: appended in place rather than rewritten per batch.
-APPEND_ONLY = {"enrollment", "class_courses", "course_activities"}
-
-
 def tagged_exports(spark: SparkSession, landing: dict[str, str], files_per_batch: int = 1) -> DataFrame:
     """One stream of all three exports: every column of each, plus ``export``."""
     columns: dict[str, object] = {}
@@ -88,85 +88,65 @@ def _part(batch: DataFrame, export: str) -> DataFrame:
     return batch.filter(F.col("export") == F.lit(export)).select(*EXPORTS[export].fieldNames())
 
 
-def sync_batch(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
-    """Apply one batch of export rows to the tables committed before it."""
-    base = store.committed(before=batch_id)
+def sync_batch(store: KeyedStore, batch: DataFrame, batch_id: int) -> None:
+    """Apply one batch of export rows to the stored tables; a batch that comes again changes nothing."""
+    if batch_id <= store.batch:
+        return
     users_rows, log, works_rows = (_part(batch, e) for e in EXPORTS)
-
-    def put(name: str, frame: DataFrame) -> DataFrame:
-        return store.read_folder(name, store.write(name, frame.select(*STATE_SCHEMAS[name].fieldNames()), batch_id))
-
-    put("users", merge_latest(store.read("users", base), latest_user_rows(normalize_users(users_rows)),
-                              ["user_id"], USER_ATTRIBUTES, ["source_row"]))
-    # The batch's log rows are read once, into their digest (one row per course, class and activity).
-    digest = store.spark.read.parquet(store.write("log_digest", log_digest(log), batch_id))
-    put("courses", merge_latest(store.read("courses", base), course_names_from_digest(digest, with_order=True),
-                                ["course_id"], ["course_name"], ["name_ms", "course_name"]))
-    put("activities", merge_latest(store.read("activities", base),
-                                   activity_names_from_digest(digest, with_order=True),
-                                   ["course_id", "activity_id"], ["activity_name", "activity_type"],
-                                   ["name_ms", "activity_name", "activity_type"]))
-    put("classes", merge_latest(store.read("classes", base), class_names_from_digest(digest, with_order=True),
-                                ["class_id"], ["course_id", "class_name"], ["name_ms", "class_name", "course_id"]))
+    merge = store.merge
+    merge("users", latest_user_rows(normalize_users(users_rows)), [*USER_ATTRIBUTES, "source_row"], ["source_row"])
+    # The batch's log rows are read once into their digest (one row per course, class and activity), and once for enrolment.
+    digest = write_new_table(log_digest(log), new_work_dir(store.spark, "log_digest"))
+    merge("courses", course_names_from_digest(digest, with_order=True), ["course_name", "name_ms"], ["name_ms", "course_name"])
+    merge("activities", activity_names_from_digest(digest, with_order=True), ["activity_name", "activity_type", "name_ms"],
+          ["name_ms", "activity_name", "activity_type"])
+    merge("classes", class_names_from_digest(digest, with_order=True), ["course_id", "class_name", "name_ms"],
+          ["name_ms", "class_name", "course_id"])
     seen = evidence_from_digest(digest, extract_enrollment(log))
-    enrolled = store.add_new("enrollment", seen.enrolled, ["class_id", "user_id"])
-    class_courses = store.add_new("class_courses", seen.class_courses, ["course_id", "class_id"])
-    course_activities = store.add_new("course_activities", seen.course_activities, ["course_id", "activity_id"])
-
-    # Latest export row per work key so far; a newer row must be applied again.
-    order = ["_has_time", "submit_time", "source_row"]
-    stored = store.read("work_candidates", base).withColumn("_has_time", F.col("submit_time").isNotNull())
-    fresh = (normalize_works(works_rows).withColumn("_has_time", F.col("submit_time").isNotNull())
-             .withColumn("applied", F.lit(False)).withColumn("reason", F.lit(None).cast("string")))
-    candidates = merge_latest(stored, fresh, WORK_KEY, ["source_row", "attachment", "submit_time", "applied",
-                                                        "reason"], order)
-    candidates = store.spark.read.parquet(store.write("work_merge", candidates, batch_id))
-    pending = candidates.filter(~F.col("applied"))
-    checked = check_submissions(pending.select(*schemas.WORKS_EXPORT.fieldNames()),
-                                Evidence(enrolled, class_courses, course_activities))
-    # Written once and read back: both the works merge and the candidate update use it.
-    checked = store.spark.read.parquet(store.write("work_checks", checked, batch_id))
-    valid = checked.filter(F.col("reason").isNull())
-    put("student_works", works_merge(valid, store.read("student_works", base)).drop("action"))
-    outcome = checked.select(*WORK_KEY, F.col("reason").alias("_reason"))
-    updated = (candidates.join(outcome, WORK_KEY, "left")
-               .withColumn("applied", F.col("applied") | (F.col("_reason").isNull() & ~F.col("applied")))
-               .withColumn("reason", F.when(F.col("applied"), F.lit(None)).otherwise(F.col("_reason"))))
-    put("work_candidates", updated)
-    store.commit(batch_id, [name for name in STATE_SCHEMAS if name not in APPEND_ONLY])
+    for name, pairs in (("enrollment", seen.enrolled), ("class_courses", seen.class_courses), ("course_activities", seen.course_activities)):
+        merge(name, pairs, [])
+
+    latest = normalize_works(works_rows).withColumn("timed", F.col("submit_time").isNotNull())
+    merge("work_candidates", latest, ["source_row", *WORK_VALUES, "timed"], ["timed", "submit_time", "source_row"])
+    columns = schemas.WORKS_EXPORT.fieldNames()
+    fresh = store.changes("work_candidates", run=store.version + 1).select(*columns)
+    waiting = store.read("waiting_works").select(*columns).join(fresh.select(*WORK_KEY), WORK_KEY, "left_anti")
+    evidence = Evidence(*(store.read(name) for name in ("enrollment", "class_courses", "course_activities")))
+    checked = write_new_table(check_submissions(fresh.unionByName(waiting), evidence), new_work_dir(store.spark, "work_checks"))
+    merge("student_works", checked.filter(F.col("reason").isNull()), WORK_VALUES)
+    merge("waiting_works", checked, ["source_row", *WORK_VALUES, "reason"], gone=F.col("reason").isNull())
+    store.commit(batch_id)
 
 
 def incremental_sync(spark: SparkSession, landing: dict[str, str], store_root: str, checkpoint: str,
-                     users: DataFrame, student_works: DataFrame, files_per_batch: int = 1) -> BatchStore:
+                     users: DataFrame, student_works: DataFrame, files_per_batch: int = 1, buckets: int = BUCKETS) -> KeyedStore:
     """Process every export file that has arrived, then stop; run again when more arrive.
 
     ``users`` and ``student_works`` are the stored tables before the first
     batch; courses, activities, classes and enrolment start empty.
     """
-    initial = {"users": users.withColumn("source_row", F.lit(None).cast("long")), "student_works": student_works}
-    store = BatchStore(spark, store_root, initial=initial, table_schemas=STATE_SCHEMAS, append_only=APPEND_ONLY)
+    store = KeyedStore(spark, store_root, STATE, buckets)
+    if store.version < 0:
+        store.load("users", users.withColumn("source_row", F.lit(None).cast("long")))
+        store.load("student_works", student_works)
+        store.commit()
     run_available(tagged_exports(spark, landing, files_per_batch),
                   lambda batch, batch_id: sync_batch(store, batch, batch_id), checkpoint)
     return store
 
 
-def stored_tables(store: BatchStore) -> dict[str, DataFrame]:
+def stored_tables(store: KeyedStore) -> dict[str, DataFrame]:
     """The six stored tables as last committed, with their declared columns."""
-    versions = store.committed()
-    return {name: store.read(name, versions).select(*schemas.TABLES[name].fieldNames()) for name in STORED_TABLES}
+    return {name: store.read(name).select(*schemas.TABLES[name].fieldNames()) for name in STORED_TABLES}
 
 
-def rejected_works(store: BatchStore) -> DataFrame:
+def rejected_works(store: KeyedStore) -> DataFrame:
     """Works still waiting for their evidence, with the reason they fail."""
-    return store.current("work_candidates").filter(~F.col("applied")).select(
-        *schemas.WORKS_EXPORT.fieldNames(), "reason")
+    return store.read("waiting_works")
 
 
-def table_counts(store: BatchStore) -> DataFrame:
+def table_counts(store: KeyedStore) -> DataFrame:
     """One row per stored table with its row count."""
     frames = [frame.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
               for name, frame in stored_tables(store).items()]
-    result = frames[0]
-    for frame in frames[1:]:
-        result = result.unionByName(frame)
-    return result
+    return reduce(DataFrame.unionByName, frames)
