@@ -4,7 +4,7 @@ The filter holds each counted word or word pair once per level of its
 quantised count, so the count is read back by asking for level after level until one
 is missing.  It is built in regions, one per part of the counts, and grows with them: every
 word and pair is in it.  Tasks get it in slices of about ``SLICE_BYTES`` and hold
-one at a time; a batch of texts asks all slices in turn, and each answers for its own keys.
+one at a time; a group of texts of about ``HELD_BYTES`` asks all slices in turn, and each answers for its own keys.
 
 A token's probability mixes what followed the word before it with how frequent
 the token is by itself.  Beside this, exact counts give every text a unigram baseline: frequent
@@ -35,7 +35,9 @@ SLICE_BYTES = 64_000_000
 BITS_PER_LEVEL = 10
 PROBES = 4
 #: Weight of what follows the word before; the rest goes to the token by itself.
-PAIR_WEIGHT = 0.05
+PAIR_WEIGHT = 0.4
+#: Text that a worker takes in hand at a time, however many texts come in a batch.
+HELD_BYTES = 8_000_000
 PART_BYTES = 16_000_000
 #: Quantised counts: each level's least count.
 LEVELS = np.unique(np.floor(1.5 ** np.arange(60))).astype(np.int64)
@@ -59,13 +61,23 @@ def _pairs(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
 
 
+def _groups(texts: pa.Array) -> Iterator[list[tuple[int, int, np.ndarray, np.ndarray]]]:
+    """Chunks of texts in groups of about ``HELD_BYTES``."""
+    group, size = [], 0
+    for chunk in chunks(texts):
+        group.append(chunk)
+        size += len(chunk[2])
+        if size >= HELD_BYTES:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def _count(parts: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held = [_sequence(*hash_words(data, offsets, SPACED))[:2] for _, _, data, offsets in chunks(batch.column(0))]
-            if not held:
-                continue
-            tokens, before = map(np.concatenate, zip(*held))
+        for group in (g for batch in batches for g in _groups(batch.column(0))):
+            tokens, before = map(np.concatenate, zip(*[_sequence(*hash_words(data, offsets, SPACED))[:2] for _, _, data, offsets in group]))
             for pair, keys in ((False, tokens), (True, _pairs(before, tokens))):
                 keys, counts = np.unique(keys, return_counts=True)
                 cut = list(blobs((keys % np.uint64(parts)).astype(np.int64), keys, counts.astype(np.uint32)))
@@ -172,9 +184,9 @@ def _score(model, known: Filter, parts: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, common_counts, total, distinct = model.value
         room = total + distinct + 1
-        for batch in batches:
+        for batch, group in ((b, g) for b in batches for g in _groups(b.column(1))):
             cut, asked = [], []
-            for row, end, data, offsets in chunks(batch.column(1)):
+            for row, end, data, offsets in group:
                 words, begins = hash_words(data, offsets, SPACED)
                 tokens, before, _ = _sequence(words, begins)
                 alone, place = np.unique(tokens, return_inverse=True)

@@ -9,6 +9,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -234,6 +235,33 @@ def test_model_holds_every_pair_in_slices_of_any_size(spark, monkeypatch):
     assert {r.doc_id: r.score for r in language_model.model_scores(docs, docs).collect()} == pytest.approx(whole)
 
 
+def test_scores_do_not_depend_on_how_texts_are_grouped(spark, monkeypatch):
+    from learnlytics.llm.words import chunks
+
+    column = pa.array([f"some words {i} " * 40_000 for i in range(20)] + [None, "", "x" * 9_000_000, "a b"])
+    groups = list(language_model._groups(column))
+    assert len(groups) > 2 and [c[:2] for g in groups for c in g] == [c[:2] for c in chunks(column)]
+    assert all(sum(len(c[2]) for c in g[:-1]) < language_model.HELD_BYTES for g in groups)
+    docs = spark.createDataFrame([(i, f"w{i % 5} w{i % 3} w{i}") for i in range(100)], "doc_id long, text string")
+    whole = {r.doc_id: r.score for r in language_model.model_scores(docs, docs).collect()}
+    for size in ("7", "50"):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+        try:
+            assert {r.doc_id: r.score for r in language_model.model_scores(docs, docs).collect()} == pytest.approx(whole)
+        finally:
+            spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_the_word_before_helps_with_unseen_texts(spark):
+    pick = random.Random(8)
+    # Made-up texts of phrases: three words that always come in the same order.
+    phrases = [[f"w{pick.randrange(400)}" for _ in range(3)] for _ in range(150)]
+    texts = [" ".join(w for p in pick.choices(phrases, k=20) for w in p) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = language_model.model_scores(docs.filter("doc_id >= 250"), docs.filter("doc_id < 250")).collect()
+    assert len(got) == 50 and all(r.score > r.base_score + 0.3 * r.n_tokens for r in got)
+
+
 def test_toxicity_learns_words_stems_and_disguises(spark):
     # Made-up labelled texts: "blorg" with any ending is toxic.
     pick = random.Random(3)
