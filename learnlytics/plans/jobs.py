@@ -548,14 +548,35 @@ def sync_all(spark, data_dir, store=None, target=None):
     return counts
 
 
-def repeated_sync(spark, data_dir, until="2024-9-1"):
-    """Three syncs into one kept store, first of the exports before ``until``, then twice of all; counts per run."""
-    t = _t(spark, data_dir)
+def _daily_exports(t: TableFolder, until: str) -> list[_sync.Exports]:
+    """The exports as they stood before ``until``, and whole."""
     midnight = F.to_date(F.lit(until), "yyyy-M-d").cast("timestamp_ntz")
     early = _sync.Exports(t.users_export, t.access_log.filter(F.col("enter_ms") < date_to_epoch_ms(until)),
                           t.works_export.filter(F.col("submit_time") < midnight))
-    whole = _sync.Exports(t.users_export, t.access_log, t.works_export)
-    return _sync.repeated_sync([early, whole, whole], _first_run_store(t), new_work_dir(spark, "repeated_sync"))
+    return [early, _sync.Exports(t.users_export, t.access_log, t.works_export)]
+
+
+def repeated_sync(spark, data_dir, until="2024-9-1"):
+    """Three syncs into one kept store, first of the exports before ``until``, then twice of all; counts per run."""
+    t = _t(spark, data_dir)
+    early, whole = _daily_exports(t, until)
+    return _sync.repeated_sync([early, whole, whole], _first_run_store(t), new_work_dir(spark, "repeated_sync"))[1]
+
+
+def sync_change_feed(spark, data_dir, until="2024-9-1"):
+    """What each of the syncs of :func:`repeated_sync` changed, row by row.
+
+    The second run is taken back once and made again, as after a faulty export.
+    """
+    t = _t(spark, data_dir)
+    early, whole = _daily_exports(t, until)
+    out = new_work_dir(spark, "sync_change_feed")
+    kept, _ = _sync.repeated_sync([early, whole], _first_run_store(t), out)
+    first = kept.version - 1
+    kept.undo()
+    for attempt in ("again", "last"):
+        _sync.sync_into(whole, kept, f"{out}/rejected_works/{attempt}")
+    return _sync.change_feed(kept, {1: first, 2: kept.version - 1, 3: kept.version})
 
 
 def upsert_solutions(spark, data_dir):

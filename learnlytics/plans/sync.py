@@ -46,7 +46,8 @@ from ..operators.names import (
     log_digest,
 )
 from ..operators.validation import Evidence, check_submissions, evidence_from_digest
-from ..session import checkpoint_root
+from ..session import checkpoint_root, new_work_dir
+from ..sources.keyed_store import KeyedStore
 from ..sources.tables import write_new_table
 
 STORED_TABLES = ["users", "courses", "activities", "classes", "enrollment", "student_works"]
@@ -242,15 +243,64 @@ def sync_all(exports: Exports, store: Store, out_dir: str) -> tuple[dict[str, Sy
     return results, counts
 
 
-def repeated_sync(runs: list[Exports], store: Store, out_dir: str) -> DataFrame:
-    """Sync each of ``runs`` into the tables that the one before it wrote; :func:`sync_all`'s counts with the ``run``.
+#: The stored tables with their keys, as :class:`~learnlytics.sources.keyed_store.KeyedStore` keeps them.
+KEPT_TABLES = {name: (schemas.TABLES[name], keys) for name, keys in (
+    ("users", ["user_id"]), ("courses", ["course_id"]), ("activities", ["course_id", "activity_id"]), ("classes", ["class_id"]),
+    ("enrollment", ["class_id", "user_id"]), ("student_works", WORK_KEY))}
 
-    Every run writes its tables below ``out_dir/run=N``, rejected works among them.
+
+def keep_store(store: Store, root: str, **options) -> KeyedStore:
+    """A new kept store below ``root`` with the tables of ``store``, copies of a row once."""
+    kept = KeyedStore(store.users.sparkSession, root, KEPT_TABLES, **options)
+    for name in STORED_TABLES:
+        kept.load(name, getattr(store, name).distinct())
+    kept.commit()
+    return kept
+
+
+def sync_into(exports: Exports, kept: KeyedStore, quarantine: str) -> dict[tuple[str, str], int]:
+    """Run the whole sync on a kept store, as one run that writes only new and changed rows; :func:`sync_all`'s counts.
+
+    Rejected works are written to ``quarantine`` with their reason.
+    """
+    spark, log = kept.spark, exports.access_log
+    digest = write_new_table(log_digest(log), new_work_dir(spark, "log_digest"))
+    counts = {
+        "users": kept.merge("users", latest_user_rows(normalize_users(exports.users_export)), USER_ATTRIBUTES),
+        "courses": kept.merge("courses", course_names_from_digest(digest), ["course_name"]),
+        "activities": kept.merge("activities", activity_names_from_digest(digest), ["activity_name", "activity_type"]),
+        "classes": kept.merge("classes", class_names_from_digest(digest), ["course_id", "class_name"]),
+        "enrollment": kept.merge("enrollment", extract_enrollment(log), []),
+    }
+    evidence = updated_evidence(digest, kept.read("enrollment"), kept.read("classes"), kept.read("activities"))
+    checked = write_new_table(works_candidates(exports.works_export, evidence), new_work_dir(spark, "checked_works"))
+    rejected = write_new_table(checked.filter(F.col("reason").isNotNull()), quarantine)
+    counts["student_works"] = kept.merge("student_works", checked.filter(F.col("reason").isNull()), WORK_VALUES)
+    kept.commit()
+    found = {(name, action): counts[name][action] for name in STORED_TABLES for action in REPORTED_ACTIONS}
+    return found | {("student_works", "rejected"): rejected.count()}
+
+
+def repeated_sync(runs: list[Exports], store: Store, out_dir: str) -> tuple[KeyedStore, DataFrame]:
+    """Sync each of ``runs`` into one kept store below ``out_dir``; the store, and :func:`sync_all`'s counts with the ``run``."""
+    kept = keep_store(store, f"{out_dir}/store")
+    rows = [(number, *action, count) for number, exports in enumerate(runs, start=1)
+            for action, count in sync_into(exports, kept, f"{out_dir}/rejected_works/run={number}").items()]
+    return kept, kept.spark.createDataFrame(rows, "run int, table_name string, action string, rows bigint")
+
+
+def change_feed(kept: KeyedStore, versions: dict[int, int]) -> DataFrame:
+    """Every stored row that a run inserted or updated, by its key, with the columns that got another value.
+
+    ``versions`` has the store's number of each run that is wanted, by the number that it is shown under.
     """
-    counted = []
-    for number, exports in enumerate(runs, start=1):
-        folder = f"{out_dir}/run={number}"
-        _, counts = sync_all(exports, store, folder)
-        counted.append(counts.select(F.lit(number).alias("run"), "*"))
-        store = Store.read(counts.sparkSession, folder)
-    return reduce(DataFrame.unionByName, counted)
+    ids = ["course_id", "class_id", "user_id", "activity_id"]
+    feeds = []
+    for run, version in versions.items():
+        for name, (schema, keys) in kept.tables.items():
+            differing = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col("old")[c]), c) for c in sorted(schema.fieldNames())]))
+            feeds.append(kept.changes(name, run=version).select(
+                F.lit(run).alias("run"), F.lit(name).alias("table_name"),
+                *[(F.col(c) if c in keys else F.lit(None).cast("long")).alias(c) for c in ids], "action",
+                F.when(F.col("action") == "updated", differing).otherwise(F.array().cast("array<string>")).alias("changed_columns")))
+    return reduce(DataFrame.unionByName, feeds)
