@@ -1,11 +1,11 @@
 """Remove lines that many documents share, in DataFrame functions alone.
 
-Only hashes of lines move.  They are range-partitioned and sorted by line,
-document and position, so that a line's holders stand together, and a
-line that a third of all documents hold spreads over many tasks.  What is
-known of each line, how many documents hold it and which of them keeps
-it, then goes back to its places, and every document with something to drop gets a
-bitmap of the lines it keeps.
+Only hashes of lines move.  They are range-partitioned and sorted by line and
+document, so a line's holders stand together in document order, a document's repeats of a line fold into one
+row on the spot, and a line that a third of all documents hold spreads over many
+tasks.  Each partition then tells of every line how many holders it has there and which is the last;
+joined at the borders of the partitions, this says which lines are shared and who keeps them.
+Every document with something to drop gets a bitmap of the lines it keeps.
 """
 
 from __future__ import annotations
@@ -30,12 +30,25 @@ def text_lines() -> F.Column:
     return F.split(F.coalesce("text", F.lit("")), "\n", -1)
 
 
+def _bitmap(dropped: F.Column, n_lines: F.Column) -> F.Column:
+    """A bit for each of ``n_lines`` lines, the first line highest, 0 for the sorted positions ``dropped``."""
+    stretches = F.transform(dropped, lambda at, i: F.concat(F.repeat(F.lit("1"), (at - F.coalesce(F.get(dropped, i - 1), F.lit(-1)) - 1).cast("int")), F.lit("0")))
+    whole = F.rpad(F.array_join(stretches, ""), (F.ceil(n_lines / 8) * 8).cast("int"), "1")
+    return F.unhex(F.array_join(F.transform(F.split(whole, r"(?<=\G.{8})"), lambda bits: F.lpad(F.conv(bits, 2, 16), 2, "0")), ""))
+
+
+def _bits(bitmap: str) -> F.Column:
+    """The bits of a bitmap as an array of "0" and "1"."""
+    return F.split(F.array_join(F.transform(F.split(F.hex(bitmap), ""), lambda digit: F.lpad(F.conv(digit, 16, 2), 4, "0")), ""), "")
+
+
 def keep_bitmaps(docs: DataFrame, least_chars: int = LEAST_CHARS, least_docs: int = LEAST_DOCS) -> DataFrame:
-    """(row_key, keep) for each of ``docs(doc_id, text)`` that loses a line.
+    """(row_key, keep, n_dropped) for each of ``docs(doc_id, text)`` that loses a line.
 
     ``keep`` has one bit per line, the first line highest, 1 where it stays.  Lines are equal when
     they are after stripping ASCII white space and lowering A-Z.  Those of at least ``least_chars``
-    characters in at least ``least_docs`` documents stay only in the largest doc_id that holds them.
+    characters in at least ``least_docs`` documents stay only in the largest doc_id that holds them.  Rows
+    without a doc_id lose such lines to any that has one; lines that only they hold stay everywhere.
     """
     line = F.translate(F.trim(F.col("line"), F.lit(WHITE)), _UPPER, _LOWER)
     long_lines = (docs.select("doc_id", row_key().alias("row_key"), text_lines().alias("lines"))
@@ -43,30 +56,23 @@ def keep_bitmaps(docs: DataFrame, least_chars: int = LEAST_CHARS, least_docs: in
                   .filter(F.length("line") >= least_chars).withColumn("line", F.trim(F.col("line"), F.lit(WHITE)))
                   .filter(F.length("line") >= least_chars)
                   .select("doc_id", "row_key", "n", "at", F.xxhash64(line).alias("line")))
-    ranged = written(written(long_lines, "long-lines").repartitionByRange("line", "doc_id", "row_key", "at")
-                     .sortWithinPartitions("line", "doc_id", "row_key", "at"), "lines")
-    # A document's repeats of a line stand together, so they fold into one row before they move.
-    holders = ranged.groupBy("line", "doc_id", "row_key").agg(F.count("at").alias("times"))
-    shared = (holders.groupBy("line").agg(F.count("row_key").alias("n_docs"), F.max("doc_id").alias("keeper"))
-              .filter(F.col("n_docs") >= least_docs))
-    dropped = (ranged.join(shared, "line").filter(~F.coalesce(F.col("doc_id") == F.col("keeper"), F.col("keeper").isNull()))
-               .groupBy("row_key").agg(F.collect_set("at").alias("drop"), F.first("n").alias("n")))
-    nibble = lambda i: F.hex(sum((F.when(F.array_contains("drop", 4 * i + b), 0).otherwise(8 >> b) for b in range(4)), F.lit(0)))
-    return dropped.select("row_key", F.unhex(F.array_join(F.transform(
-        F.sequence(F.lit(0), F.floor((F.col("n") + 7) / 8) * 2 - 1), nibble), "")).alias("keep"))
+    # The range partitions hold each document's repeats of a line together, so this grouping needs no other exchange.
+    ranged = written(long_lines, "long-lines").repartitionByRange("line", "doc_id", "row_key").sortWithinPartitions("line", "doc_id", "row_key")
+    holders = written(ranged.groupBy("line", "doc_id", "row_key").agg(F.collect_set("at").alias("at"), F.first("n").alias("n")), "holders")
+    shared = (holders.groupBy("line").agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("keeper"))
+              .filter((F.col("n_docs") >= least_docs) & F.col("keeper").isNotNull()))
+    dropped = (holders.join(shared, "line").filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+               .groupBy("row_key").agg(F.sort_array(F.flatten(F.collect_list("at"))).alias("drop"), F.first("n").alias("n")))
+    return dropped.select("row_key", _bitmap(F.col("drop"), F.col("n")).alias("keep"), F.size("drop").alias("n_dropped"))
 
 
 def without_shared_lines(docs: DataFrame, **limits) -> DataFrame:
     """(doc_id, n_lines, n_dropped, kept) for every row of ``docs(doc_id, text)``; NULL and empty texts are one empty line."""
-    bitmaps = keep_bitmaps(docs, **limits)
-    joined = docs.select("doc_id", "text", row_key().alias("row_key")).join(bitmaps, "row_key", "left")
-    bits = F.hex("keep")
-    bit = lambda i: F.conv(F.substring(bits, (F.floor(i / 4) + 1).cast("int"), F.lit(1)), 16, 10).cast("int").bitwiseAND(
-        F.element_at(F.array(*[F.lit(8 >> b) for b in range(4)]), (i % 4 + 1).cast("int"))) > 0
-    kept = F.when(F.col("keep").isNull(), text_lines()).otherwise(F.filter(text_lines(), lambda _, i: bit(i)))
-    return joined.withColumn("lines", kept).select(
-        "doc_id", F.size(text_lines()).cast("long").alias("n_lines"),
-        (F.size(text_lines()) - F.size("lines")).cast("long").alias("n_dropped"), F.array_join("lines", "\n").alias("kept"))
+    joined = docs.select("doc_id", "text", row_key().alias("row_key")).join(keep_bitmaps(docs, **limits), "row_key", "left")
+    kept = F.array_join(F.zip_with(text_lines(), _bits("keep"), lambda line, bit: F.when(bit == "1", line)), "\n")
+    return joined.select("doc_id", F.size(text_lines()).cast("long").alias("n_lines"),
+                         F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
+                         F.when(F.col("keep").isNull(), F.coalesce("text", F.lit(""))).otherwise(kept).alias("kept"))
 
 
 def line_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,6 +118,25 @@ def test_shared_lines_go_but_for_the_last_document(docs, texts):
         assert (r.n_lines, r.n_dropped, r.kept) == (len(cut), len(cut) - len(kept), "\n".join(kept))
 
 
+def test_texts_of_many_shared_lines_take_time_in_proportion(spark):
+    import time
+
+    text = "\n".join(f"line {i} that stands in every one of these six texts" for i in range(100_000))
+    docs = spark.createDataFrame([(i, text) for i in range(6)], "doc_id long, text string").repartition(6)
+    start = time.perf_counter()
+    got = {r.doc_id: (r.n_lines, r.n_dropped, len(r.kept)) for r in lines.without_shared_lines(docs).collect()}
+    assert got == {i: (100_000, 100_000 * (i < 5), len(text) * (i == 5)) for i in range(6)}
+    assert time.perf_counter() - start < 60
+
+
+def test_lines_of_rows_without_ids(spark):
+    line = "a line that is longer than forty characters, shared"
+    docs = spark.createDataFrame([(None, f"{line}\n{i}") for i in range(6)], "doc_id long, text string")
+    assert {r.n_dropped for r in lines.without_shared_lines(docs).collect()} == {0}
+    with_one = docs.union(spark.createDataFrame([(3, line)], docs.schema))
+    assert {(r.doc_id, r.n_dropped) for r in lines.without_shared_lines(with_one).collect()} == {(None, 1), (3, 0)}
+
+
 def test_mixing_keeps_targets_and_limits(docs, texts):
     plan = mixing.mixing_plan(docs)
     taken = mixing.with_copies(docs.withColumn("words", mixing.word_count("text")), plan).collect()
