@@ -30,8 +30,9 @@ BEGINS = rf"""(?<![A-Za-z0-9+/_\-])(?={RUN})|(?<=[=:\s"'`])(?=(?!//|[=:]){VALUE}
 VALUE_ENDS = r"[,;&][\w.\-]+[=:].*$|[.,;:)\]}]+$"
 #: What stands before the password of a URL.
 URL_USER = r"://[^\s/:@]*:$"
-#: Pieces that a value can run through, as others can begin inside it.
+#: Pieces that a value and the word after it are looked for in; if they go on after these, all that follow are taken.
 VALUE_PIECES = 8
+WHOLE = r"\s\S+\s"
 #: The last word of a text, if it is short and stands apart; and the characters that it is looked for in.
 LAST_WORD = r"(?<!\S)([^\s=:]{1,15}?)[\s=:\"']+$"
 NEARBY = 40
@@ -50,7 +51,9 @@ def candidates(docs: DataFrame) -> DataFrame:
     """
     # Every piece but the first begins with a candidate, and the end of the piece before it is what precedes it.
     pieces = F.split(F.concat(F.lit(" "), "text"), BEGINS, -1)
-    rest = lambda cut, i: F.array_join(F.slice(cut, i + 2, VALUE_PIECES), "")
+    near = lambda cut, i: F.array_join(F.slice(cut, i + 2, VALUE_PIECES), "")
+    rest = lambda cut, i: F.when((F.size(cut) <= i + 1 + VALUE_PIECES) | near(cut, i).rlike(WHOLE), near(cut, i)).otherwise(
+        F.array_join(F.slice(cut, i + 2, F.size(cut)), ""))
     runs = lambda cut: F.transform(F.slice(cut, 2, F.size(cut)), lambda piece, i: F.struct(
         F.regexp_extract(piece, "^" + RUN, 0).alias("run"), F.right(F.get(cut, i), F.lit(NEARBY)).alias("nearby"),
         F.regexp_extract(rest(cut, i), f"^{VALUE}+", 0).alias("value"), F.regexp_extract(rest(cut, i), NEXT_WORD, 1).alias("next")))
@@ -85,7 +88,7 @@ def with_features(found: DataFrame, words: list[str]) -> DataFrame:
 
 def learn_secrets(features: DataFrame, findings: DataFrame, most: int = MOST_FINDINGS) -> PipelineModel:
     """A forest from ``findings(doc_id, at, secret)``: reviewed candidates, secret 1 or 0; at most about ``most`` of them."""
-    known = features.join(findings.filter("secret is not null").select("doc_id", "at", F.col("secret").cast("double").alias("label")),
+    known = features.join(findings.filter("secret is not null").dropDuplicates(["doc_id", "at"]).select("doc_id", "at", F.col("secret").cast("double").alias("label")),
                           ["doc_id", "at"])
     known = written(known, "findings")
     count = known.count()
@@ -97,12 +100,13 @@ def learn_secrets(features: DataFrame, findings: DataFrame, most: int = MOST_FIN
     return Pipeline(stages=[words, numbers, forest]).fit(known)
 
 
-def secret_scan(docs: DataFrame, findings: DataFrame) -> DataFrame:
+def secret_scan(docs: DataFrame, findings: DataFrame, found: DataFrame | None = None) -> DataFrame:
     """(doc_id, at, candidate, before, score) of every candidate in ``docs``, judged by what ``findings`` teach.
 
+    ``found`` are the :func:`candidates` of ``docs`` if they have been written before.  Rows that share a doc_id share findings.
     score is the forest's share for a secret, from 0 to 1; those under one half are false positives.
     """
-    found = written(candidates(docs), "candidates")
+    found = found or written(candidates(docs), "candidates")
     features = written(with_features(found, common_words(docs)), "features")
     model = learn_secrets(features, findings)
     return model.transform(features).select(

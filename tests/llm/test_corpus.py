@@ -335,6 +335,14 @@ def test_short_and_broken_up_values_are_candidates(spark):
     assert secrets.candidates(none).count() == 0
 
 
+def test_long_values_come_back_whole(spark):
+    # Made-up credential of 5,000 characters in which many others could begin.
+    value = "a=b:c=" * 833 + "zz"
+    docs = spark.createDataFrame([(1, f"password={value} next words", "s"), (2, f"password={value}", "s")], "doc_id long, text string, source string")
+    first = secrets.candidates(docs).filter("at = 0").collect()
+    assert [(r.candidate, r.after) for r in sorted(first)] == [(value, "next"), (value, "")]
+
+
 def test_secrets_are_judged_by_the_words_of_all_texts(spark):
     # Made-up credential.
     docs = spark.createDataFrame([(1, "river stone river", "s"), (2, "token=0123456789abcdef01 Expires soon", "s"), (3, None, None)],
