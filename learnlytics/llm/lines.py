@@ -58,10 +58,13 @@ def keep_bitmaps(docs: DataFrame, least_chars: int = LEAST_CHARS, least_docs: in
                   .select("doc_id", "row_key", "n", "at", F.xxhash64(line).alias("line")))
     # The range partitions hold each document's repeats of a line together, so this grouping needs no other exchange.
     ranged = written(long_lines, "long-lines").repartitionByRange("line", "doc_id", "row_key").sortWithinPartitions("line", "doc_id", "row_key")
-    holders = written(ranged.groupBy("line", "doc_id", "row_key").agg(F.collect_set("at").alias("at"), F.first("n").alias("n")), "holders")
-    shared = (holders.groupBy("line").agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("keeper"))
+    holders = written(ranged.groupBy("line", "doc_id", "row_key").agg(F.collect_set("at").alias("at"), F.first("n").alias("n"))
+                      .withColumn("part", F.spark_partition_id()), "holders")
+    # One row for each line and partition, which goes back to its own partition's holders alone.
+    runs = written(holders.groupBy("line", "part").agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("last")), "line-runs")
+    shared = (runs.groupBy("line").agg(F.sum("n_docs").alias("n_docs"), F.max("last").alias("keeper"))
               .filter((F.col("n_docs") >= least_docs) & F.col("keeper").isNotNull()))
-    dropped = (holders.join(shared, "line").filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+    dropped = (holders.join(runs.select("line", "part").join(shared, "line"), ["line", "part"]).filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
                .groupBy("row_key").agg(F.sort_array(F.flatten(F.collect_list("at"))).alias("drop"), F.first("n").alias("n")))
     return dropped.select("row_key", _bitmap(F.col("drop"), F.col("n")).alias("keep"), F.size("drop").alias("n_dropped"))
 
