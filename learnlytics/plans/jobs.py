@@ -14,13 +14,17 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import audit as _audit
 from ..operators import badges as _badges
 from ..operators import clean as _clean
 from ..operators import density as _density
+from ..operators import durations as _durations
 from ..operators import features as _features
 from ..operators import forecast as _forecast
 from ..operators import merge as _merge
+from ..operators import misspelt as _misspelt
 from ..operators import names as _names
+from ..operators import periods as _periods
 from ..operators import reports as _reports
 from ..operators import scoring as _scoring
 from ..operators import sessions as _sessions
@@ -106,6 +110,11 @@ def latest_activity_names(spark, data_dir):
     return _names.latest_activity_names(_t(spark, data_dir).access_log)
 
 
+def visits_with_names(spark, data_dir):
+    """Every visit with the course, class and activity names that held at its time."""
+    return _periods.visits_with_names(_t(spark, data_dir).access_log)
+
+
 def extract_classes(spark, data_dir):
     """Every (course, class, class name) seen in the log."""
     return _names.extract_classes(_t(spark, data_dir).access_log)
@@ -191,6 +200,12 @@ def duration_quartiles_approx(spark, data_dir):
     return _features.duration_quartiles_approx(_visits(spark, data_dir))
 
 
+def activity_time_trend(spark, data_dir, weeks=4):
+    """Duration quartiles of each activity over the last ``weeks`` weeks, for every week, from written weekly summaries."""
+    summaries = write_new_table(_durations.weekly_durations(_visits(spark, data_dir)), new_work_dir(spark, "weekly_durations"))
+    return _durations.activity_time_trend(summaries, weeks)
+
+
 def video_engagement(spark, data_dir):
     """Per video: length, viewers, views, high-watch views and mean watch ratio."""
     return _features.video_engagement(_visits(spark, data_dir), _t(spark, data_dir).video_lengths)
@@ -459,6 +474,18 @@ def roster_reconciliation(spark, data_dir):
     return _reports.roster_reconciliation(t.roster, _reports.active_students(t.student_works, t.users))
 
 
+def roster_near_matches(spark, data_dir):
+    """Roster names without a learning record that are probably misspelt, with the students they may mean."""
+    active = _reports.active_students(_t(spark, data_dir).student_works, _t(spark, data_dir).users)
+    return _misspelt.roster_near_matches(roster_reconciliation(spark, data_dir), active)
+
+
+def export_audit(spark, data_dir):
+    """Which rows of the exports and teacher files are faulty, and why."""
+    t = _t(spark, data_dir)
+    return _audit.export_audit(t.access_log, t.works_export, t.users_export, t.video_lengths, t.syllabus, t.roster)
+
+
 def term_report(spark, data_dir):
     """Every enrolled student's term: works, standing, attendance, points, passed units and badges."""
     t = _t(spark, data_dir)
