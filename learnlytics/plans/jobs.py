@@ -24,6 +24,7 @@ from ..operators import forecast as _forecast
 from ..operators import merge as _merge
 from ..operators import misspelt as _misspelt
 from ..operators import names as _names
+from ..operators import online as _online
 from ..operators import periods as _periods
 from ..operators import reports as _reports
 from ..operators import scoring as _scoring
@@ -211,6 +212,11 @@ def video_engagement(spark, data_dir):
     return _features.video_engagement(_visits(spark, data_dir), _t(spark, data_dir).video_lengths)
 
 
+def online_peaks(spark, data_dir):
+    """The busiest moment of each day, on the whole platform (class_id NULL) and in every class."""
+    return _online.online_peaks(_visits(spark, data_dir))
+
+
 def weekly_active_learners(spark, data_dir, tz="UTC"):
     """Active learners, visits and online seconds per class and ISO week."""
     return _features.weekly_active_learners(_visits(spark, data_dir), tz)

@@ -46,6 +46,7 @@ class Files:
 class KeyedStore:
     """Tables below ``root``, given as name: (schema, key columns).
 
+    Rows lie in buckets by their whole key, or by the columns that ``bucket_by`` names for their table.
     ``buckets`` is fixed by the first run and should leave each bucket of the largest
     table some hundred megabytes.  One writer at a time.
     """
@@ -53,7 +54,8 @@ class KeyedStore:
     MANIFEST = "version long, name string, kind string, run long, folder string, buckets array<int>"
 
     def __init__(self, spark: SparkSession, root: str, tables: dict[str, tuple[StructType, list[str]]], buckets: int = BUCKETS,
-                 most_pending: int = MOST_PENDING):
+                 most_pending: int = MOST_PENDING, bucket_by: dict[str, list[str]] | None = None):
+        self.bucket_by = bucket_by or {}
         self.spark, self.root, self.tables = spark, root.rstrip("/"), tables
         self.buckets, self.most_pending = buckets, most_pending
         self.version = self.batch = -1
@@ -80,7 +82,7 @@ class KeyedStore:
         return f"{self.root}/{name}/{kind}-{uuid.uuid4().hex}"
 
     def _bucket(self, name: str) -> Column:
-        return F.pmod(F.xxhash64(*self.tables[name][1]), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.xxhash64(*self.bucket_by.get(name, self.tables[name][1])), F.lit(self.buckets)).cast("int")
 
     def _change_schema(self, name: str) -> StructType:
         schema = self.tables[name][0]
@@ -98,6 +100,10 @@ class KeyedStore:
         schema = self._change_schema(name)
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
+    def buckets_of(self, name: str, rows: DataFrame) -> list[int]:
+        """The buckets of the table that ``rows``, with its key columns, fall into; at most one number per bucket."""
+        return [r.bucket for r in rows.select(self._bucket(name).alias("bucket")).distinct().collect()]
+
     def read(self, name: str, buckets: list[int] | None = None) -> DataFrame:
         """The table with all changes so far, those of the open run included; only some ``buckets`` of it if given."""
         schema, keys = self.tables[name]
@@ -143,13 +149,14 @@ class KeyedStore:
         """
         schema, keys = self.tables[name]
         flag = F.lit(False) if gone is None else F.coalesce(gone, F.lit(False))
-        given = write_new_table(candidates.select(*dict.fromkeys([*keys, *columns]), flag.alias("gone"), self._bucket(name).alias("bucket")),
+        given = write_new_table(candidates.select(*dict.fromkeys([*keys, *columns]), flag.alias("gone")),
                                 new_work_dir(self.spark, f"{name}-candidates"))
-        # At most one number per bucket.
-        touched = [r.bucket for r in given.select("bucket").distinct().collect()]
+        actions = ["inserted", "updated", "unchanged", "removed"]
+        touched = self.buckets_of(name, given)
+        if not touched:
+            return dict.fromkeys(actions, 0)
         found = find_changes(self.read(name, touched).select(*schema.fieldNames()), given, keys, columns, newer)
         counts = Observation(f"merge_{name}_{uuid.uuid4().hex}")
-        actions = ["inserted", "updated", "unchanged", "removed"]
         found = found.observe(counts, *[F.count_if(F.col("action") == a).alias(a) for a in actions])
         self._write_changes(name, found.filter("action <> 'unchanged'"))
         return {a: int(counts.get.get(a) or 0) for a in actions}
@@ -175,7 +182,7 @@ class KeyedStore:
 
     def fold(self, name: str) -> None:
         """Write the buckets that pending changes touch again, with the changes in them."""
-        touched = [r.bucket for r in self.changes(name, ("pending",)).select("bucket").distinct().collect()]
+        touched = self.buckets_of(name, self.changes(name, ("pending",)))
         if touched:
             kept = [replace(f, buckets=tuple(b for b in f.buckets if b not in touched)) for f in self._of(name, "base")]
             self._write_base(name, self.read(name, touched), [f for f in kept if f.buckets])

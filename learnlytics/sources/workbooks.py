@@ -107,14 +107,17 @@ def sheet_rows(content: bytes):
 
 
 def serial_to_text(value: str | None) -> str | None:
-    """A serial date number as ``yyyy-MM-dd HH:mm:ss.SSS`` (to the millisecond); other text unchanged."""
+    """A serial date number as ``yyyy-MM-dd HH:mm:ss.SSS`` (to the millisecond), NULL if there is no such date; other text unchanged."""
     if value is None:
         return None
     try:
         days = float(value)
     except ValueError:
         return value
-    moment = SERIAL_EPOCH + timedelta(milliseconds=round(days * 86_400_000))
+    try:
+        moment = SERIAL_EPOCH + timedelta(milliseconds=round(days * 86_400_000))
+    except (ValueError, OverflowError):
+        return None
     return moment.strftime("%Y-%m-%d %H:%M:%S.%f")[:-3]
 
 

@@ -3,10 +3,10 @@
 Each job reads a folder of export files as a file stream with a declared
 schema and keeps stored tables current from a ``foreachBatch`` handler.
 Progress lives in the query's checkpoint; the tables live in a
-:class:`~learnlytics.streaming.state.BatchStore` (or, for enrolment, an
-append-only table), so a stop and restart from the checkpoint neither
-repeats nor skips a batch, and a replayed batch rewrites only its own
-version.  ``trigger(availableNow=True)`` processes what has arrived in as
+:class:`~learnlytics.sources.keyed_store.KeyedStore` (or, for enrolment, an
+append-only table), to which a batch writes only the rows it changes.  A stop and
+restart from the checkpoint neither repeats nor skips a batch, and a batch that
+comes again is known to be done.  ``trigger(availableNow=True)`` processes what has arrived in as
 many batches as ``files_per_batch`` implies and stops; a scheduler starts
 the job again when new files land.
 
@@ -15,12 +15,12 @@ the job again when new files land.
 * :func:`keep_enrollment` - appends only (class, user) pairs not yet written.
 * :func:`keep_learner_features` - a streaming aggregation (state store) of
   per-(learner, activity) totals; each batch updates the stored totals of
-  the changed keys and recomputes the features of the learners they touch.
+  the changed keys and the features of the learners they belong to.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -35,7 +35,8 @@ from ..operators.features import (
 )
 from ..operators.names import extract_enrollment, latest_course_names
 from ..schemas import LEARNER
-from .state import BatchStore, append_new
+from ..sources.keyed_store import BUCKETS, KeyedStore
+from .state import append_new
 
 
 def with_column(schema: StructType, name: str, dtype=LongType()) -> StructType:
@@ -61,51 +62,29 @@ def run_available(stream: DataFrame, handler, checkpoint: str, output_mode: str
     query.awaitTermination()
 
 
-def newer(new: list[Column], old: list[Column]) -> Column:
-    """True when the ``new`` order tuple is greater than the ``old`` one.
-
-    A stored row without order (NULL first field, e.g. a row that predates
-    the stream) always counts as older.
-    """
-    return old[0].isNull() | (F.struct(*new) > F.struct(*old))
-
-
-def merge_latest(stored: DataFrame, candidates: DataFrame, keys: list[str], values: list[str],
-                 order: list[str]) -> DataFrame:
-    """Keep per key the row whose ``order`` tuple is greatest, stored or new.
-
-    ``order`` columns are stored beside the values, so a candidate from an
-    older visit never replaces a newer stored value.
-    """
-    carried = [c for c in dict.fromkeys(values + order) if c not in keys]
-    new = candidates.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in carried]).withColumn("_cand", F.lit(True))
-    joined = stored.withColumn("_stored", F.lit(True)).join(new, keys, "full_outer")
-    take_new = F.col("_stored").isNull() | (
-        F.col("_cand").isNotNull() & newer([F.col(f"_new_{c}") for c in order], [F.col(c) for c in order]))
-    return joined.select(*keys, *[F.when(take_new, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
-                                  for c in carried])
+def course_store(spark: SparkSession, root: str, buckets: int = BUCKETS) -> KeyedStore:
+    """The store of :func:`keep_course_names` at ``root``."""
+    return KeyedStore(spark, root, {"courses": (COURSE_STATE, ["course_id"])}, buckets)
 
 
 def keep_course_names(spark: SparkSession, landing: str, store_root: str, checkpoint: str,
-                      files_per_batch: int = 1) -> BatchStore:
+                      files_per_batch: int = 1) -> KeyedStore:
     """Keep the courses table current as visit-log files arrive."""
-    store = BatchStore(spark, store_root, table_schemas={"courses": COURSE_STATE})
+    store = course_store(spark, store_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        base = store.committed(before=batch_id)
-        merged = merge_latest(store.read("courses", base), latest_course_names(batch, with_order=True),
-                              ["course_id"], ["course_name"], ["name_ms", "course_name"])
-        store.write("courses", merged, batch_id)
-        store.commit(batch_id, ["courses"])
+        if batch_id > store.batch:
+            store.merge("courses", latest_course_names(batch, with_order=True), ["course_name", "name_ms"], ["name_ms", "course_name"])
+            store.commit(batch_id)
 
     run_available(file_stream(spark, landing, schemas.ACCESS_LOG, files_per_batch=files_per_batch),
                   apply, checkpoint)
     return store
 
 
-def course_names(store: BatchStore) -> DataFrame:
+def course_names(store: KeyedStore) -> DataFrame:
     """The courses table as the stream last committed it."""
-    return store.current("courses").select(*schemas.COURSES.fieldNames())
+    return store.read("courses").select(*schemas.COURSES.fieldNames())
 
 
 def keep_enrollment(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -124,19 +103,18 @@ def keep_enrollment(spark: SparkSession, landing: str, table: str, checkpoint: s
 
 
 def keep_learner_features(spark: SparkSession, landing: str, video_lengths: DataFrame, store_root: str,
-                          checkpoint: str, files_per_batch: int = 1) -> BatchStore:
+                          checkpoint: str, files_per_batch: int = 1, buckets: int = BUCKETS) -> KeyedStore:
     """Keep every learner's features current as visit-log files arrive.
 
     ``video_lengths`` is read whole when the job starts.  The per-(learner,
     activity) totals are a streaming aggregation in update mode: Spark's
     state store holds the running totals and each batch emits only the keys
-    it changed.
+    it changed.  A learner's totals lie in one bucket, so a batch reads the
+    buckets of its learners and writes these learners' rows alone.
     """
-    store = BatchStore(spark, store_root, table_schemas={
-        "activity_totals": ACTIVITY_TOTALS_SCHEMA,
-        "features": StructType([StructField(c, LongType(), True) for c in
-                                [*LEARNER, *FEATURE_COLUMNS]]),
-    })
+    features = StructType([StructField(c, LongType(), True) for c in [*LEARNER, *FEATURE_COLUMNS]])
+    store = KeyedStore(spark, store_root, {"activity_totals": (ACTIVITY_TOTALS_SCHEMA, [*LEARNER, "activity_id"]), "features": (features, LEARNER)},
+                       buckets, bucket_by={"activity_totals": LEARNER})
     # Joined without a hint: the planner broadcasts the lookup only while its
     # size estimate stays under the broadcast threshold.
     lengths = video_lengths.select("source_row", "activity_id", "length_s")
@@ -144,22 +122,19 @@ def keep_learner_features(spark: SparkSession, landing: str, video_lengths: Data
     totals = activity_totals(with_video_lengths(visits, lengths))
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        base = store.committed(before=batch_id)
-        changed = changed.select(*ACTIVITY_TOTALS_SCHEMA.fieldNames())
-        keys = [*LEARNER, "activity_id"]
-        totals_now = store.read("activity_totals", base).join(changed, keys, "left_anti").unionByName(changed)
-        totals_now = store.read_folder("activity_totals", store.write("activity_totals", totals_now, batch_id))
-        touched = changed.select(*LEARNER).distinct()
-        fresh = features_from_totals(totals_now.join(touched, LEARNER, "left_semi"), population="all")
-        features_now = store.read("features", base).join(touched, LEARNER, "left_anti").unionByName(fresh)
-        store.write("features", features_now, batch_id)
-        store.commit(batch_id, ["activity_totals", "features"])
+        if batch_id <= store.batch:
+            return
+        store.merge("activity_totals", changed, ACTIVITY_TOTALS)
+        touched = store.changes("activity_totals", run=store.version + 1).select(*LEARNER).distinct()
+        theirs = store.read("activity_totals", store.buckets_of("activity_totals", touched)).join(touched, LEARNER, "left_semi")
+        store.merge("features", features_from_totals(theirs, population="all"), FEATURE_COLUMNS)
+        store.commit(batch_id)
 
     run_available(totals, apply, checkpoint, output_mode="update")
     return store
 
 
-def learner_features_of(store: BatchStore, population: str = "video") -> DataFrame:
+def learner_features_of(store: KeyedStore, population: str = "video") -> DataFrame:
     """Stored features as last committed; ``population='video'`` keeps learners with a video visit."""
-    features = store.current("features")
+    features = store.read("features")
     return features.filter(F.col("video_views") > 0) if population == "video" else features

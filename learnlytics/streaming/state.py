@@ -1,20 +1,7 @@
-"""Tables kept current by a streaming query, one version per micro-batch.
-
-Parquet cannot be updated in place, so a ``foreachBatch`` handler writes
-each table it changes as a new folder ``<root>/<table>/v=<batch>-<attempt>``
-and then appends (batch, table, folder) rows to ``<root>/_commits``.  A
-batch reads the newest versions committed *before* it, never one it writes.
-When Spark replays a batch after a failure (same id, same input), the
-handler reads the same base, writes a fresh attempt folder and commits it,
-so replays are idempotent, nothing is ever overwritten or deleted, and a
-restart neither repeats nor skips work.  Readers take the newest commit.
-"""
+"""Append-only tables of a streaming query: rows that are not there yet are added in place."""
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -39,88 +26,3 @@ def append_new(spark: SparkSession, location: str, rows: DataFrame, keys: list[s
     stored = read_or_empty(spark, location, schema)
     rows.select(*keys).distinct().join(stored, keys, "left_anti").write.mode("append").parquet(location)
     return read_or_empty(spark, location, schema)
-
-
-class BatchStore:
-    """Versioned tables below ``root``, committed per micro-batch.
-
-    Tables named in ``append_only`` only ever gain rows that are not in
-    them yet (a set union); they are not versioned but appended to in place,
-    so a batch costs the new rows only.  A replayed batch finds its rows
-    already there and appends nothing.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, initial: dict[str, DataFrame] | None = None,
-                 table_schemas: dict[str, StructType] | None = None, append_only: set[str] | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.initial = dict(initial or {})
-        self.table_schemas = dict(table_schemas or {})
-        self.append_only = set(append_only or ())
-        self._written: dict[tuple[int, str], str] = {}
-        self._commits: list[tuple[int, str, str, int]] | None = None
-
-    COMMIT_SCHEMA = "batch long, name string, folder string, at long"
-
-    def _commit_rows(self) -> list[tuple[int, str, str, int]]:
-        """Every (batch, table, folder, time) commit; read from storage once, then kept current."""
-        if self._commits is None:
-            try:
-                frame = self.spark.read.schema(self.COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-                self._commits = [(r["batch"], r["name"], r["folder"], r["at"]) for r in frame.collect()]
-            except AnalysisException:
-                self._commits = []
-        return self._commits
-
-    def committed(self, before: int | None = None) -> dict[str, str]:
-        """Folder of the newest committed version of every table, among batches before ``before``.
-
-        The commit log holds one small row per table and batch; it is read
-        once per store object and then extended by :meth:`commit`, so a
-        micro-batch does not rescan it.
-        """
-        latest: dict[str, tuple[int, int, str]] = {}
-        for batch, name, folder, at in self._commit_rows():
-            if (before is None or batch < before) and (name not in latest or (batch, at) > latest[name][:2]):
-                latest[name] = (batch, at, folder)
-        return {name: folder for name, (_, _, folder) in latest.items()}
-
-    def read(self, name: str, versions: dict[str, str]) -> DataFrame:
-        """The table as of ``versions`` (from :meth:`committed`), else its initial content."""
-        if name in self.append_only:
-            return read_or_empty(self.spark, f"{self.root}/{name}", self.table_schemas[name])
-        if name in versions:
-            return self.read_folder(name, versions[name])
-        if name in self.initial:
-            return self.initial[name]
-        return self.spark.createDataFrame([], self.table_schemas[name])
-
-    def read_folder(self, name: str, folder: str) -> DataFrame:
-        """One written version of ``name``."""
-        reader = self.spark.read
-        if name in self.table_schemas:
-            reader = reader.schema(self.table_schemas[name])
-        return reader.parquet(folder)
-
-    def write(self, name: str, frame: DataFrame, batch: int) -> str:
-        """Write ``name`` for ``batch`` to a new folder (one per attempt) and return it."""
-        folder = f"{self.root}/{name}/v={batch}-{uuid.uuid4().hex}"
-        frame.write.mode("errorifexists").parquet(folder)
-        self._written[(batch, name)] = folder
-        return folder
-
-    def add_new(self, name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """Append the rows of ``rows`` whose ``keys`` the append-only table lacks; return the table."""
-        return append_new(self.spark, f"{self.root}/{name}", rows, keys, self.table_schemas[name])
-
-    def commit(self, batch: int, tables: list[str]) -> None:
-        """Mark the versions of ``tables`` that ``batch`` wrote as current."""
-        at = time.time_ns()
-        rows = [(batch, name, self._written[(batch, name)], at) for name in tables]
-        self.spark.createDataFrame(rows, self.COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/_commits")
-        self._commit_rows().extend(rows)
-
-    def current(self, name: str) -> DataFrame:
-        """The newest committed version of ``name``."""
-        return self.read(name, self.committed())

@@ -7,6 +7,7 @@ import tempfile
 from datetime import datetime
 
 import pytest
+from pyspark.sql.types import StructType
 
 from learnlytics import schemas
 from learnlytics.sources import csv_export, workbooks
@@ -168,3 +169,30 @@ def test_headers_are_matched_in_each_file(spark):
     assert sorted((r.activity_id, r.length_s, r.source_row) for r in rows if r.length_s is not None) == [
         (1, 12, 3), (900003, 400, 1), (900004, 70, 1)]
     assert sorted(r.activity_id for r in rows if r.length_s is None) == [2, 3, 900005]
+
+
+def test_time_cells_without_a_date_are_null():
+    assert [workbooks.serial_to_text(x) for x in ("NaN", "inf", "-inf", "1e30", "-1e9")] == [None] * 5
+    assert workbooks.serial_to_text("45000.5") == "2023-03-15 12:00:00.000" and workbooks.serial_to_text("soon") == "soon"
+
+
+def test_one_csv_with_quoted_line_breaks_is_read_by_many_tasks(spark):
+    import csv
+    import random
+
+    pick = random.Random(2)
+    wide = [f"column {i}" for i in range(100)]
+    rows = [[str(i), pick.choice(["plain", "two\nlines", 'a "quoted" word', "", "a,b\n\n\nc", "王\n" * 40])] for i in range(3000)]
+    folder = tempfile.mkdtemp(prefix="learnlytics-csv-")
+    with open(os.path.join(folder, "a.csv"), "w", encoding="gbk", newline="") as out:
+        csv.writer(out).writerows([[*wide, "id", "note"]] + [[""] * 100 + row for row in rows])
+    with open(os.path.join(folder, "b.csv"), "w", encoding="gbk", newline="") as out:
+        out.write('note,id\r\n\r\n"x\r\ny",7\r\n')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > 10
+        got = csv_export.read_csv_export(spark, folder, StructType.fromDDL("id long, note string"), {"id": "id", "note": "note"}, "GBK").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    found = sorted((r.source_file[-5:], r.source_row, str(r.id), (r.note or "").replace("\r\n", "\n")) for r in got)
+    assert found == [("a.csv", i, *row) for i, row in enumerate(rows, start=1)] + [("b.csv", 1, "7", "x\ny")]

@@ -12,8 +12,8 @@ from oracle import assert_same_rows
 from learnlytics import schemas
 from learnlytics.operators import features, names
 from learnlytics.plans import sync as batch_sync
+from learnlytics.sources.keyed_store import KeyedStore
 from learnlytics.streaming import queries, sync
-from learnlytics.streaming.state import BatchStore
 
 
 def visit(source_row, user, course, course_name, klass, activity, kind, enter_ms, duration, activity_name=None):
@@ -83,15 +83,19 @@ def test_learner_features_stream_equals_batch(spark, work):
     assert_same_rows(got, expected)
 
 
-def test_batch_store_replay_writes_a_new_attempt_and_overwrites_nothing(spark, work):
-    store = BatchStore(spark, work, table_schemas={"t": "x long"})
-    folders = []
-    for batch, value in ((0, 0), (1, 1), (1, 11)):
-        folders.append(store.write("t", spark.createDataFrame([(value,)], "x long"), batch))
-        store.commit(batch, ["t"])
-    assert store.committed(before=1) == {"t": folders[0]}
-    assert [r.x for r in store.current("t").collect()] == [11]
-    assert [r.x for r in store.read_folder("t", folders[1]).collect()] == [1]
+def test_a_batch_that_comes_again_changes_nothing(spark, work):
+    store = KeyedStore(spark, work, sync.STATE, buckets=2)
+    log = spark.createDataFrame(FILES[0], schemas.ACCESS_LOG).withColumn("export", F.lit("access_log"))
+    batch = log
+    for name in ("users_export", "works_export"):
+        batch = batch.unionByName(spark.createDataFrame([], sync.EXPORTS[name]).withColumn("export", F.lit(name)), allowMissingColumns=True)
+    for batch_id in (0, 0, 1):
+        # A replay can also meet a store that was opened anew.
+        sync.sync_batch(store, batch, batch_id)
+        store = KeyedStore(spark, work, sync.STATE)
+        assert (store.batch, store.version, store.buckets) == (batch_id, batch_id, 2)
+    assert store.changes("courses").count() == 1 and store.changes("enrollment", run=1).count() == 0
+    assert [tuple(r) for r in store.read("courses").select("course_id", "course_name").collect()] == [(1, "Intro")]
 
 
 def test_incremental_sync_accepts_a_work_once_its_enrolment_arrives(spark, work):
