@@ -16,13 +16,13 @@ visit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..schemas import BADGE_CATALOG, LEARNER
 from ..session import checkpoint_root
 from .clean import clean_visits
-from .features import activity_totals, features_from_totals, with_video_lengths
+from .features import VIDEO, activity_totals, features_from_totals, with_video_lengths
 from .scoring import LEVEL_GAPS, Weights, learner_levels
 
 LEVEL_TIERS = 10     # tiers per level track
@@ -109,6 +109,35 @@ def units_passed(visits: DataFrame, syllabus: DataFrame, learners: DataFrame | N
     return passed
 
 
+def units_passed_by_visits(visits: DataFrame, syllabus: DataFrame, population: str = "video") -> DataFrame:
+    """:func:`units_passed` straight from cleaned visits, for learners with a video visit or (``'all'``) with any.
+
+    One scan gives each learner a bitmap of the syllabus activities visited
+    and whether a video was among the visits.  The activities of a course are
+    numbered and 64 of them share a word, so visits shrink to a few words per
+    learner before they are shuffled.
+    """
+    if population not in ("video", "all"):
+        raise ValueError(f"population must be 'video' or 'all', not {population!r}")
+    listed = syllabus.select("course_id", "unit", "activity_id").distinct()
+    number = F.row_number().over(Window.partitionBy("course_id").orderBy("activity_id")) - 1
+    bits = listed.select("course_id", "activity_id").distinct().select(
+        "course_id", "activity_id", F.floor(number / 64).cast("int").alias("word"),
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, F.lit(64)).cast("int")).alias("bit"))
+    masks = (listed.join(bits, ["course_id", "activity_id"]).groupBy("course_id", "unit", "word").agg(F.bit_or("bit").alias("mask"))
+             .groupBy("course_id", "unit").agg(F.collect_list(F.struct("word", "mask")).alias("masks")))
+    words = visits.join(bits, ["course_id", "activity_id"], "left").groupBy(*LEARNER, "word").agg(
+        F.bit_or("bit").alias("bits"), F.max(F.col("activity_type") == VIDEO).alias("video"))
+    learners = words.groupBy(*LEARNER).agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("word").isNotNull(), F.struct("word", "bits")))).alias("visited"),
+        F.max("video").alias("video"))
+    if population == "video":
+        learners = learners.filter("video")
+    whole = F.forall("masks", lambda m: F.coalesce(F.col("visited")[m["word"]], F.lit(0))
+                     .bitwiseAND(m["mask"]) == m["mask"])
+    return learners.join(masks, "course_id").filter(whole).select(*LEARNER, "unit")
+
+
 def unit_pass_rates(visits: DataFrame, syllabus: DataFrame, learners: DataFrame | None = None) -> DataFrame:
     """Per course and unit: learners who visited any of its activities, those who passed, the rate."""
     progress = unit_progress(visits, syllabus, learners)
@@ -125,6 +154,12 @@ def unit_badges(passed: DataFrame, tiers: int = UNIT_TIERS) -> DataFrame:
             .select(*LEARNER, F.lit(UNIT_TRACK).alias("track"), (F.col("unit") + 1).cast("int").alias("tier")))
 
 
+def badges_of(features: DataFrame, passed: DataFrame, wrap_level_zero: bool = False, weights: Weights = Weights(),
+              gaps: tuple[float, ...] = LEVEL_GAPS) -> DataFrame:
+    """Every earned badge of learners with these features and passed units."""
+    return level_badges(learner_levels(features, weights, gaps), wrap_level_zero).unionByName(unit_badges(passed))
+
+
 def award_badges(log: DataFrame, video_lengths: DataFrame, syllabus: DataFrame, wrap_level_zero: bool = False,
                  population: str = "video", weights: Weights = Weights(),
                  gaps: tuple[float, ...] = LEVEL_GAPS, catalog: DataFrame | None = None) -> DataFrame:
@@ -141,9 +176,7 @@ def award_badges(log: DataFrame, video_lengths: DataFrame, syllabus: DataFrame,
     checkpoint_root(log.sparkSession)
     totals = activity_totals(with_video_lengths(clean_visits(log), video_lengths)).checkpoint()
     features = features_from_totals(totals, population)
-    levels = level_badges(learner_levels(features, weights, gaps), wrap_level_zero)
-    units = unit_badges(units_passed(totals, syllabus, features))
-    earned = levels.unionByName(units)
+    earned = badges_of(features, units_passed(totals, syllabus, features), wrap_level_zero, weights, gaps)
     return earned if catalog is None else with_badge_names(earned, catalog)
 
 

@@ -92,6 +92,16 @@ def log_digest(log: DataFrame) -> DataFrame:
         F.max(is_not_value("activity_name", ACTIVITY_NAME_PLACEHOLDER)).alias("named_activity"))
 
 
+def learners_and_activities(log: DataFrame) -> DataFrame:
+    """In one scan, (course_id, class_id, user_id) of every learner and (course_id, activity_id, named) of every activity.
+
+    ``named`` tells whether some visit has a real name for the activity; activity_id is NULL in the rows of learners.
+    """
+    real = F.col("activity_name").isNotNull() & is_not_value("activity_name", ACTIVITY_NAME_PLACEHOLDER)
+    return log.groupingSets([["course_id", "class_id", "user_id"], ["course_id", "activity_id"]],
+                            "course_id", "class_id", "user_id", "activity_id").agg(F.max(real).alias("named"))
+
+
 def course_names_from_digest(digest: DataFrame, with_order: bool = False) -> DataFrame:
     """:func:`latest_course_names` from a :func:`log_digest`."""
     grouped = digest.filter(F.col("course_w").isNotNull()).groupBy("course_id").agg(F.max("course_w").alias("w"))

@@ -49,6 +49,16 @@ def evidence_from_log(log: DataFrame) -> Evidence:
     )
 
 
+def evidence_ids(log: DataFrame) -> DataFrame:
+    """The log's evidence in one scan: (course_id, class_id, activity_id, named_activity) and (class_id, user_id).
+
+    Both kinds of rows stand in one table; user_id is NULL in the first kind only.
+    """
+    return (log.groupingSets([["course_id", "class_id", "activity_id"], ["class_id", "user_id"]],
+                             "course_id", "class_id", "activity_id", "user_id")
+            .agg(F.max(is_not_value("activity_name", ACTIVITY_NAME_PLACEHOLDER)).alias("named_activity")))
+
+
 def evidence_from_digest(digest: DataFrame, enrolled: DataFrame) -> Evidence:
     """Evidence from a log digest (see :func:`~learnlytics.operators.names.log_digest`) and enrolment."""
     return Evidence(

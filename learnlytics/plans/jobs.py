@@ -27,7 +27,9 @@ from ..operators import names as _names
 from ..operators import online as _online
 from ..operators import periods as _periods
 from ..operators import reports as _reports
+from ..operators import rings as _rings
 from ..operators import scoring as _scoring
+from ..operators import segments as _segments
 from ..operators import sessions as _sessions
 from ..operators import validation as _validation
 from .. import schemas
@@ -64,7 +66,9 @@ def _log_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _evidence(spark: SparkSession, data_dir: str) -> _validation.Evidence:
-    return _validation.evidence_from_digest(_log_digest(spark, data_dir), extract_enrollment(spark, data_dir))
+    """What the log proves about works, gathered in one scan and written once."""
+    seen = write_new_table(_validation.evidence_ids(_t(spark, data_dir).access_log), new_work_dir(spark, "evidence"))
+    return _validation.evidence_from_digest(seen.filter("user_id is null"), seen.filter("user_id is not null"))
 
 
 # --- cleaning ----------------------------------------------------------------------
@@ -156,6 +160,11 @@ def learner_features(spark, data_dir, population="video"):
     return _features_of(spark, data_dir, population)
 
 
+def learner_segments(spark, data_dir, groups=4):
+    """Groups of learners who study alike, numbered by their mean online time."""
+    return _segments.learner_segments(_features_of(spark, data_dir), groups)
+
+
 def video_watch_ratio(spark, data_dir):
     """Each cleaned video visit with the video's length and the share of it watched."""
     return _features.video_watch_ratio(_visits(spark, data_dir), _t(spark, data_dir).video_lengths)
@@ -292,8 +301,7 @@ def unit_activities(spark, data_dir):
 def units_passed(spark, data_dir, population="video"):
     """Syllabus units each scored learner has passed (every activity visited)."""
     t = _t(spark, data_dir)
-    visits = _clean.clean_visits(t.access_log)
-    return _badges.units_passed(visits, t.syllabus, _badges.population_of(visits, population))
+    return _badges.units_passed_by_visits(_clean.clean_visits(t.access_log), t.syllabus, population)
 
 
 def unit_pass_rates(spark, data_dir, population="video"):
@@ -410,6 +418,11 @@ def completion_forecast(spark, data_dir, as_of=None):
     return _forecast.completion_forecast(t.access_log, t.student_works, as_of)
 
 
+def submission_rings(spark, data_dir, minutes=60, min_activities=2):
+    """Groups of classmates who repeatedly hand in the same assignments at nearly the same time."""
+    return _rings.submission_rings(_t(spark, data_dir).student_works, minutes, min_activities)
+
+
 def student_work_report(spark, data_dir):
     """Per work: activity name, times, self-check, class completions, rank and solution count."""
     t = _t(spark, data_dir)
@@ -495,12 +508,19 @@ def export_audit(spark, data_dir):
 def term_report(spark, data_dir):
     """Every enrolled student's term: works, standing, attendance, points, passed units and badges."""
     t = _t(spark, data_dir)
+    kept = lambda rows, name: write_new_table(rows, new_work_dir(spark, name))
     completions = _completions(spark, data_dir)
-    badges = write_new_table(award_badges(spark, data_dir), new_work_dir(spark, "badges"))
+    # Two scans of the log feed everything: who and what is in it, and the totals of the visits that count.
+    seen = kept(_names.learners_and_activities(t.access_log), "seen")
+    activities = seen.filter("activity_id is not null and named").groupBy("course_id").agg(F.count("activity_id").alias("activities"))
+    visits = _features.with_video_lengths(_clean.clean_visits(t.access_log), t.video_lengths)
+    totals = kept(_features.activity_totals(visits), "totals")
+    features = kept(_features.features_from_totals(totals), "features")
+    passed = kept(_badges.units_passed(totals, t.syllabus, features), "passed")
     return _reports.term_report(
-        t.access_log.select("course_id", "class_id", "user_id").distinct(), t.users, completions,
-        activity_counts(spark, data_dir), _reports.class_positions(completions), _reports.weekly_attendance(t.student_works),
-        learner_scorecard(spark, data_dir), units_passed(spark, data_dir), badges)
+        seen.filter("activity_id is null").select("course_id", "class_id", "user_id"), t.users, completions, activities,
+        _reports.class_positions(completions), _reports.weekly_attendance(t.student_works),
+        _scoring.learner_scorecard(features), passed, _badges.badges_of(features, passed))
 
 
 # --- syncs and form batches (write new tables) -------------------------------------------------

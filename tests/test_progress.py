@@ -67,6 +67,8 @@ def test_term_report_agrees_with_its_parts(spark):
     assert sum(r.units_passed for r in rows.values()) == jobs.units_passed(spark, folder).count()
     cards = {tuple(r)[:3]: r.social_points for r in jobs.learner_scorecard(spark, folder).collect()}
     assert {key: r.social_points for key, r in rows.items() if r.social_points is not None} == cards
+    activities = {r.course_id: r.activities for r in jobs.activity_counts(spark, folder).collect()}
+    assert all(abs(r.completion_rate - 100 * r.completed / activities[r.course_id]) <= 0.5 for r in rows.values())
     standing = {(r.class_id, r.user_id): r.top_percent for r in jobs.completion_standing(spark, folder).collect()}
     assert all(r.top_percent == standing[r.class_id, r.user_id] for r in rows.values())
 
