@@ -75,19 +75,20 @@ def _slices(docs: DataFrame) -> Column:
 
 
 def with_next_document(docs: DataFrame) -> DataFrame:
-    """``docs(doc_id, text, ...)`` with ``next``, the text and hashes of the document after it in doc_id order.
+    """(doc_id, text, hashes, next) of ``docs``: ``next`` is the text and hashes of the document after it in doc_id order.
 
     After the last comes the first.  Rows with equal doc_ids follow each other by a hash of their
-    text; those without a doc_id come first.
+    text; those without a doc_id come first.  Other columns are left out.
     """
-    sliced = docs.withColumn("slice", _slices(docs))
+    sliced = docs.select("doc_id", "text").withColumn("slice", _slices(docs))
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
     place = F.struct(F.col("doc_id").isNotNull(), F.col("doc_id"), F.xxhash64("text"))
     firsts = written(sliced.groupBy("slice").agg(F.min_by(F.struct("text"), place).alias("first")), "firsts")
+    # Only the numbers of the slices, one for every SLICE_ROWS documents, are put in order in one place.
     every = Window.orderBy("slice")
-    ring = firsts.select("slice", F.coalesce(F.lead("first").over(every), F.first("first").over(every)).alias("border"))
-    ring = ring.select("slice", F.struct(F.col("border.text").alias("text"), hashes(fingerprint(F.col("border.text"))).alias("hashes"))
-                       .alias("border"))
+    follows = firsts.select("slice").select("slice", F.coalesce(F.lead("slice").over(every), F.first("slice").over(every)).alias("after"))
+    ring = follows.join(firsts.select(F.col("slice").alias("after"), F.col("first.text").alias("text")), "after").select(
+        "slice", F.struct("text", hashes(fingerprint(F.col("text"))).alias("hashes")).alias("border"))
     within = Window.partitionBy("slice").orderBy(*order)
     led = (sliced.withColumn("hashes", hashes(fingerprint(F.col("text"))))
            .withColumn("next", F.lead(F.struct("text", "hashes")).over(within)))
