@@ -15,7 +15,10 @@ follows from the set's size band.  The stages are:
 3. **Families.**  Sets that still share a key form families.  Every wanted link
    lies within one.
 4. **Verification.**  Families are compared exactly, in blocks of bounded size.
-   Only links that join something new leave a task, never all pairs.
+   In a large family one block meets all others first, which joins most near
+   copies in time proportional to their number.  Sets still apart that share
+   a key then form smaller families, and there all but the largest joined
+   group are compared with everything.
 """
 
 from __future__ import annotations
@@ -28,7 +31,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .components import components
+from ..operators.components import components
+from .lines import row_key
 from .tables import written
 from .words import SPACED, blobs, chunks, hash_words, mix, shingles
 
@@ -38,6 +42,8 @@ BAND = 1.5
 SPARE = 0.35
 #: Sets compared at once in one task.
 BLOCK = 1024
+#: Tasks that share the documents of one group when they learn its component.
+SPREAD = 16
 #: Expected bytes of index keys in one task.
 PART_BYTES = 32_000_000
 
@@ -115,8 +121,8 @@ def _documents(length: int):
             for row, hashes, begins in shingle_sets(batch.column(1), length):
                 sizes = np.diff(begins)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(sizes)), pa.array(sizes, pa.int64()), pa.array(_nodes(hashes, begins))],
-                    ["doc_id", "n_shingles", "node"])
+                    [batch.column(0).slice(row, len(sizes)), batch.column(2).slice(row, len(sizes)), pa.array(sizes, pa.int64()),
+                     pa.array(_nodes(hashes, begins))], ["doc_id", "row", "n_shingles", "node"])
     return read
 
 
@@ -198,6 +204,50 @@ def _tokens(length: int):
     return read
 
 
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """``members(node, root, minor)`` of families with ``block``, the number of ``blocks`` and how many of these, the ``lead``, meet all.
+
+    Sets marked minor fill the leading blocks.  Where a family has none, its first block leads.
+    """
+    many = lambda condition: F.ceil(F.count_if(condition) / F.lit(BLOCK / 2)).cast("int")
+    counts = members.groupBy("root").agg(many(F.col("minor")).alias("minors"), many(~F.col("minor")).alias("others"))
+    spread = lambda blocks: F.pmod(F.xxhash64("node"), F.greatest(blocks, F.lit(1))).cast("int")
+    return members.join(counts, "root").select(
+        "node", "root", (F.col("minors") + F.col("others")).alias("blocks"), F.greatest("minors", F.lit(1)).alias("lead"),
+        F.when(F.col("minor"), spread(F.col("minors"))).otherwise(F.col("minors") + spread(F.col("others"))).alias("block"))
+
+
+def _compared(members: DataFrame, texts: DataFrame, similarity: float, length: int) -> DataFrame:
+    """Links (a, b) that join sets of the leading blocks with any other of their family; ``texts`` holds (node, text) of all members."""
+    sets = texts.mapInArrow(_tokens(length), "node long, tokens binary").dropDuplicates(["node"])
+    last = F.when(F.col("block") < F.col("lead"), F.col("blocks")).otherwise(F.col("lead")) - 1
+    met = members.select("node", "root", "block", F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    pairs = met.select("node", "root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    return pairs.join(sets, "node").groupBy("root", "i", "j").applyInPandas(_links(similarity), "a long, b long")
+
+
+def _still_apart(chosen: DataFrame, large: DataFrame, groups: DataFrame) -> DataFrame:
+    """(node, root, minor) of the sets of ``large(node)`` families that share a key with a set they are not joined with.
+
+    minor is false for the largest group of each new family, whose members need no comparison with each other.
+    """
+    labels = large.join(groups.withColumnRenamed("root", "label"), "node", "left").withColumn("label", F.coalesce("label", "node"))
+    labelled = chosen.join(labels, "node")
+    mixed = labelled.groupBy("key").agg(F.min("node").alias("hub"), F.max("chosen").alias("any"),
+                                        (F.min("label") < F.max("label")).alias("mixed")).filter("any and mixed")
+    families = components(labelled.join(mixed.select("key", "hub"), "key").select(F.col("hub").alias("a"), F.col("node").alias("b")))
+    families = families.join(labels, "node")
+    largest = families.groupBy("root", "label").agg(F.count("node").alias("n")).groupBy("root").agg(
+        F.max(F.struct("n", "label")).alias("largest"))
+    return families.join(largest, "root").select("node", "root", (F.col("label") != F.col("largest.label")).alias("minor"))
+
+
+def _with_least(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """``rows`` with the least ``value`` of their ``key``; ``part`` lets up to SPREAD tasks share the rows of one key."""
+    least = rows.groupBy(key).agg(F.min(value).alias(name), F.collect_set("part").alias("parts"))
+    return rows.join(least.select(key, name, F.explode("parts").alias("part")), [key, "part"])
+
+
 def similar_documents(docs: DataFrame, similarity: float = 0.8, length: int = 5) -> DataFrame:
     """(doc_id, n_shingles, component_id) of ``docs(doc_id, text)``: which documents are copies of each other.
 
@@ -208,8 +258,9 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, length: int = 5)
     nothing.  Copies and repeated rows share a component.  A row without a
     doc_id takes part, but never names a component.
     """
-    docs = docs.select("doc_id", "text")
-    described = written(docs.mapInArrow(_documents(length), "doc_id long, n_shingles long, node long"), "sets")
+    docs = docs.select("doc_id", "text", row_key().alias("row"))
+    described = docs.mapInArrow(_documents(length), "doc_id long, row long, n_shingles long, node long")
+    described = written(described.withColumn("part", F.pmod(F.monotonically_increasing_id(), F.lit(SPREAD)).cast("int")), "sets")
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
     parts = int(total * 5 // PART_BYTES) + 12
     index = docs.select("text").mapInArrow(_index(length, similarity, parts),
@@ -227,22 +278,23 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, length: int = 5)
     stars = chosen.join(hubs.filter("any and n > 1"), "key").select(F.col("hub").alias("a"), F.col("node").alias("b"))
     families = components(stars)
 
-    blocks = families.groupBy("root").agg(F.ceil(F.count("node") / F.lit(BLOCK / 2)).cast("int").alias("blocks"))
-    members = families.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    one_each = described.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    wanted = members.join(one_each, "node").select("doc_id", "node", "root", "blocks", "block")
-    texts = docs.join(wanted.select("doc_id", "node"), "doc_id").select("node", "text")
-    sets = texts.mapInArrow(_tokens(length), "node long, tokens binary")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    pairs = (members.select("node", "root", "block", other)
-             .select("node", "root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
-    links = pairs.join(sets, "node").groupBy("root", "i", "j").applyInPandas(_links(similarity), "a long, b long")
-    groups = components(written(links, "found"))
-
-    classed = described.join(groups, "node", "left").withColumn("group", F.coalesce("root", "node"))
-    first = classed.filter("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("first"))
-    return classed.join(first, "group", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id")).alias("component_id"))
+    one_each = described.filter("n_shingles > 0").groupBy("node").agg(F.min("row").alias("row"))
+    texts_of = lambda members: docs.join(members.select("node").join(one_each, "node"), "row").select("node", "text")
+    members = written(_in_blocks(families.withColumn("minor", F.lit(False))), "members")
+    links = written(_compared(members, texts_of(members), similarity, length), "found")
+    groups = components(links)
+    large = members.filter("blocks > 1").select("node")
+    if large.limit(1).count():
+        apart = written(_in_blocks(_still_apart(chosen, large, groups)), "apart")
+        groups = components(links.union(written(_compared(apart, texts_of(apart), similarity, length), "found")))
+
+    filled = described.filter("n_shingles > 0")
+    nodes = filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.collect_set("part").alias("parts"))
+    grouped = nodes.join(groups, "node", "left").select(
+        "node", "doc_id", "parts", F.coalesce("root", "node").alias("group"), F.pmod(F.xxhash64("node"), F.lit(SPREAD)).cast("int").alias("part"))
+    named = _with_least(grouped, "group", "doc_id", "component_id").select("node", "component_id", F.explode("parts").alias("part"))
+    alone = described.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return filled.join(named, ["node", "part"]).select("doc_id", "n_shingles", "component_id").unionByName(alone)
 
 
 def component_report(spark, data_dir: str) -> DataFrame:

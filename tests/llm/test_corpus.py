@@ -72,6 +72,36 @@ def test_similar_documents_equal_brute_force(docs, texts):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_large_families_are_compared_whole(spark, monkeypatch):
+    """Chains of near copies around one passage, in blocks of a few sets; some texts have no doc_id."""
+    monkeypatch.setattr(similar, "BLOCK", 8)
+    pick = random.Random(3)
+    passage, texts = [f"p{i}" for i in range(40)], []
+    for chain in range(6):
+        text = passage + [f"c{chain}x{i}" for i in range(12)]
+        for _ in range(25):
+            text = list(text)
+            text[pick.randrange(len(text))] = f"n{len(texts)}"
+            texts.append(" ".join(text))
+    sets = [{tuple(w[k : k + 2]) for k in range(len(w) - 1)} for w in map(str.split, texts)]
+    root = list(range(len(texts)))
+    for a, b in itertools.combinations(root[:], 2):
+        if 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b]):
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert 6 <= len(set(root)) < 100
+    assert {r.doc_id: r.component_id for r in similar.similar_documents(docs, 0.8, 2).collect()} == dict(enumerate(root))
+
+
+def test_texts_without_doc_id_keep_their_links(spark):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(None, " ".join(words)), (None, " ".join(words)), (4, " ".join(words[:-1])), (9, " ".join(words[1:])), (2, "w1 w2")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.component_id) for r in similar.similar_documents(docs, 0.95, 2).collect())
+    assert got == [(0, 4), (0, 4), (2, 2), (4, 4), (9, 4)]
+
+
 def test_a_set_inside_one_of_twice_its_size_is_linked(spark):
     words = [f"w{i}" for i in range(21)]
     docs = spark.createDataFrame([(1, " ".join(words[:11])), (2, " ".join(words))], "doc_id long, text string")
