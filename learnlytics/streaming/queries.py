@@ -6,9 +6,10 @@ Progress lives in the query's checkpoint; the tables live in a
 :class:`~learnlytics.sources.keyed_store.KeyedStore` (or, for enrolment, an
 append-only table), to which a batch writes only the rows it changes.  A stop and
 restart from the checkpoint neither repeats nor skips a batch, and a batch that
-comes again is known to be done.  ``trigger(availableNow=True)`` processes what has arrived in as
-many batches as ``files_per_batch`` implies and stops; a scheduler starts
-the job again when new files land.
+comes again is known to be done.  ``trigger(availableNow=True)`` processes what has arrived in
+batches of about ``BATCH_BYTES`` (or of ``files_per_batch`` files) and stops; a scheduler starts
+the job again when new files land.  Every batch has fixed costs, so their number follows
+the size of the exports and not how many files these come in.
 
 * :func:`keep_course_names` - course names; each name is stored with the
   time of the visit that won it, so a late file never undoes a rename.
@@ -43,16 +44,18 @@ def with_column(schema: StructType, name: str, dtype=LongType()) -> StructType:
     return StructType(schema.fields + [StructField(name, dtype, True)])
 
 
+#: Size of the files that a batch takes together.
+BATCH_BYTES = 1_000_000_000
 COURSE_STATE = with_column(schemas.COURSES, "name_ms")
 ACTIVITY_TOTALS_SCHEMA = StructType(
     [StructField(c, LongType(), True) for c in [*LEARNER, "activity_id", *ACTIVITY_TOTALS]])
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, fmt: str = "parquet",
-                files_per_batch: int = 1) -> DataFrame:
-    """Files arriving in ``folder`` as a stream, oldest first, ``files_per_batch`` per batch."""
-    return (spark.readStream.schema(schema).format(fmt)
-            .option("maxFilesPerTrigger", files_per_batch).load(folder))
+                files_per_batch: int | None = None) -> DataFrame:
+    """Files arriving in ``folder`` as a stream, oldest first, about ``BATCH_BYTES`` or ``files_per_batch`` files per batch."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).format(fmt).option(*limit).load(folder)
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
@@ -68,7 +71,7 @@ def course_store(spark: SparkSession, root: str, buckets: int = BUCKETS) -> Keye
 
 
 def keep_course_names(spark: SparkSession, landing: str, store_root: str, checkpoint: str,
-                      files_per_batch: int = 1) -> KeyedStore:
+                      files_per_batch: int | None = None) -> KeyedStore:
     """Keep the courses table current as visit-log files arrive."""
     store = course_store(spark, store_root)
 

@@ -65,7 +65,7 @@ STATE = {
 }
 
 
-def tagged_exports(spark: SparkSession, landing: dict[str, str], files_per_batch: int = 1) -> DataFrame:
+def tagged_exports(spark: SparkSession, landing: dict[str, str], files_per_batch: int | None = None) -> DataFrame:
     """One stream of all three exports: every column of each, plus ``export``."""
     columns: dict[str, object] = {}
     for schema in EXPORTS.values():
@@ -119,7 +119,7 @@ def sync_batch(store: KeyedStore, batch: DataFrame, batch_id: int) -> None:
 
 
 def incremental_sync(spark: SparkSession, landing: dict[str, str], store_root: str, checkpoint: str,
-                     users: DataFrame, student_works: DataFrame, files_per_batch: int = 1, buckets: int = BUCKETS) -> KeyedStore:
+                     users: DataFrame, student_works: DataFrame, files_per_batch: int | None = None, buckets: int = BUCKETS) -> KeyedStore:
     """Process every export file that has arrived, then stop; run again when more arrive.
 
     ``users`` and ``student_works`` are the stored tables before the first

@@ -135,3 +135,17 @@ def test_incremental_sync_accepts_a_work_once_its_enrolment_arrives(spark, work)
     assert (7, 99, 100) not in works
     assert [r.reason for r in sync.rejected_works(store).collect()] == ["unknown_class"]
     assert streamed["users"].filter(F.col("user_id") == 7).collect()[0].email == "new@x"
+
+
+def test_many_small_files_are_synced_in_one_batch(spark, work):
+    landing = {name: f"{work}/landing/{name}" for name in sync.EXPORTS}
+    for name, schema in sync.EXPORTS.items():
+        for rows in FILES if name == "access_log" else [[]]:
+            land(spark, landing[name], rows, schema)
+    empty = (spark.createDataFrame([], schemas.USERS), spark.createDataFrame([], schemas.STUDENT_WORKS))
+    store = sync.incremental_sync(spark, landing, f"{work}/store", f"{work}/checkpoint", *empty)
+    assert store.batch == 0 and store.read("enrollment").count() == 4
+    one_by_one = sync.incremental_sync(spark, landing, f"{work}/store-2", f"{work}/checkpoint-2", *empty, files_per_batch=1)
+    assert one_by_one.batch == 2
+    for name, table in sync.stored_tables(one_by_one).items():
+        assert_same_rows([tuple(r) for r in table.collect()], [tuple(r) for r in sync.stored_tables(store)[name].collect()])
