@@ -106,7 +106,7 @@ def keep_enrollment(spark: SparkSession, landing: str, table: str, checkpoint: s
 
 
 def keep_learner_features(spark: SparkSession, landing: str, video_lengths: DataFrame, store_root: str,
-                          checkpoint: str, files_per_batch: int = 1, buckets: int = BUCKETS) -> KeyedStore:
+                          checkpoint: str, files_per_batch: int | None = None, buckets: int = BUCKETS) -> KeyedStore:
     """Keep every learner's features current as visit-log files arrive.
 
     ``video_lengths`` is read whole when the job starts.  The per-(learner,

@@ -149,3 +149,13 @@ def test_many_small_files_are_synced_in_one_batch(spark, work):
     assert one_by_one.batch == 2
     for name, table in sync.stored_tables(one_by_one).items():
         assert_same_rows([tuple(r) for r in table.collect()], [tuple(r) for r in sync.stored_tables(store)[name].collect()])
+
+
+def test_many_small_files_update_the_features_once(spark, work):
+    lengths = spark.createDataFrame([(1, 100, 500), (2, 200, 100)], schemas.VIDEO_LENGTHS)
+    for rows in FILES:
+        land(spark, f"{work}/landing", rows)
+    store = queries.keep_learner_features(spark, f"{work}/landing", lengths, f"{work}/store", f"{work}/checkpoint")
+    assert store.batch == 0
+    assert_same_rows([tuple(r) for r in queries.learner_features_of(store).collect()],
+                     [tuple(r) for r in features.learner_features(whole_log(spark), lengths).collect()])
