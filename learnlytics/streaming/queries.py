@@ -91,7 +91,7 @@ def course_names(store: KeyedStore) -> DataFrame:
 
 
 def keep_enrollment(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                    files_per_batch: int = 1) -> None:
+                    files_per_batch: int | None = None) -> None:
     """Append new (class, user) pairs of arriving log files to the enrolment table at ``table``.
 
     A replayed batch finds its pairs already written and appends nothing.

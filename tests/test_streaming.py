@@ -159,3 +159,12 @@ def test_many_small_files_update_the_features_once(spark, work):
     assert store.batch == 0
     assert_same_rows([tuple(r) for r in queries.learner_features_of(store).collect()],
                      [tuple(r) for r in features.learner_features(whole_log(spark), lengths).collect()])
+
+
+def test_many_small_files_read_the_stored_enrolment_once(spark, work, monkeypatch):
+    for rows in FILES:
+        land(spark, f"{work}/landing", rows)
+    appended, append_new = [], queries.append_new
+    monkeypatch.setattr(queries, "append_new", lambda *args: appended.append(append_new(*args)))
+    queries.keep_enrollment(spark, f"{work}/landing", f"{work}/enrollment", f"{work}/checkpoint")
+    assert len(appended) == 1 and appended[0].count() == 4
