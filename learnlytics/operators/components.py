@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
@@ -13,6 +13,16 @@ def _written(rows: DataFrame) -> DataFrame:
     return write_new_table(rows, new_work_dir(rows.sparkSession, "components"))
 
 
+def _led_to_smallest(links: DataFrame) -> DataFrame:
+    """Links (a, b) with the components of ``links``: what a node has among smaller ones is linked to the smallest of these instead.
+
+    Groups whose nodes are all linked over many others thus keep about one link per node.
+    """
+    down = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near")).filter("node <> near")
+    least = down.withColumn("low", F.min("near").over(Window.partitionBy("node")))
+    return least.select(F.explode(F.array("node", "near")).alias("a"), F.col("low").alias("b")).filter("a <> b").distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every linked node of ``links(a, b)``: root is the smallest node it can reach.
 
@@ -21,8 +31,8 @@ def components(links: DataFrame) -> DataFrame:
     so the steps grow with the logarithm of the longest path.  A node with
     many links costs one pre-aggregated row per task.
     """
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    edges = _written(both.filter("a <> b").distinct())
+    fewer = _written(_led_to_smallest(links))
+    edges = fewer.union(fewer.select(F.col("b").alias("a"), F.col("a").alias("b")))
     labels = _written(edges.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("root")))
     while True:
         seen = edges.join(labels, edges.b == labels.node).groupBy("a").agg(F.min("root").alias("near"))

@@ -10,6 +10,7 @@ import pytest
 from oracle import data_root
 
 from learnlytics import schemas
+from learnlytics.operators import components
 from learnlytics.operators.badges import units_passed_by_visits
 from learnlytics.operators.features import FEATURE_COLUMNS
 from learnlytics.operators.rings import submission_rings
@@ -97,3 +98,9 @@ def test_more_activities_than_a_word_holds(spark):
     assert got == {(1, 0), (1, 1), (1, 2), (2, 0), (2, 1)}
     everyone = {(r.user_id, r.unit) for r in units_passed_by_visits(visits, syllabus, "all").collect()}
     assert everyone == got | {(3, 0), (3, 1), (3, 2)}
+
+
+def test_nodes_that_share_many_neighbours_keep_about_one_link_each(spark):
+    links = spark.createDataFrame([(hub, node) for hub in range(20) for node in range(20, 60)], "a long, b long")
+    assert links.count() == 800 and components._led_to_smallest(links).count() == 59
+    assert {tuple(r) for r in components.components(links).collect()} == {(node, 0) for node in range(60)}
