@@ -39,6 +39,8 @@ PAIR_WEIGHT = 0.4
 #: Text that a worker takes in hand at a time, however many texts come in a batch.
 HELD_BYTES = 8_000_000
 PART_BYTES = 16_000_000
+#: Keys entered into the filter at a time, which bounds the memory for their places.
+STEP = 100_000
 #: Quantised counts: each level's least count.
 LEVELS = np.unique(np.floor(1.5 ** np.arange(60))).astype(np.int64)
 #: The middle of each count level; level 0 was never counted.
@@ -78,8 +80,8 @@ def _count(parts: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in (g for batch in batches for g in _groups(batch.column(0))):
             tokens, before = map(np.concatenate, zip(*[_sequence(*hash_words(data, offsets, SPACED))[:2] for _, _, data, offsets in group]))
-            for pair, keys in ((False, tokens), (True, _pairs(before, tokens))):
-                keys, counts = np.unique(keys, return_counts=True)
+            for pair in (False, True):
+                keys, counts = np.unique(_pairs(before, tokens) if pair else tokens, return_counts=True)
                 cut = list(blobs((keys % np.uint64(parts)).astype(np.int64), keys, counts.astype(np.uint32)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([p for p, _ in cut], pa.int64()), pa.array([pair] * len(cut)),
@@ -87,19 +89,30 @@ def _count(parts: int):
     return read
 
 
-def _sum(keys: list[bytes], counts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _joined(blobs_of: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """All values of a column of byte strings, copied once."""
+    out, at = np.empty(pc.sum(pc.binary_length(blobs_of)).as_py() or 0, np.uint8), 0
+    for blob in (b for chunk in blobs_of.chunks for b in chunk):
+        held = np.frombuffer(blob.as_buffer(), np.uint8)
+        out[at : at + len(held)] = held
+        at += len(held)
+    return out.view(kind)
+
+
+def _sum(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order with their summed counts."""
-    own, n = np.frombuffer(b"".join(keys), np.uint64), np.frombuffer(b"".join(counts), np.uint32)
-    order = np.argsort(own)
-    own, n = own[order], n[order].astype(np.int64)
-    first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]])) if len(own) else np.zeros(0, np.int64)
-    return own[first], np.add.reduceat(n, first) if len(own) else n
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    del order
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+    return keys[first], np.add.reduceat(counts, first, dtype=np.int64) if len(keys) else counts.astype(np.int64)
 
 
 def _merge(group: pa.Table) -> pa.Table:
     """The summed word counts of one part, and its region of the filter, which holds its words and pairs."""
-    kinds = [group.filter(pc.equal(group["pair"], pair)) for pair in (False, True)]
-    (words, counts), (pairs, pair_counts) = (_sum(x["keys"].to_pylist(), x["counts"].to_pylist()) for x in kinds)
+    of_kind = lambda column, pair: group[column].filter(pc.equal(group["pair"], pair))
+    (words, counts), (pairs, pair_counts) = (
+        _sum(_joined(of_kind("keys", pair), np.uint64), _joined(of_kind("counts", pair), np.uint32)) for pair in (False, True))
     region = Filter.region(np.concatenate([words, pairs]), np.concatenate([counts, pair_counts]))
     return pa.table({"part": pa.array([group["part"][0].as_py()], pa.int64()), "keys": pa.array([words.tobytes()], pa.binary()),
                      "counts": pa.array([counts.tobytes()], pa.binary()), "total": pa.array([int(counts.sum())], pa.int64()),
@@ -136,13 +149,14 @@ class Filter:
 
     @classmethod
     def region(cls, keys: np.ndarray, counts: np.ndarray) -> bytes:
-        top = np.searchsorted(LEVELS, counts, "right")
-        size = int(top.sum()) * BITS_PER_LEVEL // 8 + 8
+        top = np.searchsorted(LEVELS, counts, "right").astype(np.uint8)
+        size = int(top.sum(dtype=np.int64)) * BITS_PER_LEVEL // 8 + 8
         bits = np.zeros(size * 8, bool)
         for level in range(int(top.max(initial=0))):
-            mine = keys[top > level]
-            for probe in range(PROBES):
-                bits[cls.places(mine, level, probe, size * 8)] = True
+            for at in range(0, len(keys), STEP):
+                mine = keys[at : at + STEP][top[at : at + STEP] > level]
+                for probe in range(PROBES):
+                    bits[cls.places(mine, level, probe, size * 8)] = True
         return np.packbits(bits).tobytes()
 
     def levels(self, asked: list[np.ndarray]) -> list[np.ndarray]:

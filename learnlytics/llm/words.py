@@ -80,7 +80,8 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> tupl
     ends[:-1] &= ~inside[1:] | first[1:-1]
     start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
     coded *= _power(len(data), _BASE)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(coded, dtype=np.uint64)])
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(coded, out=sums[1:])
     hashes = (sums[end] - sums[start]) * _power(len(data), _INVERSE)[start]
     return mix(hashes), np.searchsorted(start, offsets)
 

@@ -6,9 +6,11 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -284,6 +286,15 @@ def test_model_holds_every_pair_in_slices_of_any_size(spark, monkeypatch):
     assert {r.doc_id: r.score for r in language_model.model_scores(docs, docs).collect()} == pytest.approx(whole)
 
 
+def test_filter_regions_are_built_in_bounded_memory():
+    keys = np.arange(1_000_000, dtype=np.uint64)
+    tracemalloc.start()
+    language_model.Filter.region(keys, np.ones(len(keys), np.int64))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25_000_000
+
+
 def test_scores_do_not_depend_on_how_texts_are_grouped(spark, monkeypatch):
     from learnlytics.llm.words import chunks
 
