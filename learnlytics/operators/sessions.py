@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import LEARNER
+from .parts import in_small_parts
 
 
 def learning_sessions(visits: DataFrame, gap_minutes: float = 30) -> DataFrame:
@@ -20,7 +21,8 @@ def learning_sessions(visits: DataFrame, gap_minutes: float = 30) -> DataFrame:
     """
     by_time = Window.partitionBy(*LEARNER).orderBy("enter_ms")
     end = F.col("enter_ms") + 1000 * F.col("duration_s")
-    timed = visits.select(*LEARNER, "activity_id", "enter_ms", "duration_s", end.alias("end_ms")).select(
+    ended = visits.select(*LEARNER, "activity_id", "enter_ms", "duration_s", end.alias("end_ms"))
+    timed = in_small_parts(ended, *LEARNER).select(
         "*", F.max("end_ms").over(by_time.rangeBetween(Window.unboundedPreceding, -1)).alias("_idle_from"),
         F.max("end_ms").over(by_time.rowsBetween(Window.unboundedPreceding, -1)).alias("_covered_to"))
     starts = F.col("_idle_from").isNull() | (F.col("enter_ms") > F.col("_idle_from") + int(gap_minutes * 60_000))

@@ -10,7 +10,7 @@ import pytest
 from oracle import data_root
 
 from learnlytics import schemas
-from learnlytics.operators import components
+from learnlytics.operators import components, parts, sessions
 from learnlytics.operators.badges import units_passed_by_visits
 from learnlytics.operators.features import FEATURE_COLUMNS
 from learnlytics.operators.rings import submission_rings
@@ -104,3 +104,12 @@ def test_nodes_that_share_many_neighbours_keep_about_one_link_each(spark):
     links = spark.createDataFrame([(hub, node) for hub in range(20) for node in range(20, 60)], "a long, b long")
     assert links.count() == 800 and components._led_to_smallest(links).count() == 59
     assert {tuple(r) for r in components.components(links).collect()} == {(node, 0) for node in range(60)}
+
+
+def test_learners_of_a_large_log_are_dealt_to_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(parts, "ROWS_PER_TASK", 10)
+    visits = spark.range(200).selectExpr("id % 2 course_id", "id % 2 class_id", "id % 50 user_id", "id % 7 activity_id", "id * 60000 enter_ms", "60L duration_s")
+    found = sessions.learning_sessions(visits)
+    assert found.rdd.getNumPartitions() == 20
+    assert found.agg({"visits": "sum"}).first()[0] == 200
+    assert sessions.activity_transitions(visits).agg({"transitions": "sum"}).first()[0] == 200
