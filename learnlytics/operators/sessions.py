@@ -40,7 +40,7 @@ def activity_transitions(visits: DataFrame) -> DataFrame:
     Successive visits to one activity are one stay, so reloads make no step.
     """
     in_order = Window.partitionBy(*LEARNER).orderBy("enter_ms", "activity_id")
-    stays = (visits.select(*LEARNER, "activity_id", "enter_ms")
+    stays = (in_small_parts(visits.select(*LEARNER, "activity_id", "enter_ms"), *LEARNER)
              .withColumn("_last", F.lag("activity_id").over(in_order))
              .filter(F.col("_last").isNull() | (F.col("_last") != F.col("activity_id"))))
     steps = stays.withColumn("next_activity_id", F.lead("activity_id").over(in_order))

@@ -113,3 +113,5 @@ def test_learners_of_a_large_log_are_dealt_to_tasks_of_bounded_size(spark, monke
     assert found.rdd.getNumPartitions() == 20
     assert found.agg({"visits": "sum"}).first()[0] == 200
     assert sessions.activity_transitions(visits).agg({"transitions": "sum"}).first()[0] == 200
+    steps = sessions.activity_transitions(visits)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" in steps
