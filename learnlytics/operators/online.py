@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.time import epoch_ms_to_wall_clock
 from ..session import new_work_dir
 from ..sources.tables import write_new_table
+from .parts import in_small_parts
 
 HOUR_MS, DAY_MS = 3_600_000, 86_400_000
 
@@ -33,25 +34,29 @@ def online_peaks(visits: DataFrame) -> DataFrame:
 
     ``peak_ms`` is the first millisecond of the day with that many users online; those who came the day before count.
     """
+    spark, count = visits.sparkSession, visits.count()
+    days = visits.select("class_id", F.floor(F.col("enter_ms") / DAY_MS).alias("day")).distinct()
+    days = write_new_table(days.unionByName(days.select(F.lit(None).cast("long").alias("class_id"), "day").distinct()), new_work_dir(spark, "visited-days"))
+    visits = in_small_parts(visits.select("class_id", "user_id", "enter_ms", "duration_s"), "user_id", count=count)
     classes = online_stretches(visits, ["class_id"])
     platform = online_stretches(visits, []).withColumn("class_id", F.lit(None).cast("long"))
     changes = classes.unionByName(platform).select("class_id", F.inline(F.array(
         F.struct(F.col("start_ms").alias("ms"), F.lit(1).alias("users")), F.struct(F.col("end_ms").alias("ms"), F.lit(-1).alias("users")))))
-    days = visits.select("class_id", F.floor(F.col("enter_ms") / DAY_MS).alias("day")).distinct()
-    days = write_new_table(days.unionByName(days.select(F.lit(None).cast("long").alias("class_id"), "day").distinct()),
-                           new_work_dir(visits.sparkSession, "visited-days"))
     # At midnight nothing changes, but a new day may begin with its peak.
     midnights = days.select("class_id", (F.col("day") * DAY_MS).alias("ms"), F.lit(0).alias("users"))
-    moments = write_new_table(changes.unionByName(midnights).groupBy("class_id", "ms").agg(F.sum("users").alias("users")).withColumn(
-        "hour", F.floor(F.col("ms") / HOUR_MS)), new_work_dir(visits.sparkSession, "moments"))
+    changes = changes.unionByName(midnights).withColumn("hour", F.floor(F.col("ms") / HOUR_MS))
+    moments = write_new_table(in_small_parts(changes, "class_id", "hour", count=count).groupBy("class_id", "hour", "ms").agg(
+        F.sum("users").alias("users")), new_work_dir(spark, "moments"))
+    # Each hour begins with those who are online from the hours before.
     before = Window.partitionBy("class_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = moments.groupBy("class_id", "hour").agg(F.sum("users").alias("users")).select(
-        F.col("class_id").alias("_class"), F.col("hour").alias("_hour"), F.coalesce(F.sum("users").over(before), F.lit(0)).alias("_online"))
+    begins = moments.groupBy("class_id", "hour").agg(F.sum("users").alias("users")).select(
+        "class_id", "hour", (F.col("hour") * HOUR_MS - 1).alias("ms"), F.coalesce(F.sum("users").over(before), F.lit(0)).alias("users"))
     within = Window.partitionBy("class_id", "hour").orderBy("ms").rowsBetween(Window.unboundedPreceding, 0)
-    online = (moments.withColumn("users", F.sum("users").over(within))
-              .join(hours, F.col("class_id").eqNullSafe(F.col("_class")) & (F.col("hour") == F.col("_hour")))
-              .select("class_id", F.floor(F.col("ms") / DAY_MS).alias("day"), "ms", (F.col("users") + F.col("_online")).alias("users")))
-    peaks = online.groupBy("class_id", "day").agg(F.max(F.struct("users", (-F.col("ms")).alias("early"))).alias("top"))
+    online = (in_small_parts(moments.unionByName(begins), "class_id", "hour", count=count).withColumn("users", F.sum("users").over(within))
+              .filter(F.col("ms") >= F.col("hour") * HOUR_MS))
+    # The window leaves the rows in order of their hours, so these are summed up before the days.
+    hours = online.groupBy("class_id", "hour").agg(F.max(F.struct("users", (-F.col("ms")).alias("early"))).alias("top"))
+    peaks = hours.groupBy("class_id", F.floor(F.col("hour") * HOUR_MS / DAY_MS).alias("day")).agg(F.max("top").alias("top"))
     shown = days.select(F.col("class_id").alias("_class"), F.col("day").alias("_day"))
     return (peaks.join(shown, F.col("class_id").eqNullSafe(F.col("_class")) & (F.col("day") == F.col("_day")), "left_semi")
             .select("class_id", epoch_ms_to_wall_clock(F.col("day") * DAY_MS, "UTC").cast("date").alias("day"),

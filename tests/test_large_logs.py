@@ -8,6 +8,7 @@ import tempfile
 import pytest
 
 from learnlytics import schemas
+from learnlytics.operators import online, parts
 from learnlytics.sources import csv_export
 
 
@@ -32,3 +33,15 @@ def test_csv_records_stay_where_they_are_read(spark, no_small_tables):
     rows = csv_export.read_csv_export(spark, folder, schemas.VIDEO_LENGTHS, csv_export.VIDEO_LENGTH_HEADERS)
     assert "SortMergeJoin" not in plan(rows)
     assert sorted((r.activity_id, r.length_s, r.source_row) for r in rows.collect()) == [(1, 10, 1), (2, 20, 2), (3, 30, 1)]
+
+
+def test_online_peaks_of_a_long_log_are_found_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(parts, "ROWS_PER_TASK", 2)
+    # Every user stays for 90 minutes and comes an hour after the one before, the last ones past midnight.
+    visits = spark.createDataFrame([(u % 2, u, u * 3_600_000, 5400.0) for u in range(30)],
+                                   "class_id long, user_id long, enter_ms long, duration_s double")
+    peaks = online.online_peaks(visits)
+    assert "REPARTITION_BY_NUM" in plan(peaks)
+    day = 86_400_000
+    assert {(r.class_id, r.day.day, r.peak_users, r.peak_ms) for r in peaks.collect()} == {
+        (None, 1, 2, 3_600_000), (None, 2, 2, day), (0, 1, 1, 0), (0, 2, 1, day), (1, 1, 1, 3_600_000), (1, 2, 1, day)}
