@@ -7,15 +7,22 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import new_work_dir
+from ..sources.tables import write_new_table
 from .clean import ACTIVITY_NAME_PLACEHOLDER, COURSE_NAME_PLACEHOLDER
 
 
 def repeated_rows(table: DataFrame) -> DataFrame:
     """Rows that another with a smaller ``source_row`` equals in all else.
 
-    Copies are counted before anything is joined, so a row that is repeated very often costs no more than others.
+    Only rows whose hash is found twice are compared, so the others are never moved whole.  Copies are counted before
+    anything is joined, so a row that is repeated very often costs no more than others.
     """
     columns = [c for c in table.columns if c != "source_row"]
+    hashed = table.withColumn("_hash", F.xxhash64(*columns))
+    twice = write_new_table(hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_hash"),
+                            new_work_dir(table.sparkSession, "repeated-hashes"))
+    table = hashed.join(twice, "_hash", "left_semi").select(*table.columns)
     copied = table.groupBy(*columns).agg(F.min("source_row").alias("_first"), F.count(F.lit(1)).alias("_n")).filter("_n > 1")
     copied = copied.select("_first", *[F.col(c).alias(f"_{c}") for c in columns])
     same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns])

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from learnlytics import schemas
-from learnlytics.operators import online, parts
+from learnlytics.operators import audit, online, parts
 from learnlytics.sources import csv_export
 
 
@@ -45,3 +45,10 @@ def test_online_peaks_of_a_long_log_are_found_in_small_parts(spark, monkeypatch)
     day = 86_400_000
     assert {(r.class_id, r.day.day, r.peak_users, r.peak_ms) for r in peaks.collect()} == {
         (None, 1, 2, 3_600_000), (None, 2, 2, day), (0, 1, 1, 0), (0, 2, 1, day), (1, 1, 1, 3_600_000), (1, 2, 1, day)}
+
+
+def test_only_rows_with_a_repeated_hash_are_compared(spark):
+    table = spark.createDataFrame([(1, "a", None), (2, None, "a"), (3, "a", None), (4, "b", "b"), (5, "a", None)], "source_row long, x string, y string")
+    rows = audit.repeated_rows(table)
+    assert "_hash" in plan(rows)
+    assert sorted(r.source_row for r in rows.collect()) == [3, 5]
