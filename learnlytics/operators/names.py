@@ -85,7 +85,10 @@ def log_digest(log: DataFrame) -> DataFrame:
     """
     real_course = F.col("course_name").isNotNull() & is_not_value("course_name", COURSE_NAME_PLACEHOLDER)
     real_activity = F.col("activity_name").isNotNull() & is_not_value("activity_name", ACTIVITY_NAME_PLACEHOLDER)
-    return log.groupBy("course_id", "class_id", "activity_id").agg(
+    # Greatest structs are found by sorting, greatest times by hashing: only the last visit under each set of names is sorted.
+    last = log.groupBy("course_id", "class_id", "activity_id", "course_name", "class_name", "activity_name", "activity_type").agg(
+        F.max("enter_ms").alias("enter_ms"))
+    return last.groupBy("course_id", "class_id", "activity_id").agg(
         F.max(F.when(real_course, F.struct("enter_ms", "course_name"))).alias("course_w"),
         F.max(F.when(real_activity, F.struct("enter_ms", "activity_name", "activity_type"))).alias("activity_w"),
         F.max(F.when(F.col("class_name").isNotNull(), F.struct("enter_ms", "class_name", "course_id"))).alias("class_w"),

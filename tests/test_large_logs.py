@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from learnlytics import schemas
-from learnlytics.operators import audit, online, parts
+from learnlytics.operators import audit, names, online, parts
 from learnlytics.sources import csv_export
 
 
@@ -47,6 +47,16 @@ def test_online_peaks_of_a_long_log_are_found_in_small_parts(spark, monkeypatch)
         (None, 1, 2, 3_600_000), (None, 2, 2, day), (0, 1, 1, 0), (0, 2, 1, day), (1, 1, 1, 3_600_000), (1, 2, 1, day)}
 
 
+def test_the_log_is_digested_without_sorting_it(spark):
+    log = spark.createDataFrame([(1, 2, 3, "old", "c", "a", "video", 5), (1, 2, 3, "new", "c", None, "video", 9)],
+                                "course_id long, class_id long, activity_id long, course_name string, class_name string, activity_name string, "
+                                "activity_type string, enter_ms long")
+    digest = names.log_digest(log)
+    assert "HashAggregate" in [line for line in plan(digest).splitlines() if "Aggregate" in line][-1]
+    row = digest.first()
+    assert (row.course_w.course_name, row.activity_w.activity_name, row.activity_w.enter_ms) == ("new", "a", 5)
+
+
 def test_only_rows_with_a_repeated_hash_are_compared(spark):
     table = spark.createDataFrame([(1, "a", None), (2, None, "a"), (3, "a", None), (4, "b", "b"), (5, "a", None)], "source_row long, x string, y string")
     rows = audit.repeated_rows(table)
