@@ -279,14 +279,16 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, length: int = 5)
     families = components(stars)
 
     one_each = described.filter("n_shingles > 0").groupBy("node").agg(F.min("row").alias("row"))
-    texts_of = lambda members: docs.join(members.select("node").join(one_each, "node"), "row").select("node", "text")
     members = written(_in_blocks(families.withColumn("minor", F.lit(False))), "members")
-    links = written(_compared(members, texts_of(members), similarity, length), "found")
+    # Finding one text per set moves all documents once; every comparison then reads the members' texts alone.
+    texts = written(docs.join(members.select("node").join(one_each, "node"), "row").select("node", "text"), "texts")
+    links = written(_compared(members, texts, similarity, length), "found")
     groups = components(links)
     large = members.filter("blocks > 1").select("node")
     if large.limit(1).count():
         apart = written(_in_blocks(_still_apart(chosen, large, groups)), "apart")
-        groups = components(links.union(written(_compared(apart, texts_of(apart), similarity, length), "found")))
+        texts = texts.join(apart.select("node"), "node", "left_semi")
+        groups = components(links.union(written(_compared(apart, texts, similarity, length), "found")))
 
     filled = described.filter("n_shingles > 0")
     nodes = filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.collect_set("part").alias("parts"))

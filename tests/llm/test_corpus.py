@@ -96,6 +96,27 @@ def test_large_families_are_compared_whole(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in similar.similar_documents(docs, 0.8, 2).collect()} == dict(enumerate(root))
 
 
+def test_large_families_do_not_read_the_documents_again(spark, monkeypatch):
+    """Groups of near copies around one passage, which stay apart after the first comparison of a large family."""
+    passage = [f"p{k}" for k in range(40)]
+    rows = [(i, " ".join([*passage, *(f"g{i % 4}x{k}" for k in range(12)), f"n{i}"])) for i in range(40)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    passes = []
+    for block in (1024, 8):
+        monkeypatch.setattr(similar, "BLOCK", block)
+        docs = spark.createDataFrame(rows, "doc_id long, text string").mapInArrow(counted, "doc_id long, text string")
+        before = read.value
+        assert {r.doc_id: r.component_id for r in similar.similar_documents(docs, 0.8, 2).collect()} == {i: i % 4 for i in range(40)}
+        passes.append((read.value - before) / len(rows))
+    assert passes[0] == passes[1] > 0
+
+
 def test_texts_without_doc_id_keep_their_links(spark):
     words = [f"w{i}" for i in range(60)]
     rows = [(None, " ".join(words)), (None, " ".join(words)), (4, " ".join(words[:-1])), (9, " ".join(words[1:])), (2, "w1 w2")]
