@@ -27,7 +27,7 @@ same run; invalid works are written to a quarantine table with a reason.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -168,12 +168,30 @@ def sync_works(export: DataFrame, works: DataFrame, evidence: Evidence, location
     return result
 
 
+@dataclass
+class Candidates:
+    """What a set of exports says, whatever is stored: a few rows per key instead of all visits and submissions."""
+
+    users: DataFrame
+    digest: DataFrame
+    enrollment: DataFrame
+    works: DataFrame
+
+
 @dataclass
 class Exports:
     users_export: DataFrame
     access_log: DataFrame
     works_export: DataFrame
 
+    @cached_property
+    def candidates(self) -> Candidates:
+        """The exports' candidates, written when first asked for: syncing the same exports again reads these alone."""
+        kept = lambda rows, name: write_new_table(rows, new_work_dir(rows.sparkSession, name))
+        return Candidates(kept(latest_user_rows(normalize_users(self.users_export)), "latest_users"),
+                          kept(log_digest(self.access_log), "log_digest"), kept(extract_enrollment(self.access_log), "log_enrollment"),
+                          kept(normalize_works(self.works_export), "latest_works"))
+
 
 @dataclass
 class Store:
@@ -263,22 +281,22 @@ def sync_into(exports: Exports, kept: KeyedStore, quarantine: str) -> dict[tuple
 
     Rejected works are written to ``quarantine`` with their reason.
     """
-    spark, log = kept.spark, exports.access_log
-    digest = write_new_table(log_digest(log), new_work_dir(spark, "log_digest"))
+    found = exports.candidates
+    digest = found.digest
     counts = {
-        "users": kept.merge("users", latest_user_rows(normalize_users(exports.users_export)), USER_ATTRIBUTES),
+        "users": kept.merge("users", found.users, USER_ATTRIBUTES),
         "courses": kept.merge("courses", course_names_from_digest(digest), ["course_name"]),
         "activities": kept.merge("activities", activity_names_from_digest(digest), ["activity_name", "activity_type"]),
         "classes": kept.merge("classes", class_names_from_digest(digest), ["course_id", "class_name"]),
-        "enrollment": kept.merge("enrollment", extract_enrollment(log), []),
+        "enrollment": kept.merge("enrollment", found.enrollment, []),
     }
     evidence = updated_evidence(digest, kept.read("enrollment"), kept.read("classes"), kept.read("activities"))
-    checked = write_new_table(works_candidates(exports.works_export, evidence), new_work_dir(spark, "checked_works"))
+    checked = write_new_table(check_submissions(found.works, evidence), new_work_dir(kept.spark, "checked_works"))
     rejected = write_new_table(checked.filter(F.col("reason").isNotNull()), quarantine)
     counts["student_works"] = kept.merge("student_works", checked.filter(F.col("reason").isNull()), WORK_VALUES)
     kept.commit()
-    found = {(name, action): counts[name][action] for name in STORED_TABLES for action in REPORTED_ACTIONS}
-    return found | {("student_works", "rejected"): rejected.count()}
+    reported = {(name, action): counts[name][action] for name in STORED_TABLES for action in REPORTED_ACTIONS}
+    return reported | {("student_works", "rejected"): rejected.count()}
 
 
 def repeated_sync(runs: list[Exports], store: Store, out_dir: str) -> tuple[KeyedStore, DataFrame]:

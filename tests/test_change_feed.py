@@ -22,6 +22,25 @@ def test_kept_tables_equal_those_of_a_single_sync(spark):
         assert_same_rows([tuple(r) for r in kept.read(name).collect()], [tuple(r) for r in single[name].table.collect()])
 
 
+def test_syncing_the_same_exports_again_does_not_read_them_again(spark):
+    t = TableFolder(spark, os.path.join(data_root(), "sf0.001"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    exports = sync.Exports(*[rows.mapInArrow(counted, rows.schema) for rows in (t.users_export, t.access_log, t.works_export)])
+    kept = sync.keep_store(sync.Store.first_run(t.users, t.student_works), new_work_dir(spark, "test-again"))
+    first = sync.sync_into(exports, kept, new_work_dir(spark, "test-again-rejected"))
+    once = read.value
+    second = sync.sync_into(exports, kept, new_work_dir(spark, "test-again-rejected"))
+    assert read.value == once > 0
+    assert first["enrollment", "inserted"] == second["enrollment", "unchanged"] > 0
+    assert first["student_works", "rejected"] == second["student_works", "rejected"]
+
+
 def test_feed_has_the_rows_that_the_syncs_count(spark):
     folder = os.path.join(data_root(), "sf0.001")
     feed = jobs.sync_change_feed(spark, folder).collect()
